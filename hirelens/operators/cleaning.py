@@ -50,8 +50,8 @@ def dedupe_keep_first(
     keys = list(keys)
     order_by = list(order_by)
     rest = [c for c in df.columns if c not in keys and c not in order_by]
-    packed = F.struct(*[F.col(c) for c in order_by + rest]).alias("_first")
-    aggs = [F.min(packed)]
+    packed = F.struct(*[F.col(c) for c in order_by + rest])
+    aggs = [F.min(packed).alias("_first")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     kept = df.groupBy(*keys).agg(*aggs)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hirelens.operators import cleaning
 from hirelens.sources import job_folder, read_table, write_json
+from hirelens.sources.files import json_writer
 
 # Parameters of the reference run: the run time and the name of its input.
 RUN_EXECUTED_AT = dt.datetime(2026, 7, 6, 22, 15, 5, tzinfo=dt.timezone.utc)
@@ -60,12 +61,10 @@ def run_quality_gate_per_file(raw: DataFrame, location: str) -> dict[str, DataFr
     validated = _store(cleaning.validate_export(raw, per_file=True), os.path.join(location, "validated"))
     clean = cleaning.valid_records(validated)
     reports = cleaning.quality_report_per_file(validated)
-    clean.withColumn("_file", F.col("source_file")).write.mode("overwrite").partitionBy("_file").option(
-        "ignoreNullFields", False
-    ).json(os.path.join(location, "clean"))
-    reports.withColumn("_file", F.col("source_file")).write.mode("overwrite").partitionBy("_file").option(
-        "ignoreNullFields", False
-    ).json(os.path.join(location, "reports"))
+    json_writer(clean.withColumn("_file", F.col("source_file"))).partitionBy("_file").json(os.path.join(location, "clean"))
+    json_writer(reports.withColumn("_file", F.col("source_file"))).partitionBy("_file").json(
+        os.path.join(location, "reports")
+    )
     return {"validated": validated, "clean": clean, "reports": reports}
 
 

@@ -118,6 +118,19 @@ def write_json(df: DataFrame, path: str) -> None:
     """Write rows as JSON Lines, replacing earlier output and keeping null fields.
 
     JSON Lines lets every task write its own part file; the rows are not gathered into one
-    array on one machine.
+    array on one machine. Timestamps keep their microseconds.
     """
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    json_writer(df).json(path)
+
+
+def json_writer(df: DataFrame):
+    """A ``DataFrameWriter`` for JSON Lines that replaces earlier output and keeps nulls."""
+    return (
+        df.write.mode("overwrite")
+        .option("ignoreNullFields", False)
+        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+    )
+
+
+# ISO-8601 with microseconds and the zone offset.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
