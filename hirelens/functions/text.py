@@ -10,11 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# White space stripped from both ends of every text field: ASCII white space, the Unicode
-# separators (no-break, ideographic and the other spaces, line and paragraph separators)
-# and the byte-order mark U+FEFF.
-_SPACE = r"[\s\p{Z}\x{FEFF}]"
-_EDGE_SPACE = rf"^{_SPACE}+|{_SPACE}+$"
+# White space stripped from both ends of every text field: tab, line feed, vertical tab,
+# form feed, carriage return, space, no-break space, ogham space mark, the spaces
+# U+2000 to U+200A, line separator, paragraph separator, narrow no-break space, medium
+# mathematical space, ideographic space and the byte-order mark U+FEFF.
+EDGE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
 
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -28,8 +32,12 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_space(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space and U+FEFF; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space and U+FEFF; null stays null.
+
+    ``btrim`` with an explicit character set strips by code point without a regular
+    expression, so it stays cheap on every text column of every row.
+    """
+    return F.btrim(_col(c), F.lit(EDGE_SPACE_CHARS))
 
 
 def ascii_title_case(c: str | Column) -> Column:

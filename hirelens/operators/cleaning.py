@@ -98,13 +98,18 @@ def validate_export(raw: DataFrame, per_file: bool = False) -> DataFrame:
 
     Returns one row per trimmed ``vacancy_id`` (per file and id with ``per_file``) with the
     cleaned columns, ``_valid``, ``_issues`` and ``_copies``, the number of raw rows that
-    shared the key. Normalization runs after the duplicates are gone, on fewer rows.
+    shared the key. Only the key and the file name are trimmed before the shuffle that
+    keeps the first row; the other fields are trimmed and normalized after it, on the
+    surviving rows and with the parallelism of the shuffle rather than of the input
+    splits. Trimming commutes with choosing the row, so the result is the same.
     """
-    text_cols = [c for c in schemas.RAW_TEXT_COLUMNS + ["source_file"] if c in raw.columns]
-    trimmed = trim_strings(raw.select(*schemas.CLEAN_COLUMNS), text_cols)
+    keyed = raw.select(*schemas.CLEAN_COLUMNS).withColumns(
+        {c: strip_space(F.coalesce(F.col(c), F.lit(""))) for c in ("vacancy_id", "source_file")}
+    )
     keys = ["source_file", "vacancy_id"] if per_file else ["vacancy_id"]
-    first = dedupe_keep_first(trimmed, keys, FILE_ORDER, count_as="_copies")
-    cleaned = normalize_dates(normalize_money(normalize_names(first)))
+    first = dedupe_keep_first(keyed, keys, FILE_ORDER, count_as="_copies")
+    text_cols = [c for c in schemas.RAW_TEXT_COLUMNS if c != "vacancy_id"]
+    cleaned = normalize_dates(normalize_money(normalize_names(trim_strings(first, text_cols))))
     return validate_rows(cleaned).select(*schemas.CLEAN_COLUMNS, "_valid", "_issues", "_copies")
 
 

@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hirelens import schemas
+from hirelens.functions import strip_space
 from hirelens.operators import cleaning
 from hirelens.sources import job_folder, read_table
 
@@ -50,12 +51,14 @@ class CurrentState:
         self.spark = spark
         self.folder = folder
 
-    def latest_version(self) -> int | None:
-        """The highest committed version, or None before the first merge."""
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The highest committed version (below ``before`` when given), or None."""
         try:
             log = self.spark.read.parquet(os.path.join(self.folder, _COMMITS))
         except AnalysisException:
             return None
+        if before is not None:
+            log = log.where(F.col("version") < before)
         return log.agg(F.max("version")).first()[0]
 
     def _part(self, version: int, part: str) -> str:
@@ -78,9 +81,9 @@ class CurrentState:
     def merge(self, clean_rows: DataFrame, base_version: int | None = None, new_version: int | None = None) -> int:
         """Merge clean rows into the table and commit a new version; returns its number.
 
-        Files already applied are skipped, so re-running a merge changes nothing. With
-        ``base_version`` and ``new_version`` a caller replaying the same step (a stream
-        retrying a micro-batch) rewrites the same version from the same base.
+        Rows of files already applied are skipped, so re-running a merge changes nothing.
+        With ``base_version`` and ``new_version`` a caller replaying the same step (a
+        stream retrying a micro-batch) rewrites the same version from the same base.
         """
         base = self.latest_version() if base_version is None else base_version
         target = (base + 1 if base is not None else 0) if new_version is None else new_version
@@ -95,6 +98,21 @@ class CurrentState:
         )
         return target
 
+    def apply_exports(self, raw: DataFrame) -> int | None:
+        """Clean and merge the export files of ``raw`` not applied yet; returns the version.
+
+        Files already applied are dropped before any cleaning work, so applying the same
+        files again, or resuming after a stop, only cleans the files still pending. When
+        nothing is pending no version is written.
+        """
+        base = self.latest_version()
+        applied = self.applied_files(base).select(F.col("source_file").alias("_file"))
+        named = raw.withColumn("_file", strip_space(F.coalesce(F.col("source_file"), F.lit(""))))
+        pending = named.join(applied, "_file", "left_anti").drop("_file")
+        if pending.isEmpty():
+            return base
+        return self.merge(clean_rows_per_file(pending), base_version=base)
+
 
 def clean_rows_per_file(raw: DataFrame) -> DataFrame:
     """Each export file's clean rows, as a run of the cleaning job over that file alone keeps them."""
@@ -103,8 +121,7 @@ def clean_rows_per_file(raw: DataFrame) -> DataFrame:
 
 def upsert_files(state: CurrentState, raw: DataFrame) -> DataFrame:
     """Apply every export file in ``raw`` not yet applied, and return the resulting table."""
-    state.merge(clean_rows_per_file(raw))
-    return state.rows()
+    return state.rows(state.apply_exports(raw))
 
 
 def vacancy_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:

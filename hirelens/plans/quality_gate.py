@@ -61,8 +61,12 @@ def run_quality_gate_per_file(raw: DataFrame, location: str) -> dict[str, DataFr
     validated = _store(cleaning.validate_export(raw, per_file=True), os.path.join(location, "validated"))
     clean = cleaning.valid_records(validated)
     reports = cleaning.quality_report_per_file(validated)
-    json_writer(clean.withColumn("_file", F.col("source_file"))).partitionBy("_file").json(os.path.join(location, "clean"))
-    json_writer(reports.withColumn("_file", F.col("source_file"))).partitionBy("_file").json(
+    # Range partitioning keeps each task to a few neighbouring files, so the partitioned
+    # write makes few files per export file, and still splits one very large export file
+    # over several tasks.
+    by_file = clean.withColumn("_file", F.col("source_file")).repartitionByRange("_file", "line_no")
+    json_writer(by_file).partitionBy("_file").json(os.path.join(location, "clean"))
+    json_writer(reports.withColumn("_file", F.col("source_file")).repartition("_file")).partitionBy("_file").json(
         os.path.join(location, "reports")
     )
     return {"validated": validated, "clean": clean, "reports": reports}
@@ -77,8 +81,8 @@ def _run(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def quality_gate_validated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated rows of a run over the whole raw export."""
-    return _run(spark, tables_dir)["validated"]
+    """Validated rows of a run over the whole raw export, computed lazily without writing."""
+    return cleaning.validated_rows(cleaning.validate_export(_raw(spark, tables_dir)))
 
 
 def quality_gate_clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
