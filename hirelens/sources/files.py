@@ -35,8 +35,9 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
 def load_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load plain or gzipped CSV with a header into a declared schema.
 
-    Fields may be quoted with ``"`` (a doubled quote is a literal quote) and an empty field
-    reads as null. A value that does not fit its column stops the read with an error.
+    Columns are matched by position and the header line is skipped. Fields may be quoted
+    with ``"`` (a doubled quote is a literal quote) and an empty field reads as null. A
+    value that does not fit its column stops the read with an error.
     """
     return (
         spark.read.schema(schema)
@@ -44,7 +45,6 @@ def load_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
         .csv(path)
     )
 
@@ -98,8 +98,8 @@ def load_csv_raw(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("emptyValue", "")
         .csv(path)
+        .select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in header], "_metadata")
         .withColumn("source_file", F.col("_metadata.file_path"))
         .withColumn("_split", F.col("_metadata.file_block_start"))
         .withColumn("_seq", F.monotonically_increasing_id())

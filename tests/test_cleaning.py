@@ -182,3 +182,21 @@ def test_odd_values_are_cleaned(spark):
     assert got["V5"]["monthly_fee_usd"] == Decimal("1900.01")
     assert got["V5"]["_issues"] == ["filled_date anterior a opened_date"]
     assert got["V6"]["monthly_fee_usd"] is None
+
+
+def test_typed_rows_keep_only_real_iso_dates(spark):
+    # Made-up clean rows with date text in several shapes.
+    texts = ["2026-02-28", "2026-02-30", "2026-13-45", "3/5/2026", "2026-01-05 10:00:00", None, "2024-02-29", "2026-1-05"]
+    base = {c: "x" for c in schemas.CLEAN_COLUMNS}
+    rows = [
+        Row(**{**base, "vacancy_id": f"V{i}", "opened_date": t, "filled_date": t, "monthly_fee_usd": Decimal("1.00"),
+               "line_no": i, "extracted_at": dt.datetime(2026, 1, 1)})
+        for i, t in enumerate(texts)
+    ]
+    typed = cleaning.typed_vacancies(spark.createDataFrame(rows, schemas.CLEAN_ROWS))
+    assert typed.schema == schemas.VACANCIES
+    got = {r["vacancy_id"]: r["opened_date"] for r in typed.collect()}
+    assert got == {
+        "V0": dt.date(2026, 2, 28), "V1": None, "V2": None, "V3": None, "V4": None, "V5": None,
+        "V6": dt.date(2024, 2, 29), "V7": None,
+    }
