@@ -54,9 +54,9 @@ def run_quality_gate(
 def run_quality_gate_per_file(raw: DataFrame, location: str) -> dict[str, DataFrame]:
     """Clean each export file alone and write each file's clean rows and report.
 
-    Outputs are partitioned by ``source_file``: ``clean/source_file=...`` and
-    ``reports/source_file=...``. Nothing carries over between files, so an id seen in an
-    earlier file is not a duplicate.
+    Clean rows are written per export file under ``clean/_file=<file>``; the reports are
+    one JSON Lines dataset, ``reports``, one line per export file. Nothing carries over
+    between files, so an id seen in an earlier file is not a duplicate.
     """
     validated = _store(cleaning.validate_export(raw, per_file=True), os.path.join(location, "validated"))
     clean = cleaning.valid_records(validated)
@@ -66,9 +66,7 @@ def run_quality_gate_per_file(raw: DataFrame, location: str) -> dict[str, DataFr
     # over several tasks.
     by_file = clean.withColumn("_file", F.col("source_file")).repartitionByRange("_file", "line_no")
     json_writer(by_file).partitionBy("_file").json(os.path.join(location, "clean"))
-    json_writer(reports.withColumn("_file", F.col("source_file")).repartition("_file")).partitionBy("_file").json(
-        os.path.join(location, "reports")
-    )
+    json_writer(reports).json(os.path.join(location, "reports"))
     return {"validated": validated, "clean": clean, "reports": reports}
 
 
