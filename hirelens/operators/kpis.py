@@ -134,3 +134,80 @@ def sourcing_effectiveness(v: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc_nulls_last("revenue_usd"), "source_channel")
     )
+
+
+def recruiter_monthly_kpis(v: DataFrame) -> DataFrame:
+    """``monthly_kpis`` per recruiter id: openings, fills, fill rate and new MRR per month.
+
+    One row per recruiter id (null is a value) and calendar month holding an opening of
+    that recruiter; fills count in their fill month. Both events come from one pass and
+    are combined map-side, so a recruiter holding a large share of the rows stays cheap.
+    """
+    filled = filled_exact()
+    events = v.select(
+        "recruiter_id",
+        F.inline(
+            F.array(
+                F.struct(
+                    month_start("opened_date").alias("month"),
+                    F.lit(1).alias("opened"),
+                    F.lit(0).alias("filled"),
+                    F.lit(None).cast("decimal(10,2)").alias("fee"),
+                ),
+                F.struct(
+                    F.when(filled, month_start("filled_date")).alias("month"),
+                    F.lit(0).alias("opened"),
+                    F.lit(1).alias("filled"),
+                    F.col("monthly_fee_usd").alias("fee"),
+                ),
+            )
+        ),
+    ).where(F.col("month").isNotNull())
+    per_month = events.groupBy("recruiter_id", "month").agg(
+        F.sum("opened").cast(LongType()).alias("vacancies_opened"),
+        F.sum("filled").cast(LongType()).alias("vacancies_filled"),
+        F.sum("fee").alias("_mrr"),
+    )
+    return (
+        per_month.where(F.col("vacancies_opened") > 0)
+        .select(
+            "recruiter_id",
+            "month",
+            "vacancies_opened",
+            "vacancies_filled",
+            F.when(F.col("vacancies_filled") > 0, rate_pct("vacancies_filled", "vacancies_opened")).alias(
+                "fill_rate_pct"
+            ),
+            F.coalesce(F.col("_mrr"), F.lit(0)).cast(_MRR).alias("new_mrr_usd"),
+        )
+        .orderBy(F.asc_nulls_last("recruiter_id"), "month")
+    )
+
+
+def channel_cohort_fill_rate(v: DataFrame) -> DataFrame:
+    """Fill rate of each opening-month cohort per source channel, with the median days to fill.
+
+    Unlike the monthly fill rate, which compares a month's fills with its openings, this
+    follows the vacancies opened in a month and counts how many of them are filled, so it
+    never exceeds 100. The median is exact, built from per-value counts.
+    """
+    filled = filled_exact()
+    days = F.when(filled, days_between("filled_date", "opened_date"))
+    return (
+        v.where(F.col("opened_date").isNotNull())
+        .groupBy("source_channel", month_start("opened_date").alias("cohort_month"))
+        .agg(
+            F.count(F.lit(1)).alias("vacancies_opened"),
+            F.count_if(filled).alias("vacancies_filled"),
+            F.median(days).alias("median_days_to_fill"),
+        )
+        .select(
+            "source_channel",
+            "cohort_month",
+            "vacancies_opened",
+            "vacancies_filled",
+            rate_pct("vacancies_filled", "vacancies_opened").alias("fill_rate_pct"),
+            F.col("median_days_to_fill").cast("double").alias("median_days_to_fill"),
+        )
+        .orderBy(F.asc_nulls_last("source_channel"), "cohort_month")
+    )

@@ -294,3 +294,21 @@ def dashboard_filtered_funnel(
     """Funnel stages under the global date filter; departments do not apply to marketing."""
     m = dashboard.dashboard_filter(_m(spark, tables_dir), "date", start, end)
     return dashboard.funnel_stages(m)
+
+
+# Further reports
+
+
+def recruiter_monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly openings, fills, fill rate and new MRR per recruiter."""
+    return kpis.recruiter_monthly_kpis(_v(spark, tables_dir))
+
+
+def channel_cohort_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill rate of each opening-month cohort per source channel."""
+    return kpis.channel_cohort_fill_rate(_v(spark, tables_dir))
+
+
+def export_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery day and delay of every raw export file."""
+    return profiling.export_latency(read_table(spark, tables_dir, "vacancies_raw"))
