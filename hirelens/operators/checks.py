@@ -69,18 +69,24 @@ def _two_totals(first: DataFrame, second: DataFrame, names: tuple[str, str]) ->
 def reconcile_revenue(v: DataFrame) -> DataFrame:
     """Filled fees totalled through fill-month groups and through recruiter groups.
 
-    One pass aggregates the fees per (month, recruiter); both totals are rolled up from
-    that small table. ``reconciled`` says whether they agree; all three are null when no
-    Filled row has a fee.
+    One pass aggregates the fees per (month, recruiter) cell; a grouping-sets aggregate
+    over those cells gives the per-month and the per-recruiter sums together, and each
+    set is then added up. ``reconciled`` says whether the two totals agree; all three
+    columns are null when no Filled row has a fee.
     """
     cells = (
         v.where(filled_exact())
         .groupBy(month_start("filled_date").alias("month"), "recruiter_id")
         .agg(F.sum("monthly_fee_usd").alias("_fees"))
     )
-    by_month = cells.groupBy("month").agg(F.sum("_fees").alias("_fees")).agg(F.sum("_fees").alias("_total"))
-    by_recruiter = cells.groupBy("recruiter_id").agg(F.sum("_fees").alias("_fees")).agg(F.sum("_fees").alias("_total"))
-    totals = _two_totals(by_month, by_recruiter, ("total_by_month", "total_by_recruiter"))
+    # grouping_id 1: grouped by month; 2: grouped by recruiter.
+    groups = cells.groupingSets([["month"], ["recruiter_id"]], "month", "recruiter_id").agg(
+        F.grouping_id().alias("_set"), F.sum("_fees").alias("_fees")
+    )
+    totals = groups.agg(
+        F.sum(F.when(F.col("_set") == 1, F.col("_fees"))).cast(_TOTAL).alias("total_by_month"),
+        F.sum(F.when(F.col("_set") == 2, F.col("_fees"))).cast(_TOTAL).alias("total_by_recruiter"),
+    )
     return totals.withColumn("reconciled", F.col("total_by_month") == F.col("total_by_recruiter"))
 
 
