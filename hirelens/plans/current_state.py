@@ -78,19 +78,30 @@ class CurrentState:
             return self.spark.createDataFrame([], "source_file string")
         return self.spark.read.parquet(self._part(version, _APPLIED))
 
-    def merge(self, clean_rows: DataFrame, base_version: int | None = None, new_version: int | None = None) -> int:
+    def merge(
+        self,
+        clean_rows: DataFrame,
+        files: DataFrame | None = None,
+        base_version: int | None = None,
+        new_version: int | None = None,
+    ) -> int:
         """Merge clean rows into the table and commit a new version; returns its number.
 
-        Rows of files already applied are skipped, so re-running a merge changes nothing.
-        With ``base_version`` and ``new_version`` a caller replaying the same step (a
-        stream retrying a micro-batch) rewrites the same version from the same base.
+        ``files`` (a ``source_file`` column) names the export files the rows come from,
+        including files none of whose rows were clean; by default the files of
+        ``clean_rows``. Rows of files already applied are skipped, so re-running a merge
+        changes nothing. With ``base_version`` and ``new_version`` a caller replaying the
+        same step (a stream retrying a micro-batch) rewrites the same version from the
+        same base.
         """
         base = self.latest_version() if base_version is None else base_version
         target = (base + 1 if base is not None else 0) if new_version is None else new_version
         applied = self.applied_files(base)
         fresh = clean_rows.join(applied, "source_file", "left_anti")
         merged = merge_latest(self.rows(base).unionByName(fresh.select(*schemas.CLEAN_COLUMNS)))
-        files = applied.unionByName(fresh.select("source_file").distinct()).distinct()
+        if files is None:
+            files = clean_rows.select("source_file")
+        files = applied.unionByName(files.select("source_file")).distinct()
         merged.write.mode("overwrite").parquet(self._part(target, _ROWS))
         files.write.mode("overwrite").parquet(self._part(target, _APPLIED))
         self.spark.createDataFrame([(target,)], "version int").coalesce(1).write.mode("append").parquet(
@@ -106,12 +117,21 @@ class CurrentState:
         nothing is pending no version is written.
         """
         base = self.latest_version()
-        applied = self.applied_files(base).select(F.col("source_file").alias("_file"))
-        named = raw.withColumn("_file", strip_space(F.coalesce(F.col("source_file"), F.lit(""))))
-        pending = named.join(applied, "_file", "left_anti").drop("_file")
+        pending = pending_exports(raw, self.applied_files(base))
         if pending.isEmpty():
             return base
-        return self.merge(clean_rows_per_file(pending), base_version=base)
+        return self.merge(clean_rows_per_file(pending), export_files(pending), base_version=base)
+
+
+def export_files(raw: DataFrame) -> DataFrame:
+    """The distinct export file names of raw rows, trimmed as the cleaning job trims them."""
+    return raw.select(strip_space(F.coalesce(F.col("source_file"), F.lit(""))).alias("source_file")).distinct()
+
+
+def pending_exports(raw: DataFrame, applied: DataFrame) -> DataFrame:
+    """Raw rows of the export files not in ``applied`` (one row per file, so Spark broadcasts it)."""
+    named = raw.withColumn("_file", strip_space(F.coalesce(F.col("source_file"), F.lit(""))))
+    return named.join(applied.select(F.col("source_file").alias("_file")), "_file", "left_anti").drop("_file")
 
 
 def clean_rows_per_file(raw: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelens.plans.current_state import CurrentState, clean_rows_per_file
+from hirelens.plans.current_state import CurrentState, clean_rows_per_file, export_files
 from hirelens.streaming.quality_gate_stream import read_exports
 
 
@@ -18,7 +18,7 @@ def process_batch(batch: DataFrame, batch_id: int, state: CurrentState) -> None:
     a late file fills ids no later file holds but never replaces a later file's row.
     """
     base = state.latest_version(before=batch_id)
-    state.merge(clean_rows_per_file(batch), base_version=base, new_version=batch_id)
+    state.merge(clean_rows_per_file(batch), export_files(batch), base_version=base, new_version=batch_id)
 
 
 def start(
