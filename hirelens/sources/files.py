@@ -61,7 +61,13 @@ def load_csv_inferred(
     their leading zeros) and the data is read with the result. Columns not named keep the
     inferred type.
     """
-    base = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    base = (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     inferred = base.option("inferSchema", True).csv(path).schema
     overrides = column_types or {}
     unknown = set(overrides) - set(inferred.fieldNames())
@@ -98,6 +104,8 @@ def load_csv_raw(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
         .select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in header], "_metadata")
         .withColumn("source_file", F.col("_metadata.file_path"))

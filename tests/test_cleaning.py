@@ -200,3 +200,13 @@ def test_typed_rows_keep_only_real_iso_dates(spark):
         "V0": dt.date(2026, 2, 28), "V1": None, "V2": None, "V3": None, "V4": None, "V5": None,
         "V6": dt.date(2024, 2, 29), "V7": None,
     }
+
+
+def test_validated_rows_match_row_by_row_rules_on_odd_tables(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    records = pq.read_table(os.path.join(folder, "vacancies_raw.parquet")).to_pylist()
+    validated = cleaning.validated_rows(cleaning.validate_export(read_table(spark, folder, "vacancies_raw")))
+    cols = validated.columns
+    assert rows_of(validated) == normalized([tuple(r[c] for c in cols) for r in brute_force_validate(records)])
