@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -157,31 +157,45 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> Dat
     )
 
 
+def filled_before_opened() -> Column:
+    """A staged vacancy filled strictly before it was opened (the same day passes)."""
+    return F.col("filled_date") < F.col("opened_date")
+
+
+def filled_without_fee() -> Column:
+    """A filled staged vacancy with no fee."""
+    return F.col("is_filled") & F.col("monthly_fee_usd").isNull()
+
+
+def qualified_above_leads() -> Column:
+    """A funnel row with more qualified leads than leads."""
+    return F.col("qualified_leads") > F.col("leads")
+
+
+def revenue_on_unfilled() -> Column:
+    """An unfilled fact carrying a non-zero annual contract value."""
+    acv = F.col("annual_contract_value_usd")
+    return ~F.col("is_filled") & acv.isNotNull() & (acv != 0)
+
+
 def check_filled_after_opened(stg_v: DataFrame) -> DataFrame:
     """Staged vacancies filled strictly before they were opened (same day passes)."""
-    return stg_v.where(F.col("filled_date") < F.col("opened_date")).select("vacancy_id", "opened_date", "filled_date")
+    return stg_v.where(filled_before_opened()).select("vacancy_id", "opened_date", "filled_date")
 
 
 def check_filled_has_fee(stg_v: DataFrame) -> DataFrame:
     """Filled staged vacancies with no fee."""
-    return stg_v.where(F.col("is_filled") & F.col("monthly_fee_usd").isNull()).select(
-        "vacancy_id", "vacancy_status", "monthly_fee_usd"
-    )
+    return stg_v.where(filled_without_fee()).select("vacancy_id", "vacancy_status", "monthly_fee_usd")
 
 
 def check_qualified_within_leads(stg_m: DataFrame) -> DataFrame:
     """Funnel rows with more qualified leads than leads."""
-    return stg_m.where(F.col("qualified_leads") > F.col("leads")).select(
-        "spend_date", "marketing_channel", "leads", "qualified_leads"
-    )
+    return stg_m.where(qualified_above_leads()).select("spend_date", "marketing_channel", "leads", "qualified_leads")
 
 
 def check_revenue_only_on_filled(fct: DataFrame) -> DataFrame:
     """Unfilled facts carrying a non-zero annual contract value."""
-    acv = F.col("annual_contract_value_usd")
-    return fct.where(~F.col("is_filled") & acv.isNotNull() & (acv != 0)).select(
-        "vacancy_id", "vacancy_status", "is_filled", "annual_contract_value_usd"
-    )
+    return fct.where(revenue_on_unfilled()).select("vacancy_id", "vacancy_status", "is_filled", "annual_contract_value_usd")
 
 
 def check_marts_reconcile(fct: DataFrame, scorecard: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -239,15 +253,19 @@ MODEL_TESTS: tuple[tuple[str, str, str, object], ...] = (
 
 # Row predicates of the business checks that test one model row at a time.
 _ROW_CHECKS = {
-    "check_filled_after_opened": lambda: F.col("filled_date") < F.col("opened_date"),
-    "check_filled_has_fee": lambda: F.col("is_filled") & F.col("monthly_fee_usd").isNull(),
-    "check_qualified_within_leads": lambda: F.col("qualified_leads") > F.col("leads"),
-    "check_revenue_only_on_filled": lambda: ~F.col("is_filled")
-    & F.col("annual_contract_value_usd").isNotNull()
-    & (F.col("annual_contract_value_usd") != 0),
+    "check_filled_after_opened": filled_before_opened,
+    "check_filled_has_fee": filled_without_fee,
+    "check_qualified_within_leads": qualified_above_leads,
+    "check_revenue_only_on_filled": revenue_on_unfilled,
 }
 
 
+def _failure_count(violations: DataFrame, model: str, check: str) -> DataFrame:
+    return violations.agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(model).alias("model"), F.lit(check).alias("check"), "failures"
+    )
+
+
 def run_checks(models: dict[str, DataFrame], tests=MODEL_TESTS) -> DataFrame:
     """Evaluate the model tests as one table of ``model, check, failures, status``.
 
@@ -272,15 +290,13 @@ def run_checks(models: dict[str, DataFrame], tests=MODEL_TESTS) -> DataFrame:
             elif kind == "rows":
                 fused.append(F.count_if(_ROW_CHECKS[arg]()).alias(check))
             elif kind == "unique":
-                repeated = check_unique(df, arg)
-                parts.append(repeated.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(model).alias("model"), F.lit(check).alias("check"), "failures"))
+                parts.append(_failure_count(check_unique(df, arg), model, check))
             elif kind == "relationships":
                 col, parent, field = arg
-                orphans = check_relationships(df.select(col), col, models[parent], field)
-                parts.append(orphans.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(model).alias("model"), F.lit(check).alias("check"), "failures"))
+                parts.append(_failure_count(check_relationships(df.select(col), col, models[parent], field), model, check))
             elif kind == "marts_reconcile":
                 diff = check_marts_reconcile(models["fct_vacancies"], models["dim_recruiter_performance"])
-                parts.append(diff.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(model).alias("model"), F.lit(check).alias("check"), "failures"))
+                parts.append(_failure_count(diff, model, check))
             else:
                 raise ValueError(f"unknown test kind {kind!r}")
         if fused:

@@ -19,7 +19,7 @@ from hirelens.operators import cleaning
 from hirelens.sources import job_folder, read_table, write_json
 from hirelens.sources.files import json_writer
 
-# Parameters of the reference run: the run time and the name of its input.
+# Parameters of the standard run: the run time and the name of its input, as reported.
 RUN_EXECUTED_AT = dt.datetime(2026, 7, 6, 22, 15, 5, tzinfo=dt.timezone.utc)
 RUN_SOURCE_FILE = "vacancies_raw"
 
@@ -74,8 +74,10 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vacancies_raw")
 
 
-def _run(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return run_quality_gate(_raw(spark, tables_dir), job_folder(spark, "quality_gate", tables_dir))
+def _run(spark: SparkSession, tables_dir: str, output: str) -> dict[str, DataFrame]:
+    """Run the job into the folder of one query, so a run of another query never replaces
+    files that a DataFrame returned here still reads."""
+    return run_quality_gate(_raw(spark, tables_dir), job_folder(spark, f"quality_gate/{output}", tables_dir))
 
 
 def quality_gate_validated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,17 +87,17 @@ def quality_gate_validated_rows(spark: SparkSession, tables_dir: str) -> DataFra
 
 def quality_gate_clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows of a run over the whole raw export."""
-    return _run(spark, tables_dir)["clean"]
+    return _run(spark, tables_dir, "clean_rows")["clean"]
 
 
 def quality_gate_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows of a run over the whole raw export, with their issues."""
-    return _run(spark, tables_dir)["invalid"]
+    return _run(spark, tables_dir, "invalid_rows")["invalid"]
 
 
 def quality_gate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality report of a run over the whole raw export."""
-    return _run(spark, tables_dir)["report"]
+    return _run(spark, tables_dir, "report")["report"]
 
 
 def quality_report_per_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,6 +108,6 @@ def quality_report_per_extract(spark: SparkSession, tables_dir: str) -> DataFram
 
 def clean_rows_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows of the whole-export run in the typed vacancy schema, stored as Parquet."""
-    location = job_folder(spark, "quality_gate", tables_dir)
+    location = job_folder(spark, "quality_gate/typed_rows", tables_dir)
     clean = run_quality_gate(_raw(spark, tables_dir), location)["clean"]
     return _store(cleaning.typed_vacancies(clean), os.path.join(location, "typed"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelens.operators import checks, dashboard, kpis, marketing, models, profiling, rankings
 from hirelens.sources import read_table
 
-# The marketing period the reference reports cover.
+# The marketing period the funnel audits cover: the first half of 2026.
 MARKETING_START = dt.date(2026, 1, 1)
 MARKETING_END = dt.date(2026, 6, 30)
 

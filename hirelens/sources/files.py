@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from hirelens import schemas
 
@@ -80,10 +80,8 @@ def load_csv_inferred(
     return base.schema(StructType(fields)).option("mode", "FAILFAST").csv(path)
 
 
-def _parse_type(type_name: str):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(type_name)
+def _parse_type(type_name: str) -> DataType:
+    return DataType.fromDDL(type_name)
 
 
 def load_csv_raw(spark: SparkSession, path: str) -> DataFrame:
