@@ -9,6 +9,7 @@ from hirelens.functions.columns import (
     rate_pct,
     ratio,
     rounded,
+    sorted_small,
     week_start,
 )
 from hirelens.functions.text import (
@@ -31,6 +32,7 @@ __all__ = [
     "rate_pct",
     "ratio",
     "rounded",
+    "sorted_small",
     "strict_iso_date",
     "strip_space",
     "week_start",

@@ -85,3 +85,13 @@ def week_start(c: str | Column) -> Column:
 def filled_exact(status: str | Column = "status") -> Column:
     """True exactly when the stored status is ``'Filled'`` (case and spaces matter), never null."""
     return F.coalesce(_col(status) == F.lit("Filled"), F.lit(False))
+
+
+def sorted_small(df, *order):
+    """Sort a result whose row count is bounded by the calendar or a fixed set of categories.
+
+    Such results (one row per month, week, status or source channel) are sorted in one
+    task instead of range-partitioned, which saves the sampling pass of a global sort.
+    Results that grow with the data use ``orderBy`` instead.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)

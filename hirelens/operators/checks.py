@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from hirelens.functions import filled_exact, month_start
+from hirelens.functions.columns import sorted_small
 
 _TOTAL = DecimalType(20, 2)
 
@@ -112,7 +113,7 @@ def missing_days(df: DataFrame, date_col: str, start: str | dt.date, end: str |
         .select(F.col(date_col).alias("missing_day"))
         .distinct()
     )
-    return calendar.join(present, "missing_day", "left_anti").orderBy("missing_day")
+    return sorted_small(calendar.join(present, "missing_day", "left_anti"), "missing_day")
 
 
 def missing_days_per_group(

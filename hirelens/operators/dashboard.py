@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from hirelens.functions import as_count, days_between, filled_exact, mean_of, month_start, rate_pct, ratio, week_start
 from hirelens.operators.marketing import PAID_AD_CHANNELS
+from hirelens.functions.columns import sorted_small
 
 _MONEY_SUM = DecimalType(20, 2)
 
@@ -72,7 +73,7 @@ def monthly_revenue_trend(v: DataFrame) -> DataFrame:
         v.where(filled_exact() & F.col("filled_date").isNotNull())
         .groupBy(month_start("filled_date").alias("month"))
         .agg(F.sum("monthly_fee_usd").cast(_MONEY_SUM).alias("new_mrr_usd"))
-        .orderBy("month")
+        .transform(lambda df: sorted_small(df, "month"))
     )
 
 
@@ -91,7 +92,7 @@ def vacancies_by_status(v: DataFrame) -> DataFrame:
             F.count_if(status == F.lit("Filled")).alias("filled"),
             F.count_if(status == F.lit("Cancelled")).alias("cancelled"),
         )
-        .orderBy("month")
+        .transform(lambda df: sorted_small(df, "month"))
     )
 
 

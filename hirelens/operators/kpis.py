@@ -19,6 +19,7 @@ from hirelens.functions import (
     ratio,
     rounded,
 )
+from hirelens.functions.columns import sorted_small
 
 _MRR = DecimalType(20, 2)
 
@@ -73,8 +74,7 @@ def monthly_kpis(v: DataFrame) -> DataFrame:
             mean_of("_days_sum", "_days_n").alias("avg_time_to_fill_days"),
             F.coalesce(F.col("_mrr"), F.lit(0)).cast(_MRR).alias("new_mrr_usd"),
         )
-        .orderBy("month")
-    )
+    ).transform(lambda df: sorted_small(df, "month"))
 
 
 def time_to_fill_by_role(v: DataFrame, min_placements: int = 5, exact: bool = False) -> DataFrame:
@@ -132,8 +132,7 @@ def sourcing_effectiveness(v: DataFrame) -> DataFrame:
             rate_pct("filled", "total_vacancies").alias("fill_rate_pct"),
             rounded("_revenue", 0).alias("revenue_usd"),
         )
-        .orderBy(F.desc_nulls_last("revenue_usd"), "source_channel")
-    )
+    ).transform(lambda df: sorted_small(df, F.desc_nulls_last("revenue_usd"), "source_channel"))
 
 
 def recruiter_monthly_kpis(v: DataFrame) -> DataFrame:

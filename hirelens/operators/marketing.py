@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions import as_count, month_start, ratio, rounded, week_start
+from hirelens.functions.columns import sorted_small
 
 # The named paid advertising channels; partner job boards are reported on their own.
 PAID_AD_CHANNELS = ("LinkedIn Ads", "Google Ads", "Meta Ads")
@@ -62,7 +63,7 @@ def weekly_paid_cpl(m: DataFrame, paid_channels: Sequence[str] = PAID_AD_CHANNEL
             ratio(F.col("_spend"), as_count("leads"), 2).alias("blended_cpl_usd"),
             "deals",
         )
-        .orderBy("week")
+        .transform(lambda df: sorted_small(df, "week"))
     )
 
 
@@ -86,5 +87,5 @@ def pipeline_vs_demand(m: DataFrame, v: DataFrame) -> DataFrame:
             "vacancies_opened",
             ratio(as_count("vacancies_opened"), as_count("new_clients"), 1).alias("vacancies_per_new_client"),
         )
-        .orderBy("month")
+        .transform(lambda df: sorted_small(df, "month"))
     )

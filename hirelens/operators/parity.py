@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from hirelens import schemas
 from hirelens.functions import days_between, filled_exact
+from hirelens.functions.columns import sorted_small
 
 _VALUE = DecimalType(18, 2)
 
@@ -115,9 +116,9 @@ def parity_compare(baseline: DataFrame, actual: DataFrame, tolerance: str = "0.0
     status = F.when(
         F.col("actual_value").isNotNull() & (diff < F.lit(tolerance).cast("decimal(20,10)")), F.lit("PASS")
     ).otherwise(F.lit("FAIL"))
-    return joined.select(*keys, "expected_value", F.col("actual_value").cast(_VALUE).alias("actual_value"), status.alias("status")).orderBy(
-        F.col("status") != F.lit("PASS"), *keys
-    )
+    rows = joined.select(*keys, "expected_value", F.col("actual_value").cast(_VALUE).alias("actual_value"), status.alias("status"))
+    # One row per baseline metric: the baseline is a fixed list, so the sort runs in one task.
+    return sorted_small(rows, F.col("status") != F.lit("PASS"), *keys)
 
 
 def parity_signoff(comparison: DataFrame) -> DataFrame:

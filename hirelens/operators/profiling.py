@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hirelens.functions import filled_exact, rate_pct
+from hirelens.functions.columns import sorted_small
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -41,9 +42,8 @@ def status_distribution(v: DataFrame) -> DataFrame:
     """
     counts = v.groupBy("status").agg(F.count(F.lit(1)).alias("vacancies"))
     total = F.sum("vacancies").over(Window.partitionBy())
-    return counts.select("status", "vacancies", rate_pct(F.col("vacancies"), total).alias("pct_of_total")).orderBy(
-        F.desc("vacancies"), F.asc_nulls_last("status")
-    )
+    shares = counts.select("status", "vacancies", rate_pct(F.col("vacancies"), total).alias("pct_of_total"))
+    return sorted_small(shares, F.desc("vacancies"), F.asc_nulls_last("status"))
 
 
 def null_profile(v: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType, IntegerType
 from pyspark.sql.window import Window
 
 from hirelens.functions import as_count, days_between, filled_exact, mean_of, month_start, ratio
+from hirelens.functions.columns import sorted_small
 
 _MONEY_SUM = DecimalType(20, 2)
 
@@ -87,7 +88,7 @@ def monthly_revenue_growth(v: DataFrame) -> DataFrame:
             "mom_growth_pct",
             ratio(F.col("revenue_usd") - F.col("prev_month_usd"), F.col("prev_month_usd"), scale=1, factor=100),
         )
-        .orderBy(F.asc_nulls_last("month"))
+        .transform(lambda df: sorted_small(df, F.asc_nulls_last("month")))
     )
 
 
@@ -141,4 +142,4 @@ def fastest_placement_per_month(v: DataFrame) -> DataFrame:
         "_best.role_title",
         "_best.client_name",
         "_best.days_to_fill",
-    ).orderBy(F.asc_nulls_last("month"))
+    ).transform(lambda df: sorted_small(df, F.asc_nulls_last("month")))
