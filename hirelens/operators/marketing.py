@@ -89,3 +89,56 @@ def pipeline_vs_demand(m: DataFrame, v: DataFrame) -> DataFrame:
         )
         .transform(lambda df: sorted_small(df, "month"))
     )
+
+
+def latest_reports(m: DataFrame) -> DataFrame:
+    """One row per day and channel: the row reported last.
+
+    Restated rows (a later ``reported_at`` with new figures) supersede the earlier ones,
+    and exact re-sent rows collapse into one. Ties on ``reported_at`` between different
+    figures keep the largest figures, so the choice never depends on row order. The
+    choice is a ``max`` over a struct led by ``reported_at``, combined map-side.
+    """
+    figures = ["ad_spend_usd", "leads", "qualified_leads", "client_meetings", "deals_closed"]
+    latest = F.max(F.struct("reported_at", *figures)).alias("_latest")
+    return m.groupBy("date", "channel").agg(latest).select(
+        "date", "channel", *[F.col(f"_latest.{c}").alias(c) for c in figures], F.col("_latest.reported_at").alias("reported_at")
+    )
+
+
+def channel_funnel_latest(m: DataFrame, on_zero: str = "null") -> DataFrame:
+    """``channel_funnel`` over the latest report of each day and channel.
+
+    Where ``channel_funnel`` counts every row as delivered, this counts each channel-day
+    once, with its final figures, which is what the funnel looks like after restatements.
+    """
+    return channel_funnel(latest_reports(m), on_zero)
+
+
+def marketing_restatements(m: DataFrame) -> DataFrame:
+    """Days and channels reported more than once, with how the figures changed.
+
+    ``reports`` counts the rows, ``versions`` the distinct sets of figures (re-sent copies
+    are one version), ``first_reported_at`` and ``last_reported_at`` bound the reports, and
+    ``spend_change_usd`` and ``leads_change`` compare the last report with the first.
+    First and last are chosen as ``min`` and ``max`` over structs led by ``reported_at``.
+    """
+    figures = F.struct("ad_spend_usd", "leads", "qualified_leads", "client_meetings", "deals_closed")
+    first = F.min(F.struct("reported_at", F.col("ad_spend_usd"), F.col("leads"))).alias("_first")
+    last = F.max(F.struct("reported_at", F.col("ad_spend_usd"), F.col("leads"))).alias("_last")
+    grouped = m.groupBy("date", "channel").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_distinct(F.to_json(figures)).alias("versions"),
+        first,
+        last,
+    )
+    return grouped.where(F.col("reports") > 1).select(
+        "date",
+        "channel",
+        "reports",
+        "versions",
+        F.col("_first.reported_at").alias("first_reported_at"),
+        F.col("_last.reported_at").alias("last_reported_at"),
+        (F.col("_last.ad_spend_usd") - F.col("_first.ad_spend_usd")).cast("decimal(11,2)").alias("spend_change_usd"),
+        (F.col("_last.leads") - F.col("_first.leads")).alias("leads_change"),
+    )

@@ -312,3 +312,13 @@ def channel_cohort_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery day and delay of every raw export file."""
     return profiling.export_latency(read_table(spark, tables_dir, "vacancies_raw"))
+
+
+def marketing_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marketing days and channels reported more than once, and how their figures changed."""
+    return marketing.marketing_restatements(_m(spark, tables_dir))
+
+
+def channel_funnel_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel funnel over the latest report of each day and channel."""
+    return marketing.channel_funnel_latest(_m(spark, tables_dir))
