@@ -10,15 +10,17 @@ or deletes a stored row.
 Storage is a sequence of versions under one folder: ``v=<n>/rows`` holds the table and
 ``v=<n>/applied`` the names of the files merged so far. Only after both are written is
 the version number appended to ``commits``; readers take the highest committed version,
-so a stop during a write leaves the previous version in force.
+so a stop during a write leaves the previous version in force. A state folder has one
+writer at a time: either batch runs of ``apply_exports`` or one stream, whose micro-batch
+ids number the versions.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens import schemas
