@@ -9,18 +9,21 @@ from pyspark.sql.window import Window
 
 from hirelens.functions import as_count, days_between, filled_exact, mean_of, month_start, ratio
 from hirelens.functions.columns import sorted_small
+from hirelens.functions.ranking import rank_descending
 
 _MONEY_SUM = DecimalType(20, 2)
 
 
-def recruiter_leaderboard(v: DataFrame, r: DataFrame) -> DataFrame:
+def recruiter_leaderboard(v: DataFrame, r: DataFrame, distributed_rank: bool = False) -> DataFrame:
     """Placements and placed monthly revenue per recruiter name and team, ranked.
 
     Filled vacancies are first reduced to one row per recruiter id (map-side partial
     aggregation absorbs a recruiter holding a large share of the rows), then joined to
     the recruiter table, which drops unknown ids, and combined per name and team.
     Ranks are by descending revenue with null revenue last; ``vs_team_avg_usd`` is the
-    gap to the mean revenue of the team, computed exactly before rounding.
+    gap to the mean revenue of the team, computed exactly before rounding, from per-team
+    totals joined back to the board. ``distributed_rank`` ranks by the distributed sort
+    whatever the recruiter count.
     """
     per_id = (
         v.where(filled_exact())
@@ -43,21 +46,26 @@ def recruiter_leaderboard(v: DataFrame, r: DataFrame) -> DataFrame:
             F.sum("_days_n").alias("_days_n"),
         )
     )
-    overall = Window.orderBy(F.desc_nulls_last("revenue_usd"))
-    in_team = Window.partitionBy("team").orderBy(F.desc_nulls_last("revenue_usd"))
-    team = Window.partitionBy("team")
-    team_n = F.count("revenue_usd").over(team).cast("decimal(10,0)")
-    team_sum = F.sum("revenue_usd").over(team)
+    # The board has at most one row per recruiter, and the recruiter count comes from the
+    # Parquet footers. Small boards are ranked with windows; large ones (recruiters grow
+    # with the data) by a distributed sort, so no task holds a whole team or board.
+    bound = None if distributed_rank else r.count()
+    ranked = rank_descending(board, "revenue_usd", [], "overall_rank", max_rows=bound)
+    ranked = rank_descending(ranked, "revenue_usd", ["team"], "rank_in_team", max_rows=bound)
+    teams = board.groupBy("team").agg(
+        F.sum("revenue_usd").alias("_team_sum"), F.count("revenue_usd").cast("decimal(20,0)").alias("_team_n")
+    )
+    joined = ranked.join(teams, ranked["team"].eqNullSafe(teams["team"])).drop(teams["team"])
     # revenue - team_sum / team_n, kept as one exact quotient: (revenue * n - sum) / n.
-    gap = ratio(F.col("revenue_usd") * team_n - team_sum, team_n, scale=0)
-    return board.select(
+    gap = ratio(F.col("revenue_usd") * F.col("_team_n") - F.col("_team_sum"), F.col("_team_n"), scale=0)
+    return joined.select(
         "recruiter_name",
         "team",
         "placements",
         "revenue_usd",
         mean_of("_days_sum", "_days_n").alias("avg_ttf_days"),
-        F.rank().over(overall).cast(IntegerType()).alias("overall_rank"),
-        F.rank().over(in_team).cast(IntegerType()).alias("rank_in_team"),
+        "overall_rank",
+        "rank_in_team",
         gap.alias("vs_team_avg_usd"),
     ).orderBy("overall_rank", "recruiter_name", "team")
 
