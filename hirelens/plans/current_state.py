@@ -18,6 +18,7 @@ ids number the versions.
 from __future__ import annotations
 
 import os
+import sys
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from hirelens import schemas
 from hirelens.functions import strip_space
 from hirelens.operators import cleaning
-from hirelens.sources import job_folder, read_table
+from hirelens.sources import code_signature, files_signature, job_folder, read_table, table_path
 
 _APPLIED = "applied"
 _ROWS = "rows"
@@ -147,6 +148,15 @@ def upsert_files(state: CurrentState, raw: DataFrame) -> DataFrame:
 
 
 def vacancy_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current-state table after applying every export file of the raw table."""
-    state = CurrentState(spark, os.path.join(job_folder(spark, "vacancy_current_state", tables_dir), "state"))
-    return upsert_files(state, read_table(spark, tables_dir, "vacancies_raw"))
+    """The current-state table after applying every export file of the raw table.
+
+    The table lives under a folder keyed by the cleaning code and by the raw table's files,
+    so a rerun over the same input applies nothing new, while changed rules or a rewritten
+    input start a new table instead of mixing with rows merged before.
+    """
+    from hirelens.functions import text
+
+    code = code_signature(cleaning, text, schemas, sys.modules[__name__])
+    inputs = files_signature(spark, table_path(tables_dir, "vacancies_raw"))
+    folder = os.path.join(job_folder(spark, "vacancy_current_state", tables_dir), f"{code}-{inputs}", "state")
+    return upsert_files(CurrentState(spark, folder), read_table(spark, tables_dir, "vacancies_raw"))

@@ -10,9 +10,11 @@ from hirelens.sources.files import (
     write_json,
 )
 from hirelens.sources.layers import publish_layers, with_descriptions
-from hirelens.sources.shared import job_folder, shared_folder
+from hirelens.sources.shared import code_signature, files_signature, job_folder, shared_folder
 
 __all__ = [
+    "code_signature",
+    "files_signature",
     "job_folder",
     "load_csv_inferred",
     "load_csv_raw",

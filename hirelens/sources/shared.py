@@ -43,3 +43,33 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return os.path.join(shared_folder(spark), _ROOT, job, key)
+
+
+def files_signature(spark: SparkSession, path: str) -> str:
+    """A short signature of the files under ``path``: their names, sizes and modification times.
+
+    The listing goes through Spark's binary-file source with only its metadata columns
+    selected, so no file content is read and the path may be on any file system Spark
+    reaches. A job keyed by this signature starts afresh when its input files change.
+    """
+    from pyspark.sql import functions as F
+
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(path)
+        .select(F.xxhash64("path", "length", "modificationTime").alias("_h"))
+    )
+    total, count = listing.agg(F.sum(F.col("_h").cast("decimal(38,0)")), F.count(F.lit(1))).first()
+    return hashlib.sha1(f"{total}:{count}".encode()).hexdigest()[:10]
+
+
+def code_signature(*modules) -> str:
+    """A short signature of the source code of ``modules``.
+
+    State kept by a job is keyed by it, so state written by an earlier version of the
+    job's rules is never mixed with rows cleaned by the current ones.
+    """
+    import inspect
+
+    return hashlib.sha1("".join(inspect.getsource(m) for m in modules).encode()).hexdigest()[:10]
