@@ -15,8 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens import schemas
 from hirelens.operators import cleaning
-from hirelens.sources import job_folder, read_table, write_json
+from hirelens.sources import job_folder, load_csv_raw, read_table, write_json
 from hirelens.sources.files import json_writer
 
 # Parameters of the standard run: the run time and the name of its input, as reported.
@@ -51,6 +52,32 @@ def run_quality_gate(
     return {"validated": cleaning.validated_rows(validated), "clean": clean, "invalid": invalid, "report": report}
 
 
+def run_quality_gate_on_csv(
+    spark: SparkSession,
+    src: str,
+    location: str,
+    source_file: str | None = None,
+    executed_at: dt.datetime | None = None,
+) -> dict[str, DataFrame]:
+    """The whole daily job over CSV exports at ``src``: read as text in file order, clean,
+    validate and write the clean rows, rejected rows and report under ``location``.
+
+    Missing export columns read as empty text; without an ``extracted_at`` column the
+    file's modification time stands for its delivery time. ``source_file`` defaults to
+    ``src`` and ``executed_at`` to the time of the call.
+    """
+    raw = load_csv_raw(spark, src)
+    if "extracted_at" in raw.columns:
+        raw = raw.withColumn("extracted_at", F.col("extracted_at").try_cast("timestamp"))
+    else:
+        raw = raw.withColumn("extracted_at", F.col("delivered_at"))
+    missing = {c: F.lit("") for c in schemas.RAW_TEXT_COLUMNS if c not in raw.columns}
+    if missing:
+        raw = raw.withColumns(missing)
+    run_at = executed_at or dt.datetime.now(dt.timezone.utc)
+    return run_quality_gate(raw, location, source_file or src, run_at)
+
+
 def run_quality_gate_per_file(raw: DataFrame, location: str) -> dict[str, DataFrame]:
     """Clean each export file alone and write each file's clean rows and report.
 

@@ -88,8 +88,8 @@ def load_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     """Load a dirty CSV export as text, numbering each line within its file.
 
     Every column is a string and empty fields stay empty strings. ``source_file`` is the
-    file's path and ``line_no`` the 1-based data line within it, so file order survives a
-    distributed read. A task reads each split of a file front to back and
+    file's path, ``delivered_at`` its modification time and ``line_no`` the 1-based data
+    line within it, so file order survives a distributed read. A task reads each split of a file front to back and
     ``monotonically_increasing_id`` counts rows consecutively within a task, so a row's
     place is its distance from the first row of its split plus the row count of the
     file's earlier splits. Only one small row per split is aggregated and joined back;
@@ -107,6 +107,7 @@ def load_csv_raw(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
         .select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in header], "_metadata")
         .withColumn("source_file", F.col("_metadata.file_path"))
+        .withColumn("delivered_at", F.col("_metadata.file_modification_time"))
         .withColumn("_split", F.col("_metadata.file_block_start"))
         .withColumn("_seq", F.monotonically_increasing_id())
     )

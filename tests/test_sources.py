@@ -93,3 +93,29 @@ def test_parity_baseline_from_literal_rows(spark):
     rows = [("totals", "all", "filled", Decimal("493.00")), ("marketing", "all", "leads", Decimal("6494.00"))]
     df = load_parity_baseline(spark, rows)
     assert df.schema == schemas.PARITY_BASELINE and df.count() == 2
+
+
+def test_quality_gate_reads_a_csv_export_end_to_end(spark, scratch):
+    from hirelens.plans.quality_gate import run_quality_gate_on_csv
+
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    # Made-up export lines: padding, a quoted name with a comma, a repeated id, no country column.
+    header = ["vacancy_id", "client_name", "role_title", "department", "recruiter_id", "opened_date",
+              "filled_date", "status", "source_channel", "monthly_fee_usd"]
+    rows = [
+        [" V1 ", '"acme, inc"', "Analyst", "Data", "R1", "01/05/2026", "2026-01-20", "Filled", "Referral", "$1,900.50 USD"],
+        ["V1", "later copy", "Analyst", "Data", "R1", "2026-01-05", "", "Open", "Referral", ""],
+        ["V2", "beta", "Engineer", "Data", "", "2026-01-06", "", "Open", "LinkedIn", ""],
+    ]
+    _write_csv(os.path.join(folder, "vacancies_raw_00.csv"), header, rows)
+    out = run_quality_gate_on_csv(spark, folder, os.path.join(scratch, "run"), executed_at=dt.datetime(2026, 1, 21, 7))
+    report = out["report"].collect()[0]
+    assert (report["rows_in"], report["duplicates_removed"], report["rows_valid"], report["rows_invalid"]) == (3, 1, 1, 1)
+    assert report["issues_breakdown"] == {"recruiter_id faltante": 1}
+    assert report["total_monthly_revenue_usd"] == 1901
+    clean = out["clean"].collect()[0]
+    assert (clean["vacancy_id"], clean["client_name"], clean["opened_date"], clean["candidate_country"]) == (
+        "V1", '"Acme, Inc"', "2026-01-05", ""
+    )
+    assert clean["line_no"] == 1 and clean["extracted_at"] is not None
