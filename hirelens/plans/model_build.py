@@ -25,7 +25,8 @@ def build_models(
     """Publish the staging and intermediate models as views and write the marts as tables.
 
     Marts are written to ``<location>/<mart>`` with column descriptions and registered in
-    the session catalog; ``only`` limits the build to the named marts. Returns every
+    the session catalog; the vacancy fact mart is stored by ``opened_month`` so date
+    filters on it prune whole months. ``only`` limits the build to the named marts. Returns every
     model built; the marts as read back from storage.
     """
     stg_v = models.stg_vacancies(read_table(spark, tables_dir, "vacancies"))
@@ -45,7 +46,9 @@ def build_models(
     }
     if only is not None:
         marts = {name: df for name, df in marts.items() if name in only}
-    stored = publish_layers(spark, views, marts, location, models.MODEL_DESCRIPTIONS)
+    stored = publish_layers(
+        spark, views, marts, location, models.MODEL_DESCRIPTIONS, partition_by={"fct_vacancies": ["opened_month"]}
+    )
     return {**views, **stored}
 
 

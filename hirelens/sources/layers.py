@@ -22,24 +22,32 @@ def publish_layers(
     tables: dict[str, DataFrame],
     location: str,
     descriptions: dict[str, dict[str, str]] | None = None,
+    partition_by: dict[str, list[str]] | None = None,
 ) -> dict[str, DataFrame]:
     """Expose ``views`` as temporary views and store ``tables`` as Parquet tables.
 
     Each table is written to ``<location>/<name>``, replacing an earlier build, and
     registered under its name with its column descriptions. Views stay lazy, so Catalyst
-    inlines them into every query that reads them. Returns the stored tables as read back.
+    inlines them into every query that reads them. A table named in ``partition_by`` is
+    stored in one folder per value of those columns, so filters on them skip whole
+    folders; its rows are first range-partitioned by those columns, which keeps the files
+    per folder few without sending one large folder's rows to a single task. Returns the
+    stored tables as read back, with their columns in the original order.
     """
     descriptions = descriptions or {}
+    partition_by = partition_by or {}
     for name, df in views.items():
         with_descriptions(df, descriptions.get(name, {})).createOrReplaceTempView(name)
     stored = {}
     for name, df in tables.items():
         path = os.path.join(location, name)
-        (
-            with_descriptions(df, descriptions.get(name, {}))
-            .write.mode("overwrite")
-            .option("path", path)
-            .saveAsTable(name)
-        )
-        stored[name] = spark.table(name)
+        out = with_descriptions(df, descriptions.get(name, {}))
+        parts = partition_by.get(name)
+        if parts:
+            out = out.repartitionByRange(*parts, *[c for c in df.columns if c not in parts][:1])
+        writer = out.write.mode("overwrite").option("path", path)
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.saveAsTable(name)
+        stored[name] = spark.table(name).select(*df.columns)
     return stored

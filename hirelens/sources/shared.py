@@ -72,4 +72,11 @@ def code_signature(*modules) -> str:
     """
     import inspect
 
-    return hashlib.sha1("".join(inspect.getsource(m) for m in modules).encode()).hexdigest()[:10]
+    import hirelens
+
+    try:
+        text = "".join(inspect.getsource(m) for m in modules)
+    except (OSError, TypeError):
+        # Deployed without source files: fall back to the package version.
+        text = hirelens.__version__
+    return hashlib.sha1(text.encode()).hexdigest()[:10]
