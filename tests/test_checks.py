@@ -1,4 +1,7 @@
-"""The checks pass on clean rows and find planted faults; the test suite reports each test."""
+"""The checks pass on clean rows and find planted faults; the test suite reports each test.
+
+Rows, names and figures built in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

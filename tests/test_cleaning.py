@@ -1,4 +1,7 @@
-"""The cleaning job against a row-by-row Python version of its rules, and its report laws."""
+"""The cleaning job against a row-by-row Python version of its rules, and its report laws.
+
+Rows, names and figures built in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

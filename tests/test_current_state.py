@@ -1,4 +1,7 @@
-"""Current-state upsert: last file by name wins, invalid rows never replace, re-runs change nothing."""
+"""Current-state upsert: last file by name wins, invalid rows never replace, re-runs change nothing.
+
+Rows, names and figures built in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Hand-written edge cases of the cleaning job, models, KPIs, rankings, checks and parity."""
+"""Hand-written edge cases of the cleaning job, models, KPIs, rankings, checks and parity.
+
+Rows, names and figures built in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Report edge cases: empty inputs, zero divisors, ties, null groups and rounding."""
+"""Report edge cases: empty inputs, zero divisors, ties, null groups and rounding.
+
+Rows, names and figures built in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Loaders and sinks: typed and inferred CSV, raw text with line numbers, JSON Lines, layers."""
+"""Loaders and sinks: typed and inferred CSV, raw text with line numbers, JSON Lines, layers.
+
+Rows, names and figures built in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 
