@@ -11,7 +11,7 @@ from hirelens.plans.current_state import CurrentState, upsert_files
 from hirelens.sources import read_table
 from hirelens.streaming import marketing_funnel_stream, quality_gate_stream, vacancy_state_stream
 
-from .helpers import rows_of
+from .helpers import normalized, rows_of
 
 
 def _waves(raw):
@@ -72,3 +72,15 @@ def test_marketing_stream_equals_batch_funnel(spark, small_tables, scratch):
         None,
     )
     assert rows_of(marketing_funnel_stream.funnel(spark, output)) == rows_of(marketing.channel_funnel(m))
+
+
+def test_redelivered_export_file_is_reported_once(spark, small_tables, scratch):
+    raw = read_table(spark, small_tables, "vacancies_raw")
+    one_file = raw.select("source_file").orderBy("source_file").first()["source_file"]
+    rows = raw.where(F.col("source_file") == one_file)
+    landing, output, checkpoint = (os.path.join(scratch, p) for p in ("landing", "out", "chk"))
+    # The same export file lands twice, in two separate deliveries.
+    _run_in_waves(lambda: quality_gate_stream.start(spark, landing, output, checkpoint), [rows, rows], landing, "source_file")
+    got = quality_gate_stream.reports(spark, output).collect()
+    expected = cleaning.quality_report_per_file(cleaning.validate_export(rows, per_file=True)).collect()
+    assert len(got) == 1 and normalized(got) == normalized(expected)
