@@ -1,6 +1,7 @@
 """Run one job over a folder of tables and write its result.
 
-    spark-submit -m hirelens <job> <tables folder> <output folder> [--format parquet|json|csv]
+    python -m hirelens <job> <tables folder> <output folder> [--format parquet|json|csv]
+    spark-submit --py-files hirelens.zip hirelens/__main__.py <job> <tables folder> <output folder>
     python -m hirelens --list
 
 The job is any public function of ``(spark, tables folder)`` in ``hirelens.plans``
