@@ -73,3 +73,14 @@ def reports(spark: SparkSession, output: str) -> DataFrame:
         .where(F.col("_n") == 1)
         .drop("_n", "batch")
     )
+
+
+def clean_rows(spark: SparkSession, output: str) -> DataFrame:
+    """Every export file's clean rows written so far, each file's rows once.
+
+    Should the same export file be delivered twice, only the rows written by the earliest
+    batch that processed it are kept, matching ``reports``.
+    """
+    rows = spark.read.schema(schemas.CLEAN_ROWS).json(os.path.join(output, "clean"))
+    batches = spark.read.parquet(os.path.join(output, "reports")).groupBy("source_file").agg(F.min("batch").alias("batch"))
+    return rows.join(batches, ["source_file", "batch"]).select(*schemas.CLEAN_COLUMNS)

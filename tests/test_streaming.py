@@ -40,8 +40,10 @@ def test_quality_gate_stream_equals_per_file_batch(spark, small_tables, scratch)
         landing,
         "source_file",
     )
-    batch = cleaning.quality_report_per_file(cleaning.validate_export(raw, per_file=True))
+    validated = cleaning.validate_export(raw, per_file=True)
+    batch = cleaning.quality_report_per_file(validated)
     assert rows_of(quality_gate_stream.reports(spark, output)) == rows_of(batch)
+    assert rows_of(quality_gate_stream.clean_rows(spark, output)) == rows_of(cleaning.valid_records(validated))
     # A restart with nothing new to read changes nothing.
     quality_gate_stream.start(spark, landing, output, checkpoint).awaitTermination()
     assert rows_of(quality_gate_stream.reports(spark, output)) == rows_of(batch)
@@ -84,3 +86,5 @@ def test_redelivered_export_file_is_reported_once(spark, small_tables, scratch):
     got = quality_gate_stream.reports(spark, output).collect()
     expected = cleaning.quality_report_per_file(cleaning.validate_export(rows, per_file=True)).collect()
     assert len(got) == 1 and normalized(got) == normalized(expected)
+    clean = quality_gate_stream.clean_rows(spark, output)
+    assert rows_of(clean) == rows_of(cleaning.valid_records(cleaning.validate_export(rows, per_file=True)))
