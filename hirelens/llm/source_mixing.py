@@ -10,6 +10,8 @@ from pyspark.sql.window import Window
 
 from hirelens.llm.batches import stored
 
+#: Sources whose plan goes to every task whole, at about 60 bytes each; more of them are joined by a shuffle.
+SENT_SOURCES = 50_000
 #: The draw of a document has LEVELS times BITS bits; each step looks at BITS of them.
 LEVELS, BITS = 4, 12
 
@@ -107,6 +109,8 @@ def mix_sources(
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     plan = _plan(sizes, source_targets(sizes, weights, share, most_epochs), seed)
     plan = plan.withColumnsRenamed({c: f"_{c}" for c in plan.columns})
+    if plan.count() <= SENT_SOURCES:
+        plan = F.broadcast(plan)
     taken = F.col("_whole") + (_draw(seed) < F.col("_until")).cast("int")
     return docs.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
         *[docs[c] for c in docs.columns],
