@@ -43,8 +43,8 @@ RULES = {
 #: Every known sentence has one of these; texts without them aren't cut into sentences.
 _HINTS = ["license", "permission", "permitted", "redistribution", "warranty", "reserved", "cc by"]
 #: Sentences end at a stop before white space, at a colon that ends its line, at an empty line and
-#: before a line that starts like a sentence or a list item.
-_BORDER = r"(?<=[.!?])\s+|(?<=:)\s*\n\s*|\n\s*\n|\n(?=\p{Lu}\p{Ll}|\d+\. |[*-] )"
+#: before a line that starts like a sentence or a list item, but not after a comma.
+_BORDER = r"(?<=[.!?])\s+|(?<=:)\s*\n\s*|\n\s*\n|(?<![,;])\n(?=\p{Lu}\p{Ll}|\d+\. |[*-] )"
 
 
 def normalised(sentence: Column) -> Column:

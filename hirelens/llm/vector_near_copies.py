@@ -140,16 +140,17 @@ def _links(own: pa.Table, others: pa.Table, cosine: float) -> pa.Table:
     left, right = (_unit(matrix(t.column("vector"))) for t in (own, others))
     copies = others.column("copies").to_numpy().astype(np.float64)
     local, counts = LocalComponents(len(nodes)), np.zeros(len(one), dtype=np.int64)
+    itself = np.isin(one, other)
     for at in range(0, len(one), 512):
         rows = slice(at, at + 512)
         near = left[rows] @ right.T >= cosine
         near |= one[rows, None] == other  # a vector is linked with its own copies, however the cosine is rounded
-        busy = np.flatnonzero(near.sum(axis=1) > 1)
+        busy = np.flatnonzero(near.sum(axis=1) > itself[rows])
         counts[rows] = near @ copies
         near = near[busy] & (local.label[one[rows][busy], None] != local.label[other])
         a, b = np.nonzero(near)
         local.merge(one[rows][busy][a], other[b])
-    counts -= np.isin(one, other)
+    counts -= itself
     joined = np.flatnonzero(local.label != np.arange(len(nodes)))
     none = pa.nulls(len(joined), pa.int64())
     return pa.table(
