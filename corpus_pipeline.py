@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import language_id, queries, shingle_join, source_mixing, surrogates
+from hirelens.llm import byte_pairs, language_id, queries, shingle_join, source_mixing, surrogates
 from hirelens.sources import shared_folder
 
 
@@ -43,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of each document, with the text that they decode to."""
-    ids = queries.byte_pairs.encode(docs, queries.tokenizer_file())
-    return queries.byte_pairs.decode(ids, queries.tokenizer_file())
+    return byte_pairs.encode(docs, queries.tokenizer_file(), decoded=True)
 
 
 STAGES = [

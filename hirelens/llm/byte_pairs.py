@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.batches import by_bytes
+from hirelens.llm.batches import by_bytes, list_array
 from hirelens.llm.text_pieces import WORDS, PieceEncoder
 
 _NEVER = np.iinfo(np.int64).max
@@ -62,14 +62,16 @@ class BytePairCodec:
         with open(path, encoding="utf-8") as file:
             return cls(json.load(file))
 
-    def _ranks(self, ids: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The rank of the merge of each symbol with the next one, if there is such a merge."""
-        ranks = np.full(len(ids), _NEVER)
-        if len(self.pair_keys) and len(ids) > 1:
-            keys = ids[:-1] * self.size + ids[1:]
-            at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-            known = (self.pair_keys[at] == keys) & (word[:-1] == word[1:])
-            ranks[:-1][known] = self.pair_ranks[at[known]]
+    def _ranks(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each symbol at ``at`` with the next one, if there is such a merge."""
+        ranks = np.full(len(at), _NEVER)
+        inside = np.flatnonzero(at < len(ids) - 1)
+        inside = inside[word[at[inside]] == word[at[inside] + 1]]
+        if len(inside) and len(self.pair_keys):
+            keys = ids[at[inside]] * self.size + ids[at[inside] + 1]
+            place = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+            known = self.pair_keys[place] == keys
+            ranks[inside[known]] = self.pair_ranks[place[known]]
         return ranks
 
     def merge_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,9 +82,9 @@ class BytePairCodec:
         """
         ids = self.byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]
         word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        ranks = self._ranks(ids, word, np.arange(len(ids)))
         done_ids, done_words = [ids[:0]], [word[:0]]
         while len(ids):
-            ranks = self._ranks(ids, word)
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             lowest = np.minimum.reduceat(ranks, starts)
             per_symbol = np.repeat(lowest, np.diff(starts, append=len(ids)))
@@ -100,7 +102,11 @@ class BytePairCodec:
             ids[at] = self.merged[ranks[at]]
             keep = np.ones(len(ids), dtype=bool)
             keep[at + 1] = False
-            ids, word = ids[keep], word[keep]
+            merged = at - np.arange(len(at))
+            ids, word, ranks = ids[keep], word[keep], ranks[keep]
+            ranks[merged] = self._ranks(ids, word, merged)
+            before = merged[merged > 0] - 1
+            ranks[before] = self._ranks(ids, word, before)
         word = np.concatenate(done_words)
         ids = np.concatenate(done_ids)[np.argsort(word, kind="stable")]
         return ids, np.cumsum(np.bincount(word, minlength=len(words)))
@@ -118,23 +124,25 @@ class BytePairCodec:
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, decoded: bool = False) -> DataFrame:
     """``doc_id, ids`` for every row of ``docs`` (``doc_id, text``); a null text has no ids.
 
     Ids are those of the tokenizers library without its special tokens, truncation and padding.
+    With ``decoded``, a column ``text`` holds what the ids decode to, as ``decode`` gives it.
     """
     codec = docs.sparkSession.sparkContext.broadcast(BytePairCodec.from_file(tokenizer_file))
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(codec.value.encode_pieces, codec.value.added)
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", 2 << 20):
             ids = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": list_array(ids, pa.int32())}
+            if decoded:
+                columns["text"] = pa.array([codec.value.decode(i.tolist()) for i in ids], pa.string())
+            yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(encoded, "doc_id long, ids array<int>")
+    return rows.mapInArrow(encoded, "doc_id long, ids array<int>" + ", text string" * decoded)
 
 
 def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -105,7 +105,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of each document."""
-    tokens = byte_pairs.decode(byte_pairs.encode(docs, tokenizer_file()), tokenizer_file())
+    tokens = byte_pairs.encode(docs, tokenizer_file(), decoded=True)
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -10,8 +10,8 @@ import regex
 
 #: How byte-level tokenizers cut a text into words, which merges never cross.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pieces that one task remembers.
-REMEMBERED = 700_000
+#: Pieces after which a task forgets those that its current texts don't have.
+REMEMBERED = 500_000
 
 #: A space between white space, where a cut would divide a word.
 _INSIDE_A_RUN = re.compile(r"\s \s|\s \Z")
@@ -47,11 +47,12 @@ class PieceEncoder:
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self._plain) + len(self._spaced) > REMEMBERED:
-            self._plain, self._spaced = dict(self._added), {}
         cut = [self._cut(text) for text in texts]
-        plain = list(set().union(*[c[0] for c in cut]).difference(self._plain))
-        spaced = list(set().union(*[c[1] for c in cut]).difference(self._spaced))
+        wanted = [set().union(*[c[kind] for c in cut]) for kind in (0, 1)]
+        if len(self._plain) + len(self._spaced) > REMEMBERED:
+            self._plain = self._added | {p: self._plain[p] for p in wanted[0] if p in self._plain}
+            self._spaced = {p: self._spaced[p] for p in wanted[1] if p in self._spaced}
+        plain, spaced = list(wanted[0].difference(self._plain)), list(wanted[1].difference(self._spaced))
         ids = self._encode_pieces(plain + [f" {p}" for p in spaced])
         self._plain.update(zip(plain, ids))
         self._spaced.update(zip(spaced, ids[len(plain) :]))

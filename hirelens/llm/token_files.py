@@ -103,7 +103,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> None
             names = ["file", "block", "n_ids", "doc_ids", "lengths", "ranked", "control", "data"]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names=names)
 
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", 2 << 20):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
                 doc_ids.append(doc_id)
