@@ -90,8 +90,8 @@ def filled_exact(status: str | Column = "status") -> Column:
 def sorted_small(df, *order):
     """Sort a result whose row count is bounded by the calendar or a fixed set of categories.
 
-    Such results (one row per month, week, status or source channel) are sorted in one
-    task instead of range-partitioned, which saves the sampling pass of a global sort.
+    Such results (one row per month, week, status or source channel) are moved to one task
+    after they were computed, and sorted there instead of range-partitioned, which saves the sampling pass of a global sort.
     Results that grow with the data use ``orderBy`` instead.
     """
-    return df.coalesce(1).sortWithinPartitions(*order)
+    return df.repartition(1).sortWithinPartitions(*order)

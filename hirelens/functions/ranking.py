@@ -3,69 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+#: Values whose whole thousands are equal are ranked among each other.
+BUCKET = 1000
 
-# Largest number of rows ranked by a plain window, which sorts a whole group in one task.
-WINDOW_RANK_MAX_ROWS = 2_000_000
 
-
-def rank_descending(
-    df: DataFrame,
-    value: str,
-    by: Sequence[str] = (),
-    name: str = "rank",
-    max_rows: int | None = None,
-) -> DataFrame:
+def rank_descending(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "rank") -> DataFrame:
     """Add ``name``: 1 plus the number of rows of the same ``by`` group with a greater ``value``.
 
     Equal values share a rank and null values rank after every non-null one, as SQL
     ``RANK() OVER (PARTITION BY by ORDER BY value DESC NULLS LAST)``.
 
-    ``max_rows`` is a proven upper bound on the rows of ``df``. Within
-    ``WINDOW_RANK_MAX_ROWS`` the rank is a window, which sorts each group (or, without
-    ``by``, the whole input) in one task. Without a bound, or beyond it, only the distinct
-    values are sorted, by a range-partitioned global sort, and each value's rank is the row
-    count of the earlier sort partitions of its group plus a running count inside its own
-    partition, so every step works on one sort partition or on one small row per partition.
+    Rows are counted per distinct value first. A value's rank is the number of rows in the
+    higher buckets of its group plus those above it inside its own bucket, so one window sees
+    a row per bucket and the other the distinct values of one bucket, never all rows.
     """
-    if max_rows is not None and max_rows <= WINDOW_RANK_MAX_ROWS:
-        order = Window.partitionBy(*by).orderBy(F.desc_nulls_last(value))
-        return df.withColumn(name, F.rank().over(order).cast("int"))
-    return _distributed_rank(df, value, list(by), name)
-
-
-def _distributed_rank(df: DataFrame, value: str, by: list[str], name: str) -> DataFrame:
-    keys = [*by, value]
-    renamed = {c: f"_key{i}" for i, c in enumerate(keys)}
-    counts = df.groupBy(*[F.col(c).alias(renamed[c]) for c in keys]).agg(F.count(F.lit(1)).alias("_n"))
-    group = [renamed[c] for c in by]
-    ordered = counts.orderBy(*[F.asc_nulls_last(c) for c in group], F.desc_nulls_last(renamed[value])).select(
-        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")
-    )
-    # Rows of each group in the sort partitions before this one.
-    per_part = ordered.groupBy(*group, "_part").agg(F.sum("_n").alias("_part_n"))
-    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        *[F.col(c).alias(f"_o{c}") for c in group],
-        F.col("_part").alias("_opart"),
-        F.coalesce(F.sum("_part_n").over(earlier), F.lit(0)).alias("_offset"),
+    keys = {c: f"_key{i}" for i, c in enumerate([*by, value])}
+    group, held = [keys[c] for c in by], keys[value]
+    counts = df.groupBy(*[F.col(c).alias(k) for c, k in keys.items()]).agg(F.count("*").alias("_n"))
+    counts = counts.withColumn("_bucket", F.floor(F.col(held) / BUCKET))
+    above = Window.partitionBy(*group).orderBy(F.desc_nulls_last("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    higher = counts.groupBy(*group, "_bucket").agg(F.sum("_n").alias("_in_bucket")).select(
+        *[F.col(c).alias(f"_of{c}") for c in [*group, "_bucket"]],
+        F.coalesce(F.sum("_in_bucket").over(above), F.lit(0)).alias("_higher"),
     )
-    # Rows of the group before this value inside its own sort partition.
-    inside = Window.partitionBy(*group, "_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    within = ordered.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    on = F.col("_part") == F.col("_opart")
-    for c in group:
-        on = on & F.col(c).eqNullSafe(F.col(f"_o{c}"))
-    ranks = within.join(offsets, on).select(
-        *[renamed[c] for c in keys], (F.col("_offset") + F.col("_before") + 1).cast("int").alias(name)
+    inside = Window.partitionBy(*group, "_bucket").orderBy(F.desc_nulls_last(held)).rowsBetween(Window.unboundedPreceding, -1)
+    within = counts.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    same = [F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in [*group, "_bucket"]]
+    ranks = within.join(higher, reduce(lambda a, b: a & b, same)).select(
+        *keys.values(), (F.col("_higher") + F.col("_before") + 1).cast("int").alias(name)
     )
-    # Null group keys and null values match their own rank row.
-    back = None
-    for c in keys:
-        term = F.col(c).eqNullSafe(F.col(renamed[c]))
-        back = term if back is None else back & term
-    return df.join(ranks, back).drop(*renamed.values())
+    back = [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()]
+    return df.join(ranks, reduce(lambda a, b: a & b, back)).drop(*keys.values())

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # White space stripped from both ends of every text field: tab, line feed, vertical tab,
-# form feed, carriage return, space, no-break space, ogham space mark, the spaces
+# form feed, carriage return, space, next line (U+0085), no-break space, ogham space mark, the spaces
 # U+2000 to U+200A, line separator, paragraph separator, narrow no-break space, medium
 # mathematical space, ideographic space and the byte-order mark U+FEFF.
 EDGE_SPACE_CHARS = (
-    "\t\n\x0b\x0c\r \xa0\u1680"
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
     + "".join(chr(c) for c in range(0x2000, 0x200B))
     + "\u2028\u2029\u202f\u205f\u3000\ufeff"
 )

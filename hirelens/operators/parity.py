@@ -27,56 +27,52 @@ def parity_metrics(v: DataFrame, m: DataFrame, r: DataFrame) -> DataFrame:
 
     Row counts of the three tables; over Filled vacancies the new MRR per fill month
     (``yyyy-MM``), fills and revenue per source channel, and overall fills, MRR and mean
-    days to fill; over marketing the lead, deal and spend totals. All vacancy metrics come
-    from one scan: a grouping-sets aggregate by fill month, by channel and overall.
+    days to fill; over marketing the lead, deal and spend totals. Months and channels come
+    from one grouping-sets aggregate; the overall rows have an aggregate of their own, which
+    also gives them for an empty table.
     """
     filled = filled_exact()
-    grouped = (
-        v.select(
-            F.when(filled, F.date_format("filled_date", "yyyy-MM")).alias("fill_month"),
-            F.when(filled, F.col("source_channel")).alias("fill_channel"),
-            filled.alias("_filled"),
-            F.when(filled, F.col("monthly_fee_usd")).alias("_fee"),
-            F.when(filled, days_between("filled_date", "opened_date")).alias("_days"),
-        )
-        .groupingSets([["fill_month"], ["fill_channel"], []], "fill_month", "fill_channel")
-        .agg(
-            F.grouping_id().alias("_set"),
-            F.count(F.lit(1)).alias("_rows"),
-            F.count_if("_filled").alias("_filled_n"),
-            F.sum("_fee").alias("_fee_sum"),
-            F.sum("_days").alias("_days_sum"),
-            F.count("_days").alias("_days_n"),
-        )
+    facts = v.select(
+        F.when(filled, F.date_format("filled_date", "yyyy-MM")).alias("fill_month"),
+        F.when(filled, F.col("source_channel")).alias("fill_channel"),
+        filled.alias("_filled"),
+        F.when(filled, F.col("monthly_fee_usd")).alias("_fee"),
+        F.when(filled, days_between("filled_date", "opened_date")).alias("_days"),
     )
-    # grouping_id: 1 = grouped by fill_month, 2 = by fill_channel, 3 = overall.
-    mean_days = F.round(
-        F.try_divide(F.col("_days_sum").cast("decimal(20,0)"), F.col("_days_n").cast("decimal(20,0)")), 1
+    # grouping_id: 1 = grouped by fill_month, 2 = by fill_channel.
+    grouped = facts.where("_filled").groupingSets([["fill_month"], ["fill_channel"]], "fill_month", "fill_channel").agg(
+        F.grouping_id().alias("_set"), F.count("*").alias("_filled_n"), F.sum("_fee").alias("_fee_sum")
     )
-    vacancy_rows = grouped.select(
-        F.explode(
+    by_group = grouped.select(
+        F.inline(
             F.when(
-                (F.col("_set") == 1) & (F.col("_filled_n") > 0),
+                F.col("_set") == 1,
                 F.array(_metric("monthly_mrr", F.col("fill_month"), "new_mrr_usd", F.col("_fee_sum"))),
-            )
-            .when(
-                (F.col("_set") == 2) & (F.col("_filled_n") > 0),
+            ).otherwise(
                 F.array(
                     _metric("channel", F.col("fill_channel"), "filled", F.col("_filled_n")),
                     _metric("channel", F.col("fill_channel"), "revenue_usd", F.col("_fee_sum")),
-                ),
+                )
             )
-            .when(
-                F.col("_set") == 3,
-                F.array(
-                    _metric("row_count", "vacancies", "rows", F.col("_rows")),
-                    _metric("totals", "all", "filled", F.col("_filled_n")),
-                    _metric("totals", "all", "total_mrr_usd", F.col("_fee_sum")),
-                    _metric("totals", "all", "avg_ttf_days", mean_days),
-                ),
+        )
+    )
+    overall = facts.agg(
+        F.count("*").alias("_rows"),
+        F.count_if("_filled").alias("_filled_n"),
+        F.sum("_fee").alias("_fee_sum"),
+        F.sum("_days").cast("decimal(20,0)").alias("_days_sum"),
+        F.count("_days").cast("decimal(20,0)").alias("_days_n"),
+    ).select(
+        F.inline(
+            F.array(
+                _metric("row_count", "vacancies", "rows", F.col("_rows")),
+                _metric("totals", "all", "filled", F.col("_filled_n")),
+                _metric("totals", "all", "total_mrr_usd", F.col("_fee_sum")),
+                _metric("totals", "all", "avg_ttf_days", F.round(F.try_divide("_days_sum", "_days_n"), 1)),
             )
-        ).alias("_m")
-    ).select("_m.*")
+        )
+    )
+    vacancy_rows = by_group.unionByName(overall)
     marketing_rows = m.agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum("leads").alias("_leads"),

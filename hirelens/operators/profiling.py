@@ -62,10 +62,11 @@ def export_latency(raw: DataFrame) -> DataFrame:
     """Delivery of each raw export file: its day, size, first delivery and delay in days.
 
     The export day is the ``YYYY-MM-DD`` folder in the file name; the delay is the whole
-    days from that day to the first delivery (``extracted_at``), so a file delivered on
+    days from that day to the first delivery (``extracted_at``) in UTC, so a file delivered on
     its own day has delay 0 and a late file a positive delay.
     """
     day = F.try_to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    delivered = F.to_utc_timestamp("first_delivered_at", F.current_timezone())
     per_file = raw.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("extracted_at").alias("first_delivered_at"),
@@ -73,7 +74,7 @@ def export_latency(raw: DataFrame) -> DataFrame:
     )
     return (
         per_file.withColumn("export_day", day)
-        .withColumn("delivery_delay_days", F.datediff(F.to_date("first_delivered_at"), F.col("export_day")))
+        .withColumn("delivery_delay_days", F.datediff(F.to_date(delivered), F.col("export_day")))
         .select("source_file", "export_day", "rows", "first_delivered_at", "last_delivered_at", "delivery_delay_days")
         .orderBy("source_file")
     )

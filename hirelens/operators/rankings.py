@@ -12,9 +12,11 @@ from hirelens.functions.columns import sorted_small
 from hirelens.functions.ranking import rank_descending
 
 _MONEY_SUM = DecimalType(20, 2)
+# A quotient of these two keeps 13 decimals; wider types would leave it only six before rounding.
+_GAP_SUM, _TEAM_SIZE = DecimalType(27, 2), DecimalType(10, 0)
 
 
-def recruiter_leaderboard(v: DataFrame, r: DataFrame, distributed_rank: bool = False) -> DataFrame:
+def recruiter_leaderboard(v: DataFrame, r: DataFrame) -> DataFrame:
     """Placements and placed monthly revenue per recruiter name and team, ranked.
 
     Filled vacancies are first reduced to one row per recruiter id (map-side partial
@@ -22,8 +24,7 @@ def recruiter_leaderboard(v: DataFrame, r: DataFrame, distributed_rank: bool = F
     the recruiter table, which drops unknown ids, and combined per name and team.
     Ranks are by descending revenue with null revenue last; ``vs_team_avg_usd`` is the
     gap to the mean revenue of the team, computed exactly before rounding, from per-team
-    totals joined back to the board. ``distributed_rank`` ranks by the distributed sort
-    whatever the recruiter count.
+    totals joined back to the board.
     """
     per_id = (
         v.where(filled_exact())
@@ -46,18 +47,15 @@ def recruiter_leaderboard(v: DataFrame, r: DataFrame, distributed_rank: bool = F
             F.sum("_days_n").alias("_days_n"),
         )
     )
-    # The board has at most one row per recruiter, and the recruiter count comes from the
-    # Parquet footers. Small boards are ranked with windows; large ones (recruiters grow
-    # with the data) by a distributed sort, so no task holds a whole team or board.
-    bound = None if distributed_rank else r.count()
-    ranked = rank_descending(board, "revenue_usd", [], "overall_rank", max_rows=bound)
-    ranked = rank_descending(ranked, "revenue_usd", ["team"], "rank_in_team", max_rows=bound)
+    ranked = rank_descending(board, "revenue_usd", [], "overall_rank")
+    ranked = rank_descending(ranked, "revenue_usd", ["team"], "rank_in_team")
     teams = board.groupBy("team").agg(
-        F.sum("revenue_usd").alias("_team_sum"), F.count("revenue_usd").cast("decimal(20,0)").alias("_team_n")
+        F.sum("revenue_usd").alias("_team_sum"), F.count("revenue_usd").cast(_TEAM_SIZE).alias("_team_n")
     )
     joined = ranked.join(teams, ranked["team"].eqNullSafe(teams["team"])).drop(teams["team"])
     # revenue - team_sum / team_n, kept as one exact quotient: (revenue * n - sum) / n.
-    gap = ratio(F.col("revenue_usd") * F.col("_team_n") - F.col("_team_sum"), F.col("_team_n"), scale=0)
+    above = (F.col("revenue_usd") * F.col("_team_n") - F.col("_team_sum")).cast(_GAP_SUM)
+    gap = ratio(above, F.col("_team_n"), scale=0)
     return joined.select(
         "recruiter_name",
         "team",

@@ -11,8 +11,7 @@ Storage is a sequence of versions under one folder: ``v=<n>/rows`` holds the tab
 ``v=<n>/applied`` the names of the files merged so far. Only after both are written is
 the version number appended to ``commits``; readers take the highest committed version,
 so a stop during a write leaves the previous version in force. A state folder has one
-writer at a time: either batch runs of ``apply_exports`` or one stream, whose micro-batch
-ids number the versions.
+writer at a time.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from hirelens import schemas
 from hirelens.functions import strip_space
 from hirelens.operators import cleaning
-from hirelens.sources import code_signature, files_signature, job_folder, read_table, table_path
+from hirelens.sources import code_signature, job_folder, read_table
 
 _APPLIED = "applied"
 _ROWS = "rows"
@@ -58,7 +57,9 @@ class CurrentState:
         """The highest committed version (below ``before`` when given), or None."""
         try:
             log = self.spark.read.parquet(os.path.join(self.folder, _COMMITS))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if before is not None:
             log = log.where(F.col("version") < before)
@@ -86,19 +87,16 @@ class CurrentState:
         clean_rows: DataFrame,
         files: DataFrame | None = None,
         base_version: int | None = None,
-        new_version: int | None = None,
     ) -> int:
         """Merge clean rows into the table and commit a new version; returns its number.
 
         ``files`` (a ``source_file`` column) names the export files the rows come from,
         including files none of whose rows were clean; by default the files of
         ``clean_rows``. Rows of files already applied are skipped, so re-running a merge
-        changes nothing. With ``base_version`` and ``new_version`` a caller replaying the
-        same step (a stream retrying a micro-batch) rewrites the same version from the
-        same base.
+        changes nothing. ``base_version`` is the version to start from, by default the latest.
         """
         base = self.latest_version() if base_version is None else base_version
-        target = (base + 1 if base is not None else 0) if new_version is None else new_version
+        target = base + 1 if base is not None else 0
         applied = self.applied_files(base)
         fresh = clean_rows.join(applied, "source_file", "left_anti")
         merged = merge_latest(self.rows(base).unionByName(fresh.select(*schemas.CLEAN_COLUMNS)))
@@ -150,13 +148,12 @@ def upsert_files(state: CurrentState, raw: DataFrame) -> DataFrame:
 def vacancy_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-state table after applying every export file of the raw table.
 
-    The table lives under a folder keyed by the cleaning code and by the raw table's files,
-    so a rerun over the same input applies nothing new, while changed rules or a rewritten
-    input start a new table instead of mixing with rows merged before.
+    The table lives under a folder keyed by the address of the tables and by the cleaning code,
+    so only export files added since the last run are cleaned, while changed rules start a new
+    table instead of mixing with rows merged before.
     """
     from hirelens.functions import text
 
     code = code_signature(cleaning, text, schemas, sys.modules[__name__])
-    inputs = files_signature(spark, table_path(tables_dir, "vacancies_raw"))
-    folder = os.path.join(job_folder(spark, "vacancy_current_state", tables_dir), f"{code}-{inputs}", "state")
+    folder = os.path.join(job_folder(spark, "vacancy_current_state", tables_dir), code, "state")
     return upsert_files(CurrentState(spark, folder), read_table(spark, tables_dir, "vacancies_raw"))

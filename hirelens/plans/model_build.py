@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import checks, models
-from hirelens.sources import job_folder, publish_layers, read_table
+from hirelens.sources import run_folder, publish_layers, read_table
 
 
 class BuildFailed(RuntimeError):
@@ -60,7 +60,7 @@ def build_and_test(
     Returns the per-test results. With ``fail_on_error`` a failing test raises
     ``BuildFailed`` after the results are computed.
     """
-    location = location or os.path.join(job_folder(spark, "model_build/build", tables_dir), "marts")
+    location = location or os.path.join(run_folder(spark, "model_build/build", tables_dir), "marts")
     built = build_models(spark, tables_dir, location)
     results = checks.run_checks(built)
     if fail_on_error:
@@ -77,17 +77,17 @@ def model_build_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fct_vacancies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vacancy fact mart as stored by the build."""
-    location = os.path.join(job_folder(spark, "model_build/fct_vacancies", tables_dir), "marts")
+    location = os.path.join(run_folder(spark, "model_build/fct_vacancies", tables_dir), "marts")
     return build_models(spark, tables_dir, location, only=("fct_vacancies",))["fct_vacancies"]
 
 
 def dim_recruiter_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recruiter scorecard mart as stored by the build."""
-    location = os.path.join(job_folder(spark, "model_build/dim_recruiter_performance", tables_dir), "marts")
+    location = os.path.join(run_folder(spark, "model_build/dim_recruiter_performance", tables_dir), "marts")
     return build_models(spark, tables_dir, location, only=("dim_recruiter_performance",))["dim_recruiter_performance"]
 
 
 def fct_marketing_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The marketing mart as stored by the build."""
-    location = os.path.join(job_folder(spark, "model_build/fct_marketing_performance", tables_dir), "marts")
+    location = os.path.join(run_folder(spark, "model_build/fct_marketing_performance", tables_dir), "marts")
     return build_models(spark, tables_dir, location, only=("fct_marketing_performance",))["fct_marketing_performance"]

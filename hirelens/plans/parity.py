@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import parity
-from hirelens.sources import job_folder, read_table
+from hirelens.sources import run_folder, read_table
 
 
 def parity_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def parity_signoff(spark: SparkSession, tables_dir: str, location: str | None =
     The comparison is stored at ``<location>/comparison`` (by default under the session's
     shared folder) so the sign-off reads exactly the rows that were written.
     """
-    location = location or job_folder(spark, "parity", tables_dir)
+    location = location or run_folder(spark, "parity", tables_dir)
     path = os.path.join(location, "comparison")
     parity_compare(spark, tables_dir).write.mode("overwrite").parquet(path)
     return parity.parity_signoff(spark.read.parquet(path))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.operators import cleaning
-from hirelens.sources import job_folder, load_csv_raw, read_table, write_json
+from hirelens.sources import run_folder, load_csv_raw, read_table, write_json
 from hirelens.sources.files import json_writer
 
 # Parameters of the standard run: the run time and the name of its input, as reported.
@@ -102,9 +102,8 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, tables_dir: str, output: str) -> dict[str, DataFrame]:
-    """Run the job into the folder of one query, so a run of another query never replaces
-    files that a DataFrame returned here still reads."""
-    return run_quality_gate(_raw(spark, tables_dir), job_folder(spark, f"quality_gate/{output}", tables_dir))
+    """Run the job into a new folder, so that no run replaces files that an earlier result still reads."""
+    return run_quality_gate(_raw(spark, tables_dir), run_folder(spark, f"quality_gate/{output}", tables_dir))
 
 
 def quality_gate_validated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,12 +128,12 @@ def quality_gate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report_per_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One quality report per export file, each file cleaned alone."""
-    location = job_folder(spark, "quality_gate_per_file", tables_dir)
+    location = run_folder(spark, "quality_gate_per_file", tables_dir)
     return run_quality_gate_per_file(_raw(spark, tables_dir), location)["reports"]
 
 
 def clean_rows_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows of the whole-export run in the typed vacancy schema, stored as Parquet."""
-    location = job_folder(spark, "quality_gate/typed_rows", tables_dir)
+    location = run_folder(spark, "quality_gate/typed_rows", tables_dir)
     clean = run_quality_gate(_raw(spark, tables_dir), location)["clean"]
     return _store(cleaning.typed_vacancies(clean), os.path.join(location, "typed"))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import checks, dashboard, kpis, marketing, models, profiling, rankings
-from hirelens.sources import read_table
+from hirelens.sources import check_stored_types, read_table
 
 # The marketing period the funnel audits cover: the first half of 2026.
 MARKETING_START = dt.date(2026, 1, 1)
@@ -39,7 +39,9 @@ def _m(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count of each source table read under its declared column types."""
+    """Row count of each source table; stored columns that are missing or of another type are an error."""
+    for name in ("vacancies", "marketing_leads", "recruiters"):
+        check_stored_types(spark, tables_dir, name)
     return profiling.table_row_counts(
         {"vacancies": _v(spark, tables_dir), "marketing_leads": _m(spark, tables_dir), "recruiters": _r(spark, tables_dir)}
     )
@@ -183,8 +185,8 @@ def check_unique_vacancy_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_not_null_client_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Not-null test on the fact table's client name."""
-    fct = models.fct_vacancies(int_vacancies_enriched(spark, tables_dir))
-    return checks.check_not_null(fct.select("vacancy_id", "client_name"), "client_name", ["vacancy_id"])
+    staged = stg_vacancies(spark, tables_dir)  # the fact table has one row for each, with the same client
+    return checks.check_not_null(staged.select("vacancy_id", "client_name"), "client_name", ["vacancy_id"])
 
 
 def check_recruiter_relationship(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,9 +203,8 @@ def check_accepted_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_accepted_fill_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted-values test on the fill-speed band."""
-    return checks.check_accepted_values(
-        int_vacancies_enriched(spark, tables_dir), "fill_speed_band", models.FILL_SPEED_BANDS
-    )
+    banded = stg_vacancies(spark, tables_dir).select(models.fill_speed_band().alias("fill_speed_band"))
+    return checks.check_accepted_values(banded, "fill_speed_band", models.FILL_SPEED_BANDS)
 
 
 def check_filled_after_opened(spark: SparkSession, tables_dir: str) -> DataFrame:

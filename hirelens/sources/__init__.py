@@ -2,6 +2,7 @@
 output, published model layers and the shared output folder."""
 
 from hirelens.sources.files import (
+    check_stored_types,
     load_csv_inferred,
     load_csv_raw,
     load_csv_typed,
@@ -10,12 +11,13 @@ from hirelens.sources.files import (
     write_json,
 )
 from hirelens.sources.layers import publish_layers, with_descriptions
-from hirelens.sources.shared import code_signature, files_signature, job_folder, shared_folder
+from hirelens.sources.shared import code_signature, job_folder, run_folder, shared_folder
 
 __all__ = [
+    "check_stored_types",
     "code_signature",
-    "files_signature",
     "job_folder",
+    "run_folder",
     "load_csv_inferred",
     "load_csv_raw",
     "load_csv_typed",

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from hirelens import schemas
@@ -32,6 +31,17 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return reader.parquet(table_path(folder, name))
 
 
+def check_stored_types(spark: SparkSession, folder: str, name: str) -> None:
+    """Raise ``TypeError`` if table ``name`` lacks a declared column or stores it with another type.
+
+    Timestamps may be stored with or without a time zone.
+    """
+    stored = {name: kind.removesuffix("_ntz") for name, kind in spark.read.parquet(table_path(folder, name)).dtypes}
+    wrong = [f.name for f in schemas.SOURCE_SCHEMAS[name] if stored.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise TypeError(f"{name}: columns missing or of another type than declared: {', '.join(wrong)}")
+
+
 def load_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load plain or gzipped CSV with a header into a declared schema.
 
@@ -84,40 +94,44 @@ def _parse_type(type_name: str) -> DataType:
     return DataType.fromDDL(type_name)
 
 
+#: Columns that a raw CSV export may have.
+MOST_COLUMNS = 100
+
+
 def load_csv_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Load a dirty CSV export as text, numbering each line within its file.
-
-    Every column is a string and empty fields stay empty strings. ``source_file`` is the
-    file's path, ``delivered_at`` its modification time and ``line_no`` the 1-based data
-    line within it, so file order survives a distributed read. A task reads each split of a file front to back and
-    ``monotonically_increasing_id`` counts rows consecutively within a task, so a row's
-    place is its distance from the first row of its split plus the row count of the
-    file's earlier splits. Only one small row per split is aggregated and joined back;
-    no file is ever sorted or gathered in one task.
+    """Load dirty CSV exports as text, numbering each row within its file.
+
+    Every column is a string, and empty or missing fields are empty strings. Columns go by the
+    names in each file's own first line, so files may order them differently. Quoted fields may
+    hold line breaks, for which one task reads a whole file. ``source_file`` is the file's path,
+    ``delivered_at`` its modification time and ``line_no`` the 1-based number of the data row.
     """
-    header = spark.read.option("header", True).csv(path).columns
-    text_schema = StructType([StructField(c, StringType()) for c in header])
+    fields = StructType([StructField(f"_c{i}", StringType()) for i in range(MOST_COLUMNS)])
     rows = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        spark.read.schema(fields)
+        .options(header=False, multiLine=True, quote='"', escape='"')
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
-        .select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in header], "_metadata")
-        .withColumn("source_file", F.col("_metadata.file_path"))
-        .withColumn("delivered_at", F.col("_metadata.file_modification_time"))
-        .withColumn("_split", F.col("_metadata.file_block_start"))
-        .withColumn("_seq", F.monotonically_increasing_id())
+        .select(
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("delivered_at"),
+            F.array(*fields.names).alias("_values"),
+            F.monotonically_increasing_id().alias("_seq"),  # consecutive within a file
+        )
     )
-    splits = rows.groupBy("source_file", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
-    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    headers = rows.groupBy("source_file").agg(F.min(F.struct("_seq", "_values")).alias("_first"))
+    headers = headers.select("source_file", F.col("_first._seq").alias("_start"), F.col("_first._values").alias("_names"))
+    names = [r.name for r in headers.select(F.posexplode("_names").alias("at", "name")).where("name is not null").groupBy("name").agg(F.min("at").alias("at")).orderBy("at", "name").collect()]
+    place = {name: F.array_position("_names", F.lit(name)).cast("int") for name in names}
     return (
-        rows.join(splits, ["source_file", "_split"])
-        .withColumn("line_no", (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("bigint"))
-        .drop("_split", "_seq", "_first", "_before")
+        rows.join(headers, "source_file")
+        .where(F.col("_seq") > F.col("_start"))
+        .select(
+            "source_file",
+            *[F.coalesce(F.when(at > 0, F.get("_values", at - 1)), F.lit("")).alias(name) for name, at in place.items()],
+            "delivered_at",
+            (F.col("_seq") - F.col("_start")).alias("line_no"),
+        )
     )
 
 

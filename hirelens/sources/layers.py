@@ -16,6 +16,13 @@ def with_descriptions(df: DataFrame, descriptions: dict[str, str]) -> DataFrame:
     return df
 
 
+_MARK = "hirelens.build"
+
+
+def _built(spark: SparkSession, table: str) -> bool:
+    return any(row.key == _MARK for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+
+
 def publish_layers(
     spark: SparkSession,
     views: dict[str, DataFrame],
@@ -23,11 +30,13 @@ def publish_layers(
     location: str,
     descriptions: dict[str, dict[str, str]] | None = None,
     partition_by: dict[str, list[str]] | None = None,
+    database: str = "hirelens",
 ) -> dict[str, DataFrame]:
     """Expose ``views`` as temporary views and store ``tables`` as Parquet tables.
 
-    Each table is written to ``<location>/<name>``, replacing an earlier build, and
-    registered under its name with its column descriptions. Views stay lazy, so Catalyst
+    Each table is written to ``<location>/<name>`` and registered in ``database`` under its
+    name, with its column descriptions. It takes the place of an earlier build's table, whose
+    files stay; a table of that name that no build made is left alone, and an error is raised. Views stay lazy, so Catalyst
     inlines them into every query that reads them. A table named in ``partition_by`` is
     stored in one folder per value of those columns, so filters on them skip whole
     folders; its rows are first range-partitioned by those columns, which keeps the files
@@ -38,9 +47,12 @@ def publish_layers(
     partition_by = partition_by or {}
     for name, df in views.items():
         with_descriptions(df, descriptions.get(name, {})).createOrReplaceTempView(name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     stored = {}
     for name, df in tables.items():
-        path = os.path.join(location, name)
+        path, full_name = os.path.join(location, name), f"{database}.{name}"
+        if spark.catalog.tableExists(full_name) and not _built(spark, full_name):
+            raise ValueError(f"table {full_name} exists and was not made by a build")
         out = with_descriptions(df, descriptions.get(name, {}))
         parts = partition_by.get(name)
         if parts:
@@ -48,6 +60,7 @@ def publish_layers(
         writer = out.write.mode("overwrite").option("path", path)
         if parts:
             writer = writer.partitionBy(*parts)
-        writer.saveAsTable(name)
-        stored[name] = spark.table(name).select(*df.columns)
+        writer.saveAsTable(full_name)
+        spark.sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES ('{_MARK}' = 'true')")
+        stored[name] = spark.table(full_name).select(*df.columns)
     return stored

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,30 +39,16 @@ def shared_folder(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job`` run over the input folder ``source``.
 
-    The same job over the same input reuses its folder, which is what lets an upsert skip
+    The same job over the same address, as given, reuses its folder, which is what lets an upsert skip
     files already applied and a stream resume after a restart.
     """
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(shared_folder(spark), _ROOT, job, key)
 
 
-def files_signature(spark: SparkSession, path: str) -> str:
-    """A short signature of the files under ``path``: their names, sizes and modification times.
-
-    The listing goes through Spark's binary-file source with only its metadata columns
-    selected, so no file content is read and the path may be on any file system Spark
-    reaches. A job keyed by this signature starts afresh when its input files change.
-    """
-    from pyspark.sql import functions as F
-
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select(F.xxhash64("path", "length", "modificationTime").alias("_h"))
-    )
-    total, count = listing.agg(F.sum(F.col("_h").cast("decimal(38,0)")), F.count(F.lit(1))).first()
-    return hashlib.sha1(f"{total}:{count}".encode()).hexdigest()[:10]
+def run_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A new folder for one run of ``job``, so that results of earlier runs can still be read."""
+    return os.path.join(job_folder(spark, job, source), f"run-{uuid.uuid4().hex[:12]}")
 
 
 def code_signature(*modules) -> str:

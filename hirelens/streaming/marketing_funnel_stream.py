@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from hirelens import schemas
 from hirelens.operators.marketing import funnel_rates
@@ -53,6 +52,6 @@ def start(
 def funnel(spark: SparkSession, output: str) -> DataFrame:
     """The current funnel per channel from the latest totals, most deals first."""
     written = spark.read.parquet(os.path.join(output, "totals"))
-    last = F.max("batch").over(Window.partitionBy())
-    latest = written.withColumn("_last", last).where(F.col("batch") == F.col("_last")).drop("batch", "_last")
+    last = written.agg(F.max("batch")).first()[0]
+    latest = written.where(F.col("batch") == last).drop("batch")
     return funnel_rates(latest).orderBy(F.desc_nulls_last("deals"), "channel")

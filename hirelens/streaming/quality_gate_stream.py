@@ -17,8 +17,7 @@ from hirelens.sources.files import json_writer
 def read_exports(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the raw export rows from Parquet files arriving in ``landing``.
 
-    Each landing file holds whole export files, so the rows of one export file always
-    arrive in one micro-batch.
+    The rows of one export file may arrive in several files and micro-batches.
     """
     reader = spark.readStream.schema(schemas.VACANCIES_RAW)
     if max_files_per_trigger:
@@ -27,14 +26,25 @@ def read_exports(spark: SparkSession, landing: str, max_files_per_trigger: int |
 
 
 def process_batch(batch: DataFrame, batch_id: int, output: str) -> None:
-    """Clean every export file of one micro-batch alone; write its clean rows and reports.
+    """Clean every export file that the micro-batch has rows of; write clean rows and reports.
 
-    Outputs go to ``<output>/<part>/batch=<id>`` and replace what a replay of the same
-    batch wrote before.
+    The rows are kept first. Each file is then cleaned again from all its rows so far, with a
+    line that was delivered twice counted once, and the readers take the latest result. Outputs
+    go to ``<output>/<part>/batch=<id>`` and replace what a replay of the same batch wrote before.
     """
     spark = batch.sparkSession
+    received = os.path.join(output, "received")
+    batch.write.mode("overwrite").parquet(os.path.join(received, f"batch={batch_id}"))
+    rows = spark.read.parquet(received)
+    files = rows.where(F.col("batch") == batch_id).select("source_file").distinct()
+    first, last = files.agg(F.min("source_file"), F.max("source_file")).first()
+    if first is None:
+        return
+    # The range of names lets the scan skip files of other days.
+    so_far = rows.where(F.col("source_file").between(first, last) & (F.col("batch") <= batch_id))
+    whole = so_far.join(files, "source_file", "left_semi").drop("batch").dropDuplicates(["source_file", "line_no"])
     stored = os.path.join(output, "validated", f"batch={batch_id}")
-    cleaning.validate_export(batch, per_file=True).write.mode("overwrite").parquet(stored)
+    cleaning.validate_export(whole, per_file=True).write.mode("overwrite").parquet(stored)
     validated = spark.read.parquet(stored)
     json_writer(cleaning.valid_records(validated)).json(os.path.join(output, "clean", f"batch={batch_id}"))
     cleaning.quality_report_per_file(validated).write.mode("overwrite").parquet(
@@ -61,26 +71,18 @@ def start(
 
 
 def reports(spark: SparkSession, output: str) -> DataFrame:
-    """Every file's report written so far, one row per export file.
-
-    Should the same export file be delivered twice, only the report of the earliest batch
-    that processed it is kept.
-    """
+    """The latest report of each export file, over all its rows that have arrived."""
     rows = spark.read.parquet(os.path.join(output, "reports"))
-    first = Window.partitionBy("source_file").orderBy("batch")
+    latest = Window.partitionBy("source_file").orderBy(F.desc("batch"))
     return (
-        rows.withColumn("_n", F.row_number().over(first))
+        rows.withColumn("_n", F.row_number().over(latest))
         .where(F.col("_n") == 1)
         .drop("_n", "batch")
     )
 
 
 def clean_rows(spark: SparkSession, output: str) -> DataFrame:
-    """Every export file's clean rows written so far, each file's rows once.
-
-    Should the same export file be delivered twice, only the rows written by the earliest
-    batch that processed it are kept, matching ``reports``.
-    """
+    """Every export file's clean rows, from the same batches as ``reports``."""
     rows = spark.read.schema(schemas.CLEAN_ROWS).json(os.path.join(output, "clean"))
-    batches = spark.read.parquet(os.path.join(output, "reports")).groupBy("source_file").agg(F.min("batch").alias("batch"))
+    batches = spark.read.parquet(os.path.join(output, "reports")).groupBy("source_file").agg(F.max("batch").alias("batch"))
     return rows.join(batches, ["source_file", "batch"]).select(*schemas.CLEAN_COLUMNS)

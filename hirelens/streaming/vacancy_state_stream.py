@@ -1,45 +1,20 @@
-"""Streaming upsert of arriving export files into the current-state vacancy table."""
+"""The current-state vacancy table kept from arriving export files.
+
+Each micro-batch only adds the clean rows of its files; the row that holds for a vacancy is
+picked when the table is read. So a late file, a file in several pieces and a file delivered
+again all give the table that a batch run over the same files gives.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
-from hirelens.plans.current_state import CurrentState, clean_rows_per_file, export_files
-from hirelens.streaming.quality_gate_stream import read_exports
-
-
-def process_batch(batch: DataFrame, batch_id: int, state: CurrentState) -> None:
-    """Merge one micro-batch's clean rows, committing state version ``batch_id``.
-
-    The base is the latest version committed before this batch, so a replayed batch
-    rebuilds the same version from the same base. Files are cleaned one by one as the
-    cleaning job would, and the merge keeps per id the row of the greatest file name, so
-    a late file fills ids no later file holds but never replaces a later file's row.
-    """
-    base = state.latest_version(before=batch_id)
-    state.merge(clean_rows_per_file(batch), export_files(batch), base_version=base, new_version=batch_id)
 
+from hirelens.plans.current_state import merge_latest
+from hirelens.streaming.quality_gate_stream import clean_rows, start
 
-def start(
-    spark: SparkSession,
-    landing: str,
-    state_folder: str,
-    checkpoint: str,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Start the upsert stream; with ``available_now`` it stops once every file is merged."""
-    state = CurrentState(spark, state_folder)
-    writer = (
-        read_exports(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, state))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+__all__ = ["current_table", "start"]
 
 
 def current_table(spark: SparkSession, state_folder: str) -> DataFrame:
-    """The current-state table as last committed."""
-    return CurrentState(spark, state_folder).rows()
+    """One row per vacancy id: the clean row of the last file by name that has one."""
+    return merge_latest(clean_rows(spark, state_folder))

@@ -23,7 +23,7 @@ from .helpers import normalized, rows_of
 
 # White space the cleaning job strips: ASCII white space, Unicode space separators,
 # line and paragraph separators and the byte-order mark.
-_SPACE = "\t\n\x0b\x0c\r \xa0 " + "".join(chr(c) for c in range(0x2000, 0x200B)) + "    　﻿"
+_SPACE = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(chr(c) for c in range(0x2000, 0x200B)) + "    　﻿"
 _TEXT = schemas.RAW_TEXT_COLUMNS + ["source_file"]
 
 

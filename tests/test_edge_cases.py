@@ -158,3 +158,36 @@ def test_parity_fails_at_exactly_one_cent_and_on_missing_metrics(spark):
     assert (signoff["failures"], signoff["signed_off"]) == (3, False)
     ok = parity.parity_signoff(parity.parity_compare(baseline.where(F.col("metric_name") == "filled"), actual)).collect()[0]
     assert (ok["failures"], ok["signed_off"]) == (0, True)
+
+
+def test_parity_metrics_of_empty_tables(spark, small_tables):
+    from hirelens.operators import parity
+    from hirelens.sources import read_table
+
+    empty = [read_table(spark, small_tables, t).limit(0) for t in ("vacancies", "marketing_leads", "recruiters")]
+    found = {(r["check_name"], r["dim_value"], r["metric_name"]): r["actual_value"] for r in parity.parity_metrics(*empty).collect()}
+    assert len(found) == 9 and found["row_count", "vacancies", "rows"] == 0 and found["totals", "all", "total_mrr_usd"] is None
+
+
+def test_export_delay_counts_days_in_utc(spark):
+    import datetime as dt
+
+    from hirelens.operators import profiling
+
+    at = dt.datetime(2026, 1, 5, 2, 0, tzinfo=dt.timezone.utc)
+    raw = spark.createDataFrame([("exports/2026-01-05/a.csv", at)], "source_file string, extracted_at timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert profiling.export_latency(raw).first()["delivery_delay_days"] == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_failing_model_test_fails_the_build(spark, small_tables):
+    import pytest
+
+    from hirelens.plans.model_build import BuildFailed, build_and_test
+
+    with pytest.raises(BuildFailed):
+        build_and_test(spark, small_tables)

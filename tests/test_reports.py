@@ -126,22 +126,24 @@ def test_approximate_p90_is_within_its_rank_tolerance(spark, mid_tables):
         assert row["p90_days_to_fill"] in allowed
 
 
-def test_distributed_rank_equals_window_rank(spark, small_tables):
+def test_bucketed_rank_equals_window_rank(spark):
     import random
 
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+
     from hirelens.functions.ranking import rank_descending
-    from hirelens.sources import read_table
 
     random.seed(7)
     # Made-up values with ties, nulls and a null group.
-    rows = [(random.choice(["a", "b", None]), random.choice([None] + list(range(30))), i) for i in range(2000)]
+    rows = [(random.choice(["a", "b", None]), random.choice([None, *range(-3000, 30_000, 137)]), i) for i in range(2000)]
     df = spark.createDataFrame(rows, "team string, v int, id int")
-    for by in ([], ["team"]):
-        window = {r["id"]: r["rank"] for r in rank_descending(df, "v", by, max_rows=len(rows)).collect()}
-        distributed = {r["id"]: r["rank"] for r in rank_descending(df, "v", by).collect()}
-        assert window == distributed and len(window) == len(rows)
-    v = read_table(spark, small_tables, "vacancies")
-    r = read_table(spark, small_tables, "recruiters")
-    from .helpers import rows_of
-
-    assert rows_of(rankings.recruiter_leaderboard(v, r, distributed_rank=True)) == rows_of(rankings.recruiter_leaderboard(v, r))
+    reuse = "spark.sql.exchange.reuse"
+    for reused in ("true", "false"):
+        spark.conf.set(reuse, reused)
+        for by in ([], ["team"]):
+            order = Window.partitionBy(*by).orderBy(F.desc_nulls_last("v"))
+            window = {r["id"]: r["rank"] for r in df.withColumn("rank", F.rank().over(order)).collect()}
+            bucketed = {r["id"]: r["rank"] for r in rank_descending(df, "v", by).collect()}
+            assert window == bucketed and len(window) == len(rows)
+    spark.conf.unset(reuse)

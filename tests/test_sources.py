@@ -26,7 +26,7 @@ def _write_csv(path, header, rows):
         w.writerows(rows)
 
 
-def test_raw_csv_keeps_line_numbers_across_many_splits(spark, scratch):
+def test_raw_csv_keeps_line_numbers_of_files_larger_than_a_split(spark, scratch):
     folder = os.path.join(scratch, "exports")
     os.makedirs(folder)
     expected = {}
@@ -40,7 +40,7 @@ def test_raw_csv_keeps_line_numbers_across_many_splits(spark, scratch):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         df = load_csv_raw(spark, folder)
-        assert df.rdd.getNumPartitions() > 10
+        assert df.rdd.getNumPartitions() == 3  # quoted line breaks need each file read as a whole
         got = df.collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
@@ -88,10 +88,43 @@ def test_published_marts_keep_column_descriptions(spark, scratch):
     stored = publish_layers(spark, {"some_view": df}, {"some_mart": df}, scratch, {"some_mart": {"k": "the key"}})
     assert spark.table("some_view").count() == 1
     assert stored["some_mart"].schema["k"].metadata.get("comment") == "the key"
-    comments = {c.name: c.description for c in spark.catalog.listColumns("some_mart")}
+    comments = {c.name: c.description for c in spark.catalog.listColumns("hirelens.some_mart")}
     assert comments == {"k": "the key"}
 
 
+def test_builds_leave_other_tables_alone(spark, scratch):
+    df = spark.createDataFrame([Row(k=1)])
+    spark.sql("CREATE DATABASE IF NOT EXISTS hirelens")
+    df.write.mode("overwrite").option("path", os.path.join(scratch, "own")).saveAsTable("hirelens.own_table")
+    with pytest.raises(ValueError):
+        publish_layers(spark, {}, {"own_table": df.limit(0)}, os.path.join(scratch, "a"))
+    assert spark.table("hirelens.own_table").count() == 1
+    first = publish_layers(spark, {}, {"again": df}, os.path.join(scratch, "b"))["again"]
+    second = publish_layers(spark, {}, {"again": df.union(df)}, os.path.join(scratch, "c"))["again"]
+    assert (first.count(), second.count()) == (1, 2)
+
+
+def test_raw_csv_keeps_line_breaks_and_each_files_columns(spark, scratch):
+    folder = os.path.join(scratch, "raw")
+    os.makedirs(folder)
+    # Made-up exports with the columns in another order.
+    _write_csv(os.path.join(folder, "a.csv"), ["id", "name"], [["1", "one\nline"], ["2", ""]])
+    _write_csv(os.path.join(folder, "b.csv"), ["name", "id", "extra"], [["three", "3", "x"]])
+    rows = sorted((r["id"], r["name"], r["extra"], r["line_no"]) for r in load_csv_raw(spark, folder).collect())
+    assert rows == [("1", "one\nline", "", 1), ("2", "", "", 2), ("3", "three", "x", 1)]
+
+
+def test_typed_counts_refuse_tables_of_other_types(spark, small_tables, scratch):
+    from hirelens.plans.reports import typed_load_row_counts
+
+    for name in ("vacancies", "recruiters"):
+        spark.read.parquet(os.path.join(small_tables, f"{name}.parquet")).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    leads = spark.read.parquet(os.path.join(small_tables, "marketing_leads.parquet"))
+    leads.withColumn("leads", leads["leads"].cast("string")).drop("deals_closed").write.parquet(os.path.join(scratch, "marketing_leads.parquet"))
+    with pytest.raises(TypeError, match="leads, deals_closed"):
+        typed_load_row_counts(spark, scratch)
+
+
 def test_parity_baseline_from_literal_rows(spark):
     rows = [("totals", "all", "filled", Decimal("493.00")), ("marketing", "all", "leads", Decimal("6494.00"))]
     df = load_parity_baseline(spark, rows)

@@ -88,3 +88,17 @@ def test_redelivered_export_file_is_reported_once(spark, small_tables, scratch):
     assert len(got) == 1 and normalized(got) == normalized(expected)
     clean = quality_gate_stream.clean_rows(spark, output)
     assert rows_of(clean) == rows_of(cleaning.valid_records(cleaning.validate_export(rows, per_file=True)))
+
+
+def test_file_in_two_pieces_is_cleaned_as_a_whole(spark, small_tables, scratch):
+    raw = read_table(spark, small_tables, "vacancies_raw")
+    largest = raw.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").first()["source_file"]
+    rows = raw.where(F.col("source_file") == largest)
+    # Later lines arrive before earlier ones.
+    pieces = [rows.where("line_no % 3 = 0"), rows.where("line_no % 3 > 0")]
+    landing, output, checkpoint = (os.path.join(scratch, p) for p in ("landing", "out", "chk"))
+    _run_in_waves(lambda: quality_gate_stream.start(spark, landing, output, checkpoint), pieces, landing, "source_file")
+    validated = cleaning.validate_export(rows, per_file=True)
+    assert rows_of(quality_gate_stream.reports(spark, output)) == rows_of(cleaning.quality_report_per_file(validated))
+    batch = upsert_files(CurrentState(spark, os.path.join(scratch, "batch")), rows)
+    assert rows_of(vacancy_state_stream.current_table(spark, output)) == rows_of(batch)
