@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from hirelens.sources import shared_folder
 
 #: Text bytes that one step of a Python task works on at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def stored(df: DataFrame) -> DataFrame:

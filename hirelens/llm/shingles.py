@@ -12,7 +12,8 @@ WIDTH = 5
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\v\f\r"
 
-_PIECE = 4 << 20
+#: Bytes hashed at a time, up to the next space; the tables of powers are twice as long.
+_PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + SPACES, b"abcdefghijklmnopqrstuvwxyz" + b" " * len(SPACES))
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -39,7 +40,7 @@ def _words_of(piece: bytes) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b" " + piece + b" ", dtype=np.uint8)
     edges = np.flatnonzero(np.diff(data == 32))
     starts, ends = edges[::2], edges[1::2]
-    size = 1 << max(22, len(piece).bit_length())
+    size = 1 << max(19, len(piece).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(piece) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data[1:-1]] * up[: len(piece)], out=sums[1:])
