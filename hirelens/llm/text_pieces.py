@@ -26,7 +26,13 @@ class PieceEncoder:
     be cut before its spaces. ``added`` are strings that stand for one id wherever they occur.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Sequence[bytes]], added: Mapping[str, int]):
+    def __init__(
+        self,
+        encode_pieces: Callable[[list[str]], Sequence[bytes]],
+        added: Mapping[str, int],
+        remembered: int = REMEMBERED,
+    ):
+        self._remembered = remembered
         self._encode_pieces = encode_pieces
         self._added = {text: np.int32(i).tobytes() for text, i in added.items()}
         self._any_added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
@@ -49,7 +55,7 @@ class PieceEncoder:
         """The ids of each text."""
         cut = [self._cut(text) for text in texts]
         wanted = [set().union(*[c[kind] for c in cut]) for kind in (0, 1)]
-        if len(self._plain) + len(self._spaced) > REMEMBERED:
+        if len(self._plain) + len(self._spaced) > self._remembered:
             self._plain = self._added | {p: self._plain[p] for p in wanted[0] if p in self._plain}
             self._spaced = {p: self._spaced[p] for p in wanted[1] if p in self._spaced}
         plain, spaced = list(wanted[0].difference(self._plain)), list(wanted[1].difference(self._spaced))

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from hirelens.llm.text_pieces import PieceEncoder
 
 #: Ids after which a block ends with its current document.
 BLOCK_IDS = 1 << 20
+#: Pieces of text that a worker process remembers, at about 200 bytes each.
+REMEMBERED = 1_000_000
 #: The id that ends each document.
 END = 0
 
@@ -67,7 +70,9 @@ def unpack(n: int, ranked: bytes, control: bytes, data: bytes) -> np.ndarray:
     return np.frombuffer(ranked, dtype="<u4")[values]
 
 
+@lru_cache(maxsize=1)
 def _library_encoder(tokenizer: str) -> PieceEncoder:
+    """An encoder that stays in the worker process, so that later tasks know the pieces of earlier ones."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
@@ -79,7 +84,7 @@ def _library_encoder(tokenizer: str) -> PieceEncoder:
         found = library.encode_batch_fast(pieces, add_special_tokens=False)
         return [array("i", piece.ids).tobytes() for piece in found]
 
-    return PieceEncoder(encode_pieces, {t.content: i for i, t in library.get_added_tokens_decoder().items()})
+    return PieceEncoder(encode_pieces, {t.content: i for i, t in library.get_added_tokens_decoder().items()}, REMEMBERED)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> None:
