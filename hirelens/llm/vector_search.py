@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.batches import stored
 from hirelens.llm.vectors import finite_vectors, matrix
 
 #: Vectors of a shard and queries of a block; one task multiplies one block with one shard.
