@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hirelens.llm.batches import by_bytes
-from hirelens.llm.text_pieces import PieceEncoder
+from hirelens.llm.byte_pairs import byte_characters
+from hirelens.llm.text_pieces import WORDS, PieceEncoder
 
 #: Ids after which a block ends with its current document.
 BLOCK_IDS = 1 << 20
@@ -45,8 +47,8 @@ WIDTHS = np.array([[1 + (c >> 2 * k & 3) for k in range(4)] for c in range(256)]
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``ranked, control, data`` of ``ids``."""
-    distinct, position, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
+    position, distinct = pd.factorize(ids)
+    order = np.argsort(-np.bincount(position), kind="stable")
     rank = np.empty(len(order), dtype=np.uint32)
     rank[order] = np.arange(len(order))
     values = rank[position]
@@ -75,16 +77,16 @@ def _library_encoder(tokenizer: str) -> PieceEncoder:
     """An encoder that stays in the worker process, so that later tasks know the pieces of earlier ones."""
     from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     library = Tokenizer.from_str(tokenizer)
-    library.no_padding()
-    library.no_truncation()
+    model, characters = library.model, {byte: character for character, byte in byte_characters().items()}
 
     def encode_pieces(pieces: list[str]) -> list[bytes]:
-        found = library.encode_batch_fast(pieces, add_special_tokens=False)
-        return [array("i", piece.ids).tobytes() for piece in found]
+        """The ids of each piece, by the library's model: without the library's own cutting of texts, which takes longer."""
+        cut = ([word.encode().decode("latin-1").translate(characters) for word in WORDS.findall(piece)] for piece in pieces)
+        return [array("i", [token.id for word in words for token in model.tokenize(word)]).tobytes() for words in cut]
 
-    return PieceEncoder(encode_pieces, {t.content: i for i, t in library.get_added_tokens_decoder().items()}, REMEMBERED)
+    added = {token.content: i for i, token in library.get_added_tokens_decoder().items()}
+    return PieceEncoder(encode_pieces, added, REMEMBERED)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> None:
