@@ -186,6 +186,36 @@ def dim_recruiter_performance(stg_v: DataFrame, stg_r: DataFrame) -> DataFrame:
     )
 
 
+def dim_client_performance(stg_v: DataFrame) -> DataFrame:
+    """Client scorecard: openings, fills, recruiters involved, annual revenue and its share.
+
+    One row per client name; vacancies without one are left out. Recruiter attributes play no
+    part, so the staged vacancies are aggregated without the recruiter join. The share is of
+    the revenue of all named clients.
+    """
+    named = stg_v.where(F.col("client_name").isNotNull())
+    total = named.agg(F.sum(annual_contract_value()).cast("double")).scalar()
+    per_client = named.groupBy("client_name").agg(
+        F.count(F.lit(1)).alias("vacancies_opened"),
+        F.count_if(F.col("is_filled")).alias("vacancies_filled"),
+        F.count_distinct("recruiter_id").alias("recruiters_involved"),
+        F.min("opened_date").alias("first_opened_date"),
+        F.max("opened_date").alias("last_opened_date"),
+        F.sum(annual_contract_value()).cast(_ACV).alias("revenue_generated_usd"),
+    )
+    return per_client.select(
+        "client_name",
+        "vacancies_opened",
+        "vacancies_filled",
+        rate_pct("vacancies_filled", "vacancies_opened").alias("fill_rate_pct"),
+        "recruiters_involved",
+        "first_opened_date",
+        "last_opened_date",
+        "revenue_generated_usd",
+        F.try_divide(100 * F.col("revenue_generated_usd").cast("double"), total).alias("revenue_share_pct"),
+    )
+
+
 def fct_marketing_performance(stg_m: DataFrame) -> DataFrame:
     """Monthly funnel totals per channel with unit costs and conversion rates.
 
@@ -215,6 +245,17 @@ def fct_marketing_performance(stg_m: DataFrame) -> DataFrame:
 
 # Column descriptions stored with the published models.
 MODEL_DESCRIPTIONS: dict[str, dict[str, str]] = {
+    "dim_client_performance": {
+        "client_name": "Client as written in the vacancies",
+        "vacancies_opened": "Vacancies of the client, repeated rows included",
+        "vacancies_filled": "Those that were filled",
+        "fill_rate_pct": "Filled vacancies per 100 opened",
+        "recruiters_involved": "Different recruiters on the client's vacancies",
+        "first_opened_date": "Day the client's first vacancy opened",
+        "last_opened_date": "Day the client's latest vacancy opened",
+        "revenue_generated_usd": "Annual contract value of the filled vacancies",
+        "revenue_share_pct": "Share of the revenue of all named clients",
+    },
     "stg_vacancies": {
         "vacancy_id": "Vacancy identifier as loaded",
         "vacancy_status": "Status lower-cased and trimmed",

@@ -42,6 +42,7 @@ def build_models(
     marts = {
         "fct_vacancies": models.fct_vacancies(enriched),
         "dim_recruiter_performance": models.dim_recruiter_performance(stg_v, stg_r),
+        "dim_client_performance": models.dim_client_performance(stg_v),
         "fct_marketing_performance": models.fct_marketing_performance(stg_m),
     }
     if only is not None:
@@ -91,3 +92,9 @@ def fct_marketing_performance(spark: SparkSession, tables_dir: str) -> DataFrame
     """The marketing mart as stored by the build."""
     location = os.path.join(run_folder(spark, "model_build/fct_marketing_performance", tables_dir), "marts")
     return build_models(spark, tables_dir, location, only=("fct_marketing_performance",))["fct_marketing_performance"]
+
+
+def dim_client_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client scorecard mart as stored by the build."""
+    location = os.path.join(run_folder(spark, "model_build/dim_client_performance", tables_dir), "marts")
+    return build_models(spark, tables_dir, location, only=("dim_client_performance",))["dim_client_performance"]

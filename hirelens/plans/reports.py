@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import checks, dashboard, kpis, marketing, models, profiling, rankings
+from hirelens.operators import checks, dashboard, kpis, marketing, models, profiling, rankings, workload
 from hirelens.sources import check_stored_types, read_table
 
 # The marketing period the funnel audits cover: the first half of 2026.
@@ -22,6 +22,10 @@ DASHBOARD_START = dt.date(2026, 1, 1)
 DASHBOARD_END = dt.date(2026, 3, 31)
 DASHBOARD_DEPARTMENTS = ("Engineering", "Data")
 
+# Months covered by the recruiters' workload report.
+WORKLOAD_FIRST = dt.date(2025, 10, 1)
+WORKLOAD_LAST = dt.date(2026, 6, 1)
+
 
 def _v(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vacancies")
@@ -300,6 +304,14 @@ def dashboard_filtered_funnel(
 # Further reports
 
 
+def recruiter_workload_at_month_end(
+    spark: SparkSession, tables_dir: str, first: dt.date = WORKLOAD_FIRST, last: dt.date = WORKLOAD_LAST
+) -> DataFrame:
+    """Open vacancies per recruiter at each month end."""
+    changes = read_table(spark, tables_dir, "vacancy_status_changes")
+    return workload.recruiter_workload_at_month_end(_v(spark, tables_dir), changes, _r(spark, tables_dir), first, last)
+
+
 def recruiter_monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly openings, fills, fill rate and new MRR per recruiter."""
     return kpis.recruiter_monthly_kpis(_v(spark, tables_dir))

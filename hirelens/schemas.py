@@ -55,6 +55,15 @@ MARKETING_LEADS = StructType(
     ]
 )
 
+VACANCY_STATUS_CHANGES = StructType(
+    [
+        StructField("change_id", LongType()),
+        StructField("vacancy_id", StringType()),
+        StructField("changed_on", DateType()),
+        StructField("status", StringType()),
+    ]
+)
+
 # The export columns arrive as text; the file name, line number and delivery time locate them.
 RAW_TEXT_COLUMNS = [f.name for f in VACANCIES.fields]
 VACANCIES_RAW = StructType(
@@ -112,6 +121,7 @@ FLAG = BooleanType()
 
 SOURCE_SCHEMAS = {
     "vacancies": VACANCIES,
+    "vacancy_status_changes": VACANCY_STATUS_CHANGES,
     "recruiters": RECRUITERS,
     "marketing_leads": MARKETING_LEADS,
     "vacancies_raw": VACANCIES_RAW,

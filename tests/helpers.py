@@ -37,7 +37,10 @@ def normalized(rows) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in rows), key=_key)
 
 
-def duckdb_over(folder: str, tables=("vacancies", "vacancies_raw", "recruiters", "marketing_leads", "parity_baseline")):
+def duckdb_over(
+    folder: str,
+    tables=("vacancies", "vacancy_status_changes", "vacancies_raw", "recruiters", "marketing_leads", "parity_baseline"),
+):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for t in tables:
