@@ -1,12 +1,14 @@
-"""Open vacancies per recruiter over time, from the status history."""
+"""How many vacancies are open at a time, and for how long, from the status history."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions import days_between, filled_exact
+
 #: Statuses, lower-cased and trimmed, in which a vacancy needs no more work.
 CLOSED = ("filled", "cancelled")
 
@@ -63,3 +65,44 @@ def recruiter_workload_at_month_end(
         .agg(F.sum("open").alias("open_vacancies"))
         .select(F.last_day(F.add_months(F.lit(first), F.col("month"))).alias("month_end"), "recruiter_id", "open_vacancies")
     )
+
+
+def unfilled_share_by_days_open(v: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
+    """``department, days_open, at_risk, filled, unfilled_pct``: the Kaplan-Meier curve of fills.
+
+    Averages over placements leave out vacancies that are still open or were cancelled. Here
+    they count for as long as they were watched: until they were cancelled, or until ``as_of``.
+    There is one row for each number of days after which a vacancy of the department was
+    filled. Filled vacancies without a fill date, or with one before the opening, are left out.
+
+    Vacancies are counted per department and number of days first, so the running totals see
+    at most one row per day of the period.
+    """
+    end = F.lit(as_of)
+    cancelled = (
+        changes.where((F.lower(F.trim("status")) == "cancelled") & (F.col("changed_on") <= end))
+        .groupBy("vacancy_id")
+        .agg(F.max("changed_on").alias("cancelled_on"))
+    )
+    opened = v.where(F.col("opened_date") <= end).select("vacancy_id", "department", "opened_date", "filled_date", "status")
+    usable = opened.where(~filled_exact() | F.coalesce(F.col("filled_date") >= F.col("opened_date"), F.lit(False)))
+    was_cancelled = (F.col("status") == "Cancelled") & (F.col("cancelled_on") >= F.col("opened_date"))
+    until = F.when(filled_exact(), F.least("filled_date", end)).when(was_cancelled, F.col("cancelled_on")).otherwise(end)
+    counts = (
+        usable.join(cancelled, "vacancy_id", "left")
+        .select(
+            "department",
+            days_between(until, "opened_date").alias("days_open"),
+            (filled_exact() & (F.col("filled_date") <= end)).alias("is_filled"),
+        )
+        .groupBy("department", "days_open")
+        .agg(F.count(F.lit(1)).alias("watched"), F.count_if("is_filled").alias("filled"))
+    )
+    longest_first = Window.partitionBy("department").orderBy(F.desc("days_open"))
+    shortest_first = Window.partitionBy("department").orderBy("days_open")
+    left = F.product(1 - F.col("filled") / F.col("at_risk")).over(shortest_first)
+    return (
+        counts.withColumn("at_risk", F.sum("watched").over(longest_first))
+        .where("filled > 0")
+        .select("department", "days_open", "at_risk", "filled", (100 * left).alias("unfilled_pct"))
+    )

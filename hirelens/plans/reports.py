@@ -26,6 +26,9 @@ DASHBOARD_DEPARTMENTS = ("Engineering", "Data")
 WORKLOAD_FIRST = dt.date(2025, 10, 1)
 WORKLOAD_LAST = dt.date(2026, 6, 1)
 
+# Day up to which the report on unfilled vacancies looks.
+UNFILLED_AS_OF = dt.date(2026, 6, 30)
+
 
 def _v(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vacancies")
@@ -304,6 +307,12 @@ def dashboard_filtered_funnel(
 # Further reports
 
 
+def unfilled_share_by_days_open(spark: SparkSession, tables_dir: str, as_of: dt.date = UNFILLED_AS_OF) -> DataFrame:
+    """Share of vacancies still unfilled after each number of days, per department."""
+    changes = read_table(spark, tables_dir, "vacancy_status_changes")
+    return workload.unfilled_share_by_days_open(_v(spark, tables_dir), changes, as_of)
+
+
 def recruiter_workload_at_month_end(
     spark: SparkSession, tables_dir: str, first: dt.date = WORKLOAD_FIRST, last: dt.date = WORKLOAD_LAST
 ) -> DataFrame:

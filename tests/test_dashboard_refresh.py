@@ -1,4 +1,4 @@
-"""The dashboard refresh, and the workload at month ends. Rows and names here are made up for the tests."""
+"""The dashboard refresh, and reports from the status history. Rows and names here are made up for the tests."""
 
 from __future__ import annotations
 
@@ -47,3 +47,18 @@ def test_reopened_vacancies_count_again(spark):
     counts = {(x.month_end.month, x.recruiter_id): x.open_vacancies for x in found}
     assert len(found) == len(counts) == 12
     assert {k: n for k, n in counts.items() if n} == {(2, "R1"): 1, (2, None): 1, (3, None): 1}
+
+
+def test_open_and_cancelled_vacancies_count_while_watched(spark):
+    def vacancy(name, status, filled=None):
+        return (name, None, None, "Data", None, D(2026, 1, 1), filled, status, None, None, None)
+
+    v = spark.createDataFrame(
+        [vacancy("A", "Filled", D(2026, 1, 11)), vacancy("B", "Filled", D(2026, 1, 21)), vacancy("C", "Open"),
+         vacancy("D", "Cancelled"), vacancy("E", "Filled"), vacancy("F", "Filled", D(2025, 12, 1))],
+        schemas.VACANCIES,
+    )
+    changes = spark.createDataFrame([(1, "D", D(2026, 1, 16), " cancelled")], schemas.VACANCY_STATUS_CHANGES)
+    found = workload.unfilled_share_by_days_open(v, changes, D(2026, 3, 31)).orderBy("days_open").collect()
+    # Four are watched for 10 days and one is filled then; D leaves on day 15, so two are left on day 20.
+    assert [tuple(r) for r in found] == [("Data", 10, 4, 1, 75.0), ("Data", 20, 2, 1, 37.5)]
