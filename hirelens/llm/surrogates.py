@@ -30,6 +30,9 @@ SYLLABLES = {
     "cyrillic": ["ба", "ве", "ги", "до", "жа", "зе", "ки", "ло", "ма", "не", "пи", "ро", "са", "те", "фи", "хо"],
 }
 
+#: Country codes of phone numbers: of one, two or three digits.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 _TITLES = [title for titles in TITLES.values() for title in titles]
 #: Entities, found in one pass. All begin where no letter or digit is before them.
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(
@@ -44,6 +47,8 @@ ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(
         r"(?:" + "|".join(_TITLES) + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
     ]
 ) + ")"
+
+
 def _entities(text: Column) -> Column:
     """All entities of ``text``; only texts with a digit, an @ or a title are searched."""
     likely = text.rlike("[0-9@]")
@@ -64,10 +69,21 @@ def _kind(entity: Column) -> Column:
     )
 
 
-def _identity(entity: Column) -> Column:
-    """What stays the same however the entity is written: its digits, or its last word in lower case."""
-    digits = F.regexp_replace(entity, r"\D", "")
-    return F.when(_kind(entity).isin("card", "phone"), digits).otherwise(F.lower(F.element_at(F.split(entity, " "), -1)))
+def _parts(entity: Column) -> Column:
+    """``kind, identity`` of what gets a surrogate of its own: the words of a name, or the whole entity.
+
+    An identity stays the same however the entity is written. A phone number with a country code keeps its plus.
+    """
+    kind, words = _kind(entity), F.split(entity, " ")
+    digits = F.regexp_replace(entity, r"(?!^\+)\D", "")
+    gender = F.when(F.regexp_replace(words[0], r"\.", "").isin(TITLES["male"]), "male").otherwise("female")
+    part = lambda k, i: F.struct(k.alias("kind"), i.alias("identity"))
+    names = F.transform(
+        F.slice(words, 2, F.size(words)),
+        lambda w, i: part(F.when(i == F.size(words) - 2, "surname").otherwise(gender), F.lower(w)),
+    )
+    whole = part(kind, F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(entity)))
+    return F.when(kind == "name", names).otherwise(F.array(whole))
 
 
 def _luhn(digits: Column) -> Column:
@@ -89,40 +105,40 @@ def _value(kind: Column, identity: Column, tries: Column, key: str) -> Column:
     valid = F.substr(identity, n, F.lit(1)) == _luhn(F.substr(identity, F.lit(1), n - 1))
     script = F.when(identity.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     syllables = F.create_map(*[F.lit(x) for s, all_ in SYLLABLES.items() for i, y in enumerate(all_) for x in (f"{s}{i:x}", y)])
-    surname = F.array_join(F.transform(F.split(F.substring(code, 1, 5), ""), lambda c: F.element_at(syllables, F.concat(script, c))), "")
+    spoken = lambda start, n: F.array_join(
+        F.transform(F.split(F.substr(code, F.lit(start), n), ""), lambda c: F.element_at(syllables, F.concat(script, c))), ""
+    )
+    given = F.create_map(*[x for (s, g), names in GIVEN_NAMES.items() for x in (F.lit(f"{s} {g}"), F.array(*map(F.lit, names)))])
+    first = F.element_at(F.element_at(given, F.concat_ws(" ", script, kind)), byte(31) % 8 + 1)
+    # Names get longer with each try, so that there are enough of them.
+    longer = F.when(tries > 0, spoken(11, tries)).otherwise("")
+    country = F.regexp_extract(identity, COUNTRY_CODE, 0)
     return (
         F.when(kind == "email", F.concat(F.substring(letters, 1, 10), F.lit("@"), F.substring(letters, 11, 8), F.lit(".example.com")))
-        .when(kind == "name", surname)
+        .when(kind == "surname", spoken(1, tries + 5))
+        .when(kind.isin("male", "female"), F.concat(F.lower(first), longer))
         .when(kind == "secret", F.substr(F.repeat(code, F.ceil(n / 64).cast("int")), F.lit(1), n))
         .when(kind == "address", F.concat_ws(".", *[(byte(i) % 223 + 1 if not i else byte(i)).cast("string") for i in range(4)]))
         .when(kind == "card", F.concat(body, F.when(valid, _luhn(body)).otherwise(F.substr(digits, n, F.lit(1)))))
-        .otherwise(F.substr(F.repeat(digits, F.ceil(n / 64).cast("int")), F.lit(1), n))
+        .otherwise(F.concat(country, F.substr(digits, F.lit(1), n - F.length(country))))
     )
 
 
-def _written(entity: Column, value: Column, key: str) -> Column:
-    """``value`` in the format of ``entity``."""
-    kind = _kind(entity)
-    # Digits go to the places of digits; a phone number keeps its country code.
-    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
-    code = F.length(F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0))
+def _written(entity: Column, values: Column) -> Column:
+    """``values``, one for each part of ``entity``, in its format."""
+    kind, value = _kind(entity), values[0]
+    # Digits go to the places of digits.
+    start, number = F.struct(F.lit("").alias("text"), F.lit(1).alias("next")), F.regexp_replace(value, r"\+", "")
 
     def place(done: Column, c: Column) -> Column:
         digit = c.rlike(r"\d")
-        kept = F.length(done["text"]) < code
         return F.struct(
-            F.concat(done["text"], F.when(digit & ~kept, F.substr(value, done["next"], F.lit(1))).otherwise(c)).alias("text"),
+            F.concat(done["text"], F.when(digit, F.substr(number, done["next"], F.lit(1))).otherwise(c)).alias("text"),
             (done["next"] + digit.cast("int")).alias("next"),
         )
 
     digits = F.aggregate(F.split(entity, ""), start, place)["text"]
-    words = F.split(entity, " ")
-    gender = F.when(F.regexp_replace(words[0], r"\.", "").isin(TITLES["male"]), "male").otherwise("female")
-    script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    given = F.create_map(*[x for (s, g), names in GIVEN_NAMES.items() for x in (F.lit(f"{s} {g}"), F.array(*map(F.lit, names)))])
-    pick = F.pmod(F.conv(F.substring(F.sha2(F.concat(F.lit(key), words[1]), 256), 1, 8), 16, 10).cast("long"), F.lit(8))
-    first = F.element_at(F.element_at(given, F.concat_ws(" ", script, gender)), (pick + 1).cast("int"))
-    name = F.concat_ws(" ", words[0], F.when(F.size(words) > 2, first), F.initcap(value))
+    name = F.concat_ws(" ", F.split(entity, " ")[0], F.transform(values, F.initcap))
     upper = entity == F.upper(entity)
     return F.when(kind == "name", name).when(kind.isin("card", "phone"), digits).when(upper, F.upper(value)).otherwise(value)
 
@@ -149,14 +165,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Texts without personal data stay as they are, null ones stay null. Two entities of one kind
     never get the same surrogate, and none gets one that occurs in ``docs`` itself: surrogates
-    of all distinct entities are compared, and clashing ones are made anew. Phone and card
-    numbers count as the same in any format, names by their surname; their given names come
-    from short lists and may repeat. Card numbers keep a valid check digit, phone numbers their
+    of all distinct entities are compared as they are written, and clashing ones are made anew.
+    Phone and card numbers count as the same in any format. Each word of a name has a surrogate
+    of its own, so two people of one surname still share it, and differ by their given names. Card numbers keep a valid check digit, phone numbers their
     country code, names their title, gender and script. A column ``n_replaced`` is replaced.
     """
     found = docs.drop("n_replaced").withColumn("_found", _entities(F.col("text")))
     entities = docs.select("doc_id", F.explode(_entities(F.col("text"))).alias("entity"))
-    named = stored(entities.select("doc_id", _kind(F.col("entity")).alias("kind"), _identity(F.col("entity")).alias("identity")))
+    named = stored(entities.select("doc_id", F.inline(_parts(F.col("entity")))))
     retried = stored(_retried(named.select("kind", "identity").distinct(), key))
     if retried.isEmpty():
         found = found.withColumn("_tries", F.expr("cast(map() as map<string, int>)"))
@@ -167,10 +183,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         )
         found = found.join(tries, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
 
+    def value(part: Column) -> Column:
+        tries = F.coalesce(F.element_at("_tries", F.concat_ws(" ", part["kind"], part["identity"])), F.lit(0))
+        return _value(part["kind"], part["identity"], tries, key)
+
     def surrogate(entity: Column) -> Column:
-        kind, identity = _kind(entity), _identity(entity)
-        tries = F.coalesce(F.element_at("_tries", F.concat_ws(" ", kind, identity)), F.lit(0))
-        return _written(entity, _value(kind, identity, tries, key), key)
+        return _written(entity, F.transform(_parts(entity), value))
 
     between = F.split("text", ENTITY, -1)
     replaced = F.array_join(
