@@ -1,7 +1,7 @@
 """Personal data in texts replaced by surrogates of the same kind and format.
 
 Found are e-mail addresses, phone numbers, card numbers, IPv4 addresses, secrets in hexadecimal
-and names after a title. A keyed hash makes the surrogate, so an entity has the same one
+and names after a title, these also where the same text repeats them without one. A keyed hash makes the surrogate, so an entity has the same one
 wherever it occurs, and nobody without the key can link the two.
 """
 
@@ -33,8 +33,25 @@ SYLLABLES = {
 #: Country codes of phone numbers: of one, two or three digits.
 COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
+#: Words that begin sentences and so aren't names, even after an initial.
+_NO_NAMES = (
+    "The|This|That|He|She|It|I|We|You|They|And|But|In|On|At|If|When|Der|Die|Das|Er|Sie|Es|Ich|Wir|Und|Aber|Im|Am|"
+    "Il|Elle|Ils|Elles|Le|Les|Et|Mais|Un|Une|Él|Ella|El|Los|Las|Pero|Он|Она|Они|Это|Мы|Вы|Но|Как"
+)
+_INITIALS = r"(?:\p{Lu}\.-?)+"
+_PARTICLE = r"(?:v[ao]n(?: de[rnm]?)?|de(?: l[ao]s?)?|del|della|di|da|dos|du|te[rn]|bin|ben|ibn|al)"
+#: A capitalised word with its hyphens and apostrophes, but without a genitive's ending.
+_WORD = (
+    rf"(?!(?:{_NO_NAMES})(?!\p{{L}}))(?:d['’]|[ae]l-)?\p{{Lu}}[\p{{L}}\p{{M}}]*+"
+    r"(?:['’-](?![sS](?!\p{L}))[\p{L}\p{M}]++)*"
+)
+_NAME_PART = rf"(?:{_PARTICLE} )?(?:{_INITIALS}(?= (?:{_PARTICLE} )?\p{{Lu}})|{_WORD})"
 _TITLES = [title for titles in TITLES.values() for title in titles]
-#: Entities, found in one pass. All begin where no letter or digit is before them.
+#: A title and the whole name after it, in two groups.
+TITLED = (
+    r"(?<![\p{L}\p{N}])(" + "|".join(_TITLES) + r")\.?\s(?:(?:Dr|Prof)\.? )*" + f"({_NAME_PART}(?: {_NAME_PART}){{0,5}})"
+)
+#: Entities other than names, found in one pass. All begin where no letter or digit is before them.
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(
     [
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -44,24 +61,62 @@ ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(
         r"|\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\p{L}\p{N}])"
         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
         r"|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d))",
-        r"(?:" + "|".join(_TITLES) + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
     ]
 ) + ")"
 
 
-def _entities(text: Column) -> Column:
-    """All entities of ``text``; only texts with a digit, an @ or a title are searched."""
-    likely = text.rlike("[0-9@]")
+def _known_names(text: Column) -> Column:
+    """``word, kind, identity`` of all words of names that follow a title in ``text``."""
+    # Particles and initials aren't among them.
+    words = lambda name: F.filter(F.split(name, " "), lambda w: w.rlike(r"\p{Lu}.") & ~w.contains("."))
+    people = F.arrays_zip(*[F.regexp_extract_all(text, F.lit(TITLED), F.lit(i)).alias(n) for i, n in ((1, "title"), (2, "name"))])
+
+    def known(person: Column) -> Column:
+        gender = F.when(person["title"].isin(TITLES["male"]), "male").otherwise("female")
+        return F.transform(
+            words(person["name"]),
+            lambda w, i: F.struct(
+                w.alias("word"),
+                F.when(i == F.size(words(person["name"])) - 1, "surname").otherwise(gender).alias("kind"),
+                _spoken(w).alias("identity"),
+            ),
+        )
+
+    titled = F.lit(False)
     for title in _TITLES:
-        likely = likely | text.contains(title)
-    found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
-    return F.when(likely, found).otherwise(F.array().cast("array<string>"))
+        titled = titled | text.contains(title)
+    nothing = F.array().cast("array<struct<word: string, kind: string, identity: string>>")
+    return F.when(titled, F.array_distinct(F.flatten(F.transform(people, known)))).otherwise(nothing)
+
+
+def _spoken(word: Column) -> Column:
+    """The word of a name in lower case, with one kind of apostrophe."""
+    return F.translate(F.lower(word), "’", "'")
+
+
+def _pattern(names: Column) -> Column:
+    """``ENTITY``, or also the words of ``names``, alone or in a row."""
+    spelled = F.transform(names, lambda n: n["word"])
+    # In reverse order, a longer word comes before its beginning.
+    either = F.reverse(F.array_sort(F.array_distinct(F.concat(spelled, F.transform(spelled, F.upper)))))
+    word = F.concat(F.lit("(?:"), F.regexp_replace(F.array_join(either, "|"), "['’]", "['’]"), F.lit(")"))
+    more = F.concat(F.lit(f"(?: (?:{_INITIALS} |{_PARTICLE} )*"), word, F.lit(r")*(?![\p{L}\p{N}])"))
+    return F.when(F.size(names) > 0, F.concat(F.lit(ENTITY[:-1] + "|"), word, more, F.lit(")"))).otherwise(F.lit(ENTITY))
+
+
+def _searched(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_names``, the ``_pattern`` of their entities, and all entities in ``_found``."""
+    named = docs.withColumn("_names", _known_names(F.col("text"))).withColumn("_pattern", _pattern(F.col("_names")))
+    # Only texts with a digit, an @ or a name are searched.
+    likely = F.col("text").rlike("[0-9@]") | (F.size("_names") > 0)
+    found = F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))
+    return named.withColumn("_found", F.when(likely, found).otherwise(F.array().cast("array<string>")))
 
 
 def _kind(entity: Column) -> Column:
     return (
         F.when(entity.contains("@"), "email")
-        .when(entity.rlike(r"^\p{L}+\.? "), "name")
+        .when(~entity.rlike("[0-9]"), "name")
         .when(entity.rlike(r"^[0-9A-Fa-f]{32,}$"), "secret")
         .when(entity.rlike(r"^\d+(\.\d+){3}$"), "address")
         .when(entity.rlike(r"^\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}$"), "card")
@@ -69,21 +124,23 @@ def _kind(entity: Column) -> Column:
     )
 
 
-def _parts(entity: Column) -> Column:
-    """``kind, identity`` of what gets a surrogate of its own: the words of a name, or the whole entity.
+def _parts(entity: Column, names: Column) -> Column:
+    """``kind, identity`` of what gets a surrogate of its own: each word of a name, or the whole entity.
 
-    An identity stays the same however the entity is written. A phone number with a country code keeps its plus.
+    An identity stays the same however the entity is written. A phone number with a country code
+    keeps its plus. Initials and particles of names have no kind.
     """
     kind, words = _kind(entity), F.split(entity, " ")
     digits = F.regexp_replace(entity, r"(?!^\+)\D", "")
-    gender = F.when(F.regexp_replace(words[0], r"\.", "").isin(TITLES["male"]), "male").otherwise("female")
     part = lambda k, i: F.struct(k.alias("kind"), i.alias("identity"))
-    names = F.transform(
-        F.slice(words, 2, F.size(words)),
-        lambda w, i: part(F.when(i == F.size(words) - 2, "surname").otherwise(gender), F.lower(w)),
-    )
+
+    def named(word: Column, i: Column) -> Column:
+        kinds = F.transform(F.filter(names, lambda n: n["identity"] == _spoken(word)), lambda n: n["kind"])
+        # A word known as both is a surname at the end and a given name before it.
+        return part(F.when(i == F.size(words) - 1, F.array_max(kinds)).otherwise(F.array_min(kinds)), _spoken(word))
+
     whole = part(kind, F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(entity)))
-    return F.when(kind == "name", names).otherwise(F.array(whole))
+    return F.when(kind == "name", F.transform(words, named)).otherwise(F.array(whole))
 
 
 def _luhn(digits: Column) -> Column:
@@ -138,7 +195,8 @@ def _written(entity: Column, values: Column) -> Column:
         )
 
     digits = F.aggregate(F.split(entity, ""), start, place)["text"]
-    name = F.concat_ws(" ", F.split(entity, " ")[0], F.transform(values, F.initcap))
+    cased = lambda w, v: F.when(v.isNull(), w).when(w == F.upper(w), F.upper(v)).otherwise(F.initcap(v))
+    name = F.array_join(F.zip_with(F.split(entity, " "), values, cased), " ")
     upper = entity == F.upper(entity)
     return F.when(kind == "name", name).when(kind.isin("card", "phone"), digits).when(upper, F.upper(value)).otherwise(value)
 
@@ -167,12 +225,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     never get the same surrogate, and none gets one that occurs in ``docs`` itself: surrogates
     of all distinct entities are compared as they are written, and clashing ones are made anew.
     Phone and card numbers count as the same in any format. Each word of a name has a surrogate
-    of its own, so two people of one surname still share it, and differ by their given names. Card numbers keep a valid check digit, phone numbers their
-    country code, names their title, gender and script. A column ``n_replaced`` is replaced.
+    of its own, so two people of one surname still share it, and differ by their given names. Names are known
+    by a title, and then replaced in the whole text; initials and particles stay. Card numbers keep a valid check digit, phone numbers their
+    country code, names their gender and script. A column ``n_replaced`` is replaced.
     """
-    found = docs.drop("n_replaced").withColumn("_found", _entities(F.col("text")))
-    entities = docs.select("doc_id", F.explode(_entities(F.col("text"))).alias("entity"))
-    named = stored(entities.select("doc_id", F.inline(_parts(F.col("entity")))))
+    found = _searched(docs.drop("n_replaced"))
+    entities = _searched(docs.select("doc_id", "text")).select("doc_id", "_names", F.explode("_found").alias("entity"))
+    parts = entities.select("doc_id", F.inline(_parts(F.col("entity"), F.col("_names"))))
+    named = stored(parts.where("kind is not null"))
     retried = stored(_retried(named.select("kind", "identity").distinct(), key))
     if retried.isEmpty():
         found = found.withColumn("_tries", F.expr("cast(map() as map<string, int>)"))
@@ -185,12 +245,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     def value(part: Column) -> Column:
         tries = F.coalesce(F.element_at("_tries", F.concat_ws(" ", part["kind"], part["identity"])), F.lit(0))
-        return _value(part["kind"], part["identity"], tries, key)
+        return F.when(part["kind"].isNotNull(), _value(part["kind"], part["identity"], tries, key))
 
     def surrogate(entity: Column) -> Column:
-        return _written(entity, F.transform(_parts(entity), value))
+        return _written(entity, F.transform(_parts(entity, F.col("_names")), value))
 
-    between = F.split("text", ENTITY, -1)
+    between = F.split("text", F.col("_pattern"), -1)
     replaced = F.array_join(
         F.zip_with(between, F.transform("_found", surrogate), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
     )
