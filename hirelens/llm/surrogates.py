@@ -1,7 +1,8 @@
 """Personal data in texts replaced by surrogates of the same kind and format.
 
-Found are e-mail addresses, phone numbers, card numbers, IPv4 addresses, secrets in hexadecimal
-and names after a title, these also where the same text repeats them without one. A keyed hash makes the surrogate, so an entity has the same one
+Found are e-mail addresses, phone numbers with a country code, of North America or with a leading
+zero, card and bank account numbers (IBAN), US social security numbers, IPv4 and IPv6 addresses,
+secrets of 32 or more letters and digits, access keys with a known beginning, and names after a title, these also where the same text repeats them without one. A keyed hash makes the surrogate, so an entity has the same one
 wherever it occurs, and nobody without the key can link the two.
 """
 
@@ -30,8 +31,10 @@ SYLLABLES = {
     "cyrillic": ["ба", "ве", "ги", "до", "жа", "зе", "ки", "ло", "ма", "не", "пи", "ро", "са", "те", "фи", "хо"],
 }
 
-#: Country codes of phone numbers: of one, two or three digits.
-COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: What phone numbers keep: country codes of one, two or three digits, or a leading zero and the next digit.
+COUNTRY_CODE = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|0\d)"
+#: Beginnings of access keys, which tell whose they are.
+KEY_START = r"(?:gh[oprsu]_|github_pat_|glpat-|xox[abeprs]-|sk-|[prs]k_(?:live|test)_|AIza|eyJ)"
 
 #: Words that begin sentences and so aren't names, even after an initial.
 _NO_NAMES = (
@@ -55,12 +58,25 @@ TITLED = (
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(
     [
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-        r"(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{32,}+(?![\p{L}\p{N}])",
+        r"(?=[A-Za-z]*+[0-9])[0-9A-Za-z]{32,}+(?![\p{L}\p{N}])",
+        r"A[KS]IA[0-9A-Z]{16}(?![\p{L}\p{N}])",
+        KEY_START + r"(?=[A-Za-z_.-]*+[0-9])[0-9A-Za-z_.-]{15,}[0-9A-Za-z_]",
+        r"(?=[0-9a-z+/]*+[A-Z])(?=[0-9A-Z+/]*+[a-z])(?=[A-Za-z+/]*+[0-9])[0-9A-Za-z+/]{40}(?![\p{L}\p{N}+/=])",
+        r"[A-Z]{2}\d{2}(?:[0-9A-Z]{11,27}"
+        r"| [0-9A-Z]{4}(?: (?=[A-Z]*+\d)[0-9A-Z]{4}){2,6}(?: (?=[A-Z]*+\d)[0-9A-Z]{1,3})?)(?![\p{L}\p{N}])",
+        r"(?=[A-Fa-f:]*+[0-9])(?=[0-9A-Fa-f]{1,4}:)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+        r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6}|(?:[0-9A-Fa-f]{1,4}:){1,7}:)(?![\p{L}\p{N}:])",
         r"(?=[0-9+(])(?:"
         r"\d{1,3}+(?:\.\d{1,3}+){3}(?!\.?\d)"
         r"|\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\p{L}\p{N}])"
+        r"|3[47]\d{2}([ -]?)\d{6}\2\d{5}(?![\p{L}\p{N}])|3[0689]\d{2}([ -]?)\d{6}\3\d{4}(?![\p{L}\p{N}])"
+        r"|(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\p{L}\p{N}])"
         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
-        r"|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d))",
+        r"|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+        # Neither dates nor book numbers.
+        r"|(?<![./-])(?!\d\d([./-])\d\d\4(?:19|20)\d\d(?!\d))(?=(?:[ ()./-]{0,2}\d){9,14}(?!\d))"
+        r"\(?0\d{1,4}\)?(?:[ ./-]\d{2,8}){1,4}(?!\d)"
+        r"|(?<!ISBN[: ]{1,2})0[1-9]\d{8,9}(?![\p{L}\p{N}]))",
     ]
 ) + ")"
 
@@ -116,14 +132,26 @@ def _searched(docs: DataFrame) -> DataFrame:
 def _kind(entity: Column) -> Column:
     return (
         F.when(entity.contains("@"), "email")
-        .when(~entity.rlike("[0-9]"), "name")
+        .when(entity.contains(":"), "address6")
         .when(entity.rlike(r"^[0-9A-Fa-f]{32,}$"), "secret")
-        .when(entity.rlike(r"^\d+(\.\d+){3}$"), "address")
-        .when(entity.rlike(r"^\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}$"), "card")
+        .when(entity.rlike(r"^[A-Z]{2}\d{2}(?:[0-9A-Z]{11,27}| [0-9A-Z ]+)$"), "account")
+        .when(entity.rlike(r"^A[KS]IA[0-9A-Z]{16}$|[0-9].*[A-Za-z]|[A-Za-z].*[0-9]"), "key")
+        .when(~entity.rlike("[0-9]"), "name")
+        .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "address")
+        .when(entity.rlike(r"^\d{3}-\d{2}-\d{4}$"), "social")
+        .when(entity.rlike(r"^(\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}|3\d{3}[ -]?\d{6}[ -]?\d{4,5})$"), "card")
         .otherwise("phone")
     )
 
 
+def _groups(address: Column) -> Column:
+    """The 32 hexadecimal digits of an IPv6 address."""
+    halves = F.split(F.lower(address), "::")
+    head, tail = [F.filter(F.split(F.coalesce(F.get(halves, F.lit(i)), F.lit("")), ":"), lambda g: g != "") for i in (0, 1)]
+    groups = F.concat(head, F.array_repeat(F.lit("0"), 8 - F.size(head) - F.size(tail)), tail)
+    return F.array_join(F.transform(groups, lambda g: F.lpad(g, 4, "0")), "")
+
+
 def _parts(entity: Column, names: Column) -> Column:
     """``kind, identity`` of what gets a surrogate of its own: each word of a name, or the whole entity.
 
@@ -139,7 +167,14 @@ def _parts(entity: Column, names: Column) -> Column:
         # A word known as both is a surname at the end and a given name before it.
         return part(F.when(i == F.size(words) - 1, F.array_max(kinds)).otherwise(F.array_min(kinds)), _spoken(word))
 
-    whole = part(kind, F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(entity)))
+    identity = (
+        F.when(kind.isin("card", "phone", "social"), digits)
+        .when(kind == "address6", _groups(entity))
+        .when(kind == "account", F.replace(entity, F.lit(" "), F.lit("")))
+        .when(kind == "key", entity)
+        .otherwise(F.lower(entity))
+    )
+    whole = part(kind, identity)
     return F.when(kind == "name", F.transform(words, named)).otherwise(F.array(whole))
 
 
@@ -152,13 +187,22 @@ def _luhn(digits: Column) -> Column:
     return F.pmod(-F.aggregate(doubled, F.lit(0), lambda a, d: a + d), F.lit(10)).cast("string")
 
 
+def _account(country: Column, rest: Column) -> Column:
+    """A bank account number with valid check digits."""
+    add = lambda a, c: F.when(c.rlike(r"\d"), a * 10 + F.ascii(c) - 48).otherwise(a * 100 + F.ascii(c) - 55) % 97
+    remainder = F.aggregate(F.split(F.concat(rest, country, F.lit("00")), ""), F.lit(0), add)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), rest)
+
+
 def _value(kind: Column, identity: Column, tries: Column, key: str) -> Column:
     """The surrogate's identity: the n-th one that the key gives for this identity."""
     code = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, identity, tries.cast("string")), 256)
     digits, n = F.translate(code, "abcdef", "012345"), F.length(identity)
     letters = F.translate(code, "0123456789abcdef", "bcdfghjklmnpqrst")
     byte = lambda i: F.conv(F.substring(code, 2 * i + 1, 2), 16, 10).cast("int")
-    body = F.substr(digits, F.lit(1), n - 1)
+    # Cards of fewer than 16 digits are told by their first two.
+    brand = F.when(n < 16, F.substring(identity, 1, 2)).otherwise("")
+    body = F.concat(brand, F.substr(digits, F.lit(1), n - 1 - F.length(brand)))
     valid = F.substr(identity, n, F.lit(1)) == _luhn(F.substr(identity, F.lit(1), n - 1))
     script = F.when(identity.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     syllables = F.create_map(*[F.lit(x) for s, all_ in SYLLABLES.items() for i, y in enumerate(all_) for x in (f"{s}{i:x}", y)])
@@ -169,12 +213,30 @@ def _value(kind: Column, identity: Column, tries: Column, key: str) -> Column:
     first = F.element_at(F.element_at(given, F.concat_ws(" ", script, kind)), byte(31) % 8 + 1)
     # Names get longer with each try, so that there are enough of them.
     longer = F.when(tries > 0, spoken(11, tries)).otherwise("")
+    kept = F.when(kind == "account", 4).otherwise(F.length(F.regexp_extract(identity, f"^(?:{KEY_START}|A[KS]IA)", 0)))
+
+    def alike(c: Column, i: Column) -> Column:
+        """A digit for a digit, and a letter of the same case for a letter."""
+        at = i % 64 + 1
+        letter = F.substr(letters, at, F.lit(1))
+        return (
+            F.when(i < kept, c).when(c.rlike("[0-9]"), F.substr(digits, at, F.lit(1)))
+            .when(c.rlike("[a-z]"), letter).when(c.rlike("[A-Z]"), F.upper(letter)).otherwise(c)
+        )
+
+    same_form = F.array_join(F.transform(F.split(identity, ""), alike), "")
+    number = lambda start, least, most: (F.conv(F.substring(code, start, 8), 16, 10).cast("long") % (most - least + 1) + least).cast("string")
+    social = F.concat(number(1, 100, 665), F.lpad(number(9, 1, 99), 2, "0"), F.lpad(number(17, 1, 9999), 4, "0"))
     country = F.regexp_extract(identity, COUNTRY_CODE, 0)
     return (
         F.when(kind == "email", F.concat(F.substring(letters, 1, 10), F.lit("@"), F.substring(letters, 11, 8), F.lit(".example.com")))
         .when(kind == "surname", spoken(1, tries + 5))
         .when(kind.isin("male", "female"), F.concat(F.lower(first), longer))
         .when(kind == "secret", F.substr(F.repeat(code, F.ceil(n / 64).cast("int")), F.lit(1), n))
+        .when(kind == "key", same_form)
+        .when(kind == "account", _account(F.substring(identity, 1, 2), F.substr(same_form, F.lit(5), n)))
+        .when(kind == "social", social)
+        .when(kind == "address6", F.concat(F.lit("20010db8"), F.substring(code, 1, 24)))
         .when(kind == "address", F.concat_ws(".", *[(byte(i) % 223 + 1 if not i else byte(i)).cast("string") for i in range(4)]))
         .when(kind == "card", F.concat(body, F.when(valid, _luhn(body)).otherwise(F.substr(digits, n, F.lit(1)))))
         .otherwise(F.concat(country, F.substr(digits, F.lit(1), n - F.length(country))))
@@ -184,11 +246,11 @@ def _value(kind: Column, identity: Column, tries: Column, key: str) -> Column:
 def _written(entity: Column, values: Column) -> Column:
     """``values``, one for each part of ``entity``, in its format."""
     kind, value = _kind(entity), values[0]
-    # Digits go to the places of digits.
+    # Digits, and an account's letters, go to the places of such.
     start, number = F.struct(F.lit("").alias("text"), F.lit(1).alias("next")), F.regexp_replace(value, r"\+", "")
 
     def place(done: Column, c: Column) -> Column:
-        digit = c.rlike(r"\d")
+        digit = c.rlike("[0-9A-Z]")
         return F.struct(
             F.concat(done["text"], F.when(digit, F.substr(number, done["next"], F.lit(1))).otherwise(c)).alias("text"),
             (done["next"] + digit.cast("int")).alias("next"),
@@ -198,7 +260,9 @@ def _written(entity: Column, values: Column) -> Column:
     cased = lambda w, v: F.when(v.isNull(), w).when(w == F.upper(w), F.upper(v)).otherwise(F.initcap(v))
     name = F.array_join(F.zip_with(F.split(entity, " "), values, cased), " ")
     upper = entity == F.upper(entity)
-    return F.when(kind == "name", name).when(kind.isin("card", "phone"), digits).when(upper, F.upper(value)).otherwise(value)
+    value = F.when(kind == "address6", F.regexp_replace(value, "(.{4})(?=.)", "$1:")).otherwise(value)
+    placed = kind.isin("card", "phone", "social", "account")
+    return F.when(kind == "name", name).when(placed, digits).when(upper, F.upper(value)).otherwise(value)
 
 
 def _retried(identities: DataFrame, key: str) -> DataFrame:
@@ -226,7 +290,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     of all distinct entities are compared as they are written, and clashing ones are made anew.
     Phone and card numbers count as the same in any format. Each word of a name has a surrogate
     of its own, so two people of one surname still share it, and differ by their given names. Names are known
-    by a title, and then replaced in the whole text; initials and particles stay. Card numbers keep a valid check digit, phone numbers their
+    by a title, and then replaced in the whole text; initials and particles stay. Card numbers keep a valid check digit, account numbers
+    their country and get valid check digits, access keys keep their beginning, phone numbers their
     country code, names their gender and script. A column ``n_replaced`` is replaced.
     """
     found = _searched(docs.drop("n_replaced"))
