@@ -42,14 +42,30 @@ RULES = {
 }
 #: Every known sentence has one of these; texts without them aren't cut into sentences.
 _HINTS = ["license", "permission", "permitted", "redistribution", "warranty", "reserved", "cc by"]
-#: Sentences end at a stop before white space, at a colon that ends its line, at an empty line and
-#: before a line that starts like a sentence or a list item, but not after a comma.
-_BORDER = r"(?<=[.!?])\s+|(?<=:)\s*\n\s*|\n\s*\n|(?<![,;])\n(?=\p{Lu}\p{Ll}|\d+\. |[*-] )"
+#: Marks between sentences, before lines that may begin one, and at other line breaks.
+_STOP, _START, _LINE = "\ue000", "\ue001", "\ue002"
+#: What the marks replace, in this order. Sentences end at a stop before white space and at an
+#: empty line. One may also begin with a line, after a colon or with a capital, but not after a comma.
+_BORDERS = {
+    _STOP: r"(?<=[.!?])(?<!\bv\.)\s+|\n[^\p{L}\p{N}\n]*+\n",
+    _START: r"(?<=:)\s*\n|(?<![,;])\n(?=[^\p{L}\p{N}\n]*+(?:\p{Lu}|\d+\. ))",
+    _LINE: r"\n",
+}
+
+
+def normalised(text: Column) -> Column:
+    """Lower-case words and numbers with single spaces, and marks at the borders of sentences and lines."""
+    for mark, border in _BORDERS.items():
+        text = F.regexp_replace(text, border, f" {mark} ")
+    words = F.lower(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{_STOP}-{_LINE}]+", " "))
+    return F.concat(F.lit(f"{_STOP} "), F.trim(words), F.lit(f" {_STOP}"))
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower-case words and numbers with single spaces."""
-    return F.trim(F.lower(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " ")))
+def _sentence_pattern(known: list[str]) -> str:
+    """Any of the ``known`` sentences, however its lines break."""
+    longest_first = sorted(known, key=len, reverse=True)
+    either = "|".join(longest_first).replace(" ", f" (?:[{_START}{_LINE}] )?")
+    return f"(?<=[{_STOP}{_START}] )(?:{either})(?= [{_STOP}-{_LINE}])"
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -61,8 +77,8 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """
     known = {" ".join(re.findall(r"[^\W_]+", text.lower())): name for name, text in SENTENCES.items()}
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    pieces = F.transform(F.split("text", _BORDER), normalised)
-    ids = F.filter(F.transform(pieces, lambda s: F.element_at(table, s)), lambda i: i.isNotNull())
+    sentences = F.regexp_extract_all(normalised(F.col("text")), F.lit(_sentence_pattern(list(known))), F.lit(0))
+    ids = F.transform(sentences, lambda s: F.element_at(table, F.regexp_replace(s, f"[{_START}{_LINE}] ", "")))
     nothing = F.array().cast("array<string>")
     likely = F.lit(False)
     for hint in _HINTS:
