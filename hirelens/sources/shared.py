@@ -18,21 +18,18 @@ _ROOT = "hirelens"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``.
+    """The session's ``spark.checkpoint.dir``, or else its context's checkpoint folder.
 
-    When it is unset, a local-mode session gets a new folder of its own (as tests do);
-    any other session must name one, since executors cannot share a local folder.
+    When neither is set, a local-mode session gets a new temporary folder, which holds until its
+    context ends; any other session must name one, since executors cannot share a local folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if configured:
-        return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="hirelens-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hirelens-"))
+        folder = context.getCheckpointDir()
     return folder
 
 

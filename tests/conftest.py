@@ -25,9 +25,6 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="hirelens-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
     session.stop()
 
@@ -52,6 +49,6 @@ def scratch(spark) -> str:
     """A new folder under the session's shared folder for one test's outputs."""
     from hirelens.sources import shared_folder
 
-    base = shared_folder(spark)
+    base = shared_folder(spark).removeprefix("file:")
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix="test-", dir=base)
