@@ -1,7 +1,7 @@
-"""The operators applied to a folder of corpus tables; each query takes (spark, folder).
+"""The operators applied to a folder of corpus tables; each query takes (spark, folder) or a table.
 
-Tables: ``documents`` (doc_id, text, lang, source, n_chars) and ``embeddings`` (vec_id,
-embedding, label). Queries that need a tokenizer read ``byte_bpe_50k.json`` in the folder that
+Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings`` (vec_id, embedding,
+label) and ``pages`` (page_id, url, html). Queries that need a tokenizer read ``byte_bpe_50k.json`` in the folder that
 the environment variable TOKENIZER_DIR names.
 """
 
@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from hirelens.llm import (
     byte_pairs,
     chat_format,
+    hard_negatives,
     language_id,
     licence_rules,
+    main_text,
+    merkle_manifest,
     shingle_join,
     source_mixing,
     surrogates,
@@ -127,3 +130,31 @@ def surrogate_key() -> str:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document names or contains."""
     return licence_rules.find_licences(_table(spark, folder, "documents"))
+
+
+def negatives_of_hundredth(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth of ``vectors`` (``vec_id, embedding, label``)."""
+    return hard_negatives.mine(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text.extract_main_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """Whether the ``received_text`` of each document still leads to the root of a manifest of all ``docs``.
+
+    The manifest is made from the columns of ``documents``, with one tree for each language.
+    """
+    known = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    received = merkle_manifest.row_digest(*known, F.col("received_text"))
+    leaf = merkle_manifest.row_digest(*known, F.col("text"))
+    proven = merkle_manifest.prove(docs.withColumn("received", received), leaf, "lang", "doc_id", keep=("doc_id", "received"))
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        merkle_manifest.fold(F.col("received"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def finite_vectors(table: DataFrame, vec_id: str, embedding: str) -> DataFrame:
-    """``vec_id, dim, vector`` (doubles) of the rows that hold a whole vector.
+def finite_vectors(table: DataFrame, vec_id: str, embedding: str, *keep: Column) -> DataFrame:
+    """``vec_id, dim, vector`` (doubles) and the columns ``keep`` of the rows that hold a whole vector.
 
     Rows with a null id, a null or empty vector, or a component that is null or not finite are left out.
     """
@@ -18,7 +18,7 @@ def finite_vectors(table: DataFrame, vec_id: str, embedding: str) -> DataFrame:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
     vector = F.col(embedding).cast("array<double>")
-    rows = table.select(F.col(vec_id).cast("long").alias("vec_id"), F.size(vector).alias("dim"), vector.alias("vector"))
+    rows = table.select(F.col(vec_id).cast("long").alias("vec_id"), F.size(vector).alias("dim"), vector.alias("vector"), *keep)
     return rows.where(F.col("vec_id").isNotNull() & (F.col("dim") > 0) & F.forall("vector", finite))
 
 
