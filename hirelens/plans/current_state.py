@@ -1,36 +1,12 @@
-"""Current-state vacancy table: upsert each export file's clean rows by vacancy id.
-
-The table keeps, per vacancy id, the clean row from the last file by file name that had
-one. Merging is a ``max`` over ``(source_file, line_no, row)`` per id, which is
-associative, commutative and idempotent: applying a file twice, applying files in any
-order or resuming after a stop all give the same table, and a late file never replaces a
-row from a later-named file. Only clean rows take part, so an invalid row never replaces
-or deletes a stored row.
-
-Storage is a sequence of versions under one folder: ``v=<n>/rows`` holds the table and
-``v=<n>/applied`` the names of the files merged so far. Only after both are written is
-the version number appended to ``commits``; readers take the highest committed version,
-so a stop during a write leaves the previous version in force. A state folder has one
-writer at a time.
-"""
+"""The current state of every vacancy: the clean row of the last export file, by name, that has one."""
 
 from __future__ import annotations
 
-import os
-import sys
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens import schemas
-from hirelens.functions import strip_space
-from hirelens.operators import cleaning
-from hirelens.sources import code_signature, job_folder, read_table
-
-_APPLIED = "applied"
-_ROWS = "rows"
-_COMMITS = "commits"
+from hirelens.plans.export_store import applied_exports
 
 
 def merge_latest(rows: DataFrame) -> DataFrame:
@@ -46,114 +22,9 @@ def merge_latest(rows: DataFrame) -> DataFrame:
     ).select(*schemas.CLEAN_COLUMNS)
 
 
-class CurrentState:
-    """The persistent current-state table stored under ``folder``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        """The highest committed version (below ``before`` when given), or None."""
-        try:
-            log = self.spark.read.parquet(os.path.join(self.folder, _COMMITS))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        if before is not None:
-            log = log.where(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
-
-    def _part(self, version: int, part: str) -> str:
-        return os.path.join(self.folder, f"v={version}", part)
-
-    def rows(self, version: int | None = None) -> DataFrame:
-        """The table at ``version`` (default the latest); empty before the first merge."""
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return self.spark.createDataFrame([], schemas.CLEAN_ROWS)
-        return self.spark.read.parquet(self._part(version, _ROWS))
-
-    def applied_files(self, version: int | None = None) -> DataFrame:
-        """Names of the export files merged into the table."""
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return self.spark.createDataFrame([], "source_file string")
-        return self.spark.read.parquet(self._part(version, _APPLIED))
-
-    def merge(
-        self,
-        clean_rows: DataFrame,
-        files: DataFrame | None = None,
-        base_version: int | None = None,
-    ) -> int:
-        """Merge clean rows into the table and commit a new version; returns its number.
-
-        ``files`` (a ``source_file`` column) names the export files the rows come from,
-        including files none of whose rows were clean; by default the files of
-        ``clean_rows``. Rows of files already applied are skipped, so re-running a merge
-        changes nothing. ``base_version`` is the version to start from, by default the latest.
-        """
-        base = self.latest_version() if base_version is None else base_version
-        target = base + 1 if base is not None else 0
-        applied = self.applied_files(base)
-        fresh = clean_rows.join(applied, "source_file", "left_anti")
-        merged = merge_latest(self.rows(base).unionByName(fresh.select(*schemas.CLEAN_COLUMNS)))
-        if files is None:
-            files = clean_rows.select("source_file")
-        files = applied.unionByName(files.select("source_file")).distinct()
-        merged.write.mode("overwrite").parquet(self._part(target, _ROWS))
-        files.write.mode("overwrite").parquet(self._part(target, _APPLIED))
-        self.spark.createDataFrame([(target,)], "version int").coalesce(1).write.mode("append").parquet(
-            os.path.join(self.folder, _COMMITS)
-        )
-        return target
-
-    def apply_exports(self, raw: DataFrame) -> int | None:
-        """Clean and merge the export files of ``raw`` not applied yet; returns the version.
-
-        Files already applied are dropped before any cleaning work, so applying the same
-        files again, or resuming after a stop, only cleans the files still pending. When
-        nothing is pending no version is written.
-        """
-        base = self.latest_version()
-        pending = pending_exports(raw, self.applied_files(base))
-        if pending.isEmpty():
-            return base
-        return self.merge(clean_rows_per_file(pending), export_files(pending), base_version=base)
-
-
-def export_files(raw: DataFrame) -> DataFrame:
-    """The distinct export file names of raw rows, trimmed as the cleaning job trims them."""
-    return raw.select(strip_space(F.coalesce(F.col("source_file"), F.lit(""))).alias("source_file")).distinct()
-
-
-def pending_exports(raw: DataFrame, applied: DataFrame) -> DataFrame:
-    """Raw rows of the export files not in ``applied`` (one row per file, so Spark broadcasts it)."""
-    named = raw.withColumn("_file", strip_space(F.coalesce(F.col("source_file"), F.lit(""))))
-    return named.join(applied.select(F.col("source_file").alias("_file")), "_file", "left_anti").drop("_file")
-
-
-def clean_rows_per_file(raw: DataFrame) -> DataFrame:
-    """Each export file's clean rows, as a run of the cleaning job over that file alone keeps them."""
-    return cleaning.valid_records(cleaning.validate_export(raw, per_file=True))
-
-
-def upsert_files(state: CurrentState, raw: DataFrame) -> DataFrame:
-    """Apply every export file in ``raw`` not yet applied, and return the resulting table."""
-    return state.rows(state.apply_exports(raw))
-
-
 def vacancy_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current-state table after applying every export file of the raw table.
+    """The current-state table after applying the raw table's new and changed export files.
 
-    The table lives under a folder keyed by the address of the tables and by the cleaning code,
-    so only export files added since the last run are cleaned, while changed rules start a new
-    table instead of mixing with rows merged before.
+    An invalid row never replaces or deletes a valid one, and a file delivered late ranks by its name.
     """
-    from hirelens.functions import text
-
-    code = code_signature(cleaning, text, schemas, sys.modules[__name__])
-    folder = os.path.join(job_folder(spark, "vacancy_current_state", tables_dir), code, "state")
-    return upsert_files(CurrentState(spark, folder), read_table(spark, tables_dir, "vacancies_raw"))
+    return merge_latest(applied_exports(spark, tables_dir).clean_rows())

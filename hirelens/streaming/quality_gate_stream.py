@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from hirelens import schemas
 from hirelens.operators import cleaning
+from hirelens.plans.export_store import ExportStore, read_batches
 from hirelens.sources.files import json_writer
 
 
@@ -25,31 +27,33 @@ def read_exports(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def process_batch(batch: DataFrame, batch_id: int, output: str) -> None:
-    """Clean every export file that the micro-batch has rows of; write clean rows and reports.
+def process_batch(batch: DataFrame, batch_id: int, output: str, publish: bool = True) -> None:
+    """Clean every export file that the micro-batch has rows of; with ``publish`` write clean rows and reports.
 
-    The rows are kept first. Each file is then cleaned again from all its rows so far, with a
-    line that was delivered twice counted once, and the readers take the latest result. Outputs
-    go to ``<output>/<part>/batch=<id>`` and replace what a replay of the same batch wrote before.
+    The rows are kept first, in a folder for each export day, so that only the days concerned are
+    read again. Each file is then cleaned from all its rows so far, with a line that was delivered
+    twice counted once. Outputs go to ``<output>/<part>/batch=<id>`` and replace what a replay of
+    the same batch wrote before.
     """
     spark = batch.sparkSession
     received = os.path.join(output, "received")
-    batch.write.mode("overwrite").parquet(os.path.join(received, f"batch={batch_id}"))
-    rows = spark.read.parquet(received)
-    files = rows.where(F.col("batch") == batch_id).select("source_file").distinct()
-    first, last = files.agg(F.min("source_file"), F.max("source_file")).first()
-    if first is None:
+    day = F.coalesce(F.nullif(F.regexp_extract("source_file", r"\d{4}-\d{2}-\d{2}", 0), F.lit("")), F.lit("none"))
+    batch.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(os.path.join(received, f"batch={batch_id}"))
+    rows = read_batches(spark, received, StructType([*schemas.VACANCIES_RAW.fields, StructField("day", StringType())]))
+    files = rows.where(F.col("batch") == batch_id).select("day", "source_file").distinct()
+    days = [row.day for row in files.select("day").distinct().collect()]  # calendar days, however many rows there are
+    if not days:
         return
-    # The range of names lets the scan skip files of other days.
-    so_far = rows.where(F.col("source_file").between(first, last) & (F.col("batch") <= batch_id))
-    whole = so_far.join(files, "source_file", "left_semi").drop("batch").dropDuplicates(["source_file", "line_no"])
-    stored = os.path.join(output, "validated", f"batch={batch_id}")
-    cleaning.validate_export(whole, per_file=True).write.mode("overwrite").parquet(stored)
-    validated = spark.read.parquet(stored)
-    json_writer(cleaning.valid_records(validated)).json(os.path.join(output, "clean", f"batch={batch_id}"))
-    cleaning.quality_report_per_file(validated).write.mode("overwrite").parquet(
-        os.path.join(output, "reports", f"batch={batch_id}")
-    )
+    so_far = rows.where(F.col("day").isin(days) & (F.col("batch") <= batch_id))
+    whole = so_far.join(files, ["day", "source_file"], "left_semi").dropDuplicates(["source_file", "line_no"])
+    store = ExportStore(spark, output)
+    store.apply(whole.select(*schemas.VACANCIES_RAW.names), batch_id)
+    if publish:
+        validated = store.all_rows().where(F.col("batch") == batch_id)
+        json_writer(cleaning.valid_records(validated)).json(os.path.join(output, "clean", f"batch={batch_id}"))
+        cleaning.quality_report_per_file(validated).write.mode("overwrite").parquet(
+            os.path.join(output, "reports", f"batch={batch_id}")
+        )
 
 
 def start(
@@ -59,11 +63,12 @@ def start(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    publish: bool = True,
 ) -> StreamingQuery:
     """Start the cleaning stream; with ``available_now`` it stops once every file is processed."""
     writer = (
         read_exports(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, output))
+        .writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, output, publish))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -82,7 +87,5 @@ def reports(spark: SparkSession, output: str) -> DataFrame:
 
 
 def clean_rows(spark: SparkSession, output: str) -> DataFrame:
-    """Every export file's clean rows, from the same batches as ``reports``."""
-    rows = spark.read.schema(schemas.CLEAN_ROWS).json(os.path.join(output, "clean"))
-    batches = spark.read.parquet(os.path.join(output, "reports")).groupBy("source_file").agg(F.max("batch").alias("batch"))
-    return rows.join(batches, ["source_file", "batch"]).select(*schemas.CLEAN_COLUMNS)
+    """Every export file's clean rows, over all its rows that have arrived."""
+    return ExportStore(spark, output).clean_rows()

@@ -7,14 +7,17 @@ again all give the table that a batch run over the same files gives.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.plans.current_state import merge_latest
-from hirelens.streaming.quality_gate_stream import clean_rows, start
+from hirelens.streaming import quality_gate_stream
 
-__all__ = ["current_table", "start"]
+#: The cleaning stream without its published files; see ``quality_gate_stream.start``.
+start = partial(quality_gate_stream.start, publish=False)
 
 
 def current_table(spark: SparkSession, state_folder: str) -> DataFrame:
     """One row per vacancy id: the clean row of the last file by name that has one."""
-    return merge_latest(clean_rows(spark, state_folder))
+    return merge_latest(quality_gate_stream.clean_rows(spark, state_folder))

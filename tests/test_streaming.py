@@ -7,7 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from hirelens.operators import cleaning, marketing
-from hirelens.plans.current_state import CurrentState, upsert_files
+from hirelens.plans.current_state import merge_latest
+from hirelens.plans.export_store import ExportStore
 from hirelens.sources import read_table
 from hirelens.streaming import marketing_funnel_stream, quality_gate_stream, vacancy_state_stream
 
@@ -23,6 +24,12 @@ def _waves(raw):
     return raw.join(early, "source_file").select(*raw.columns), raw.join(late, "source_file").select(*raw.columns)
 
 
+def _current_state(spark, folder, raw):
+    store = ExportStore(spark, folder)
+    store.apply(raw)
+    return merge_latest(store.clean_rows())
+
+
 def _run_in_waves(start, waves, landing, key):
     for wave in waves:
         (wave.repartition(3, key) if key else wave.repartition(3)).write.mode("append").parquet(landing)
@@ -58,7 +65,7 @@ def test_vacancy_state_stream_equals_batch_upsert(spark, small_tables, scratch):
         landing,
         "source_file",
     )
-    batch = upsert_files(CurrentState(spark, os.path.join(scratch, "batch")), raw)
+    batch = _current_state(spark, os.path.join(scratch, "batch"), raw)
     assert rows_of(vacancy_state_stream.current_table(spark, state)) == rows_of(batch)
 
 
@@ -100,5 +107,5 @@ def test_file_in_two_pieces_is_cleaned_as_a_whole(spark, small_tables, scratch):
     _run_in_waves(lambda: quality_gate_stream.start(spark, landing, output, checkpoint), pieces, landing, "source_file")
     validated = cleaning.validate_export(rows, per_file=True)
     assert rows_of(quality_gate_stream.reports(spark, output)) == rows_of(cleaning.quality_report_per_file(validated))
-    batch = upsert_files(CurrentState(spark, os.path.join(scratch, "batch")), rows)
+    batch = _current_state(spark, os.path.join(scratch, "batch"), rows)
     assert rows_of(vacancy_state_stream.current_table(spark, output)) == rows_of(batch)
