@@ -78,3 +78,27 @@ def export_latency(raw: DataFrame) -> DataFrame:
         .select("source_file", "export_day", "rows", "first_delivered_at", "last_delivered_at", "delivery_delay_days")
         .orderBy("source_file")
     )
+
+
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column of ``df``: rows, nulls, exact distinct values, least and greatest value as text.
+
+    One aggregate over the table finds all figures. Text is ordered by code point, other types by
+    value; a column with only nulls, and one of an empty table, has null for both.
+    """
+    figures = df.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.count_if(F.col(c).isNull()).alias("null_count"),
+                F.count_distinct(c).alias("distinct_count"),
+                F.min(c).cast("string").alias("min_value"),
+                F.max(c).cast("string").alias("max_value"),
+            ).alias(c)
+            for c in df.columns
+        ],
+    )
+    return figures.select("row_count", F.explode(F.array(*df.columns)).alias("c")).select(
+        F.lit(table_name).alias("table_name"), "c.column_name", "row_count", "c.null_count", "c.distinct_count", "c.min_value", "c.max_value"
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.operators import cleaning
-from hirelens.sources import run_folder, load_csv_raw, read_table, write_json
+from hirelens.sources import JobOutputs, job_folder, load_csv_raw, read_table, run_folder, write_json
 from hirelens.sources.files import json_writer
 
 # Parameters of the standard run: the run time and the name of its input, as reported.
@@ -102,8 +102,12 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, tables_dir: str, output: str) -> dict[str, DataFrame]:
-    """Run the job into a new folder, so that no run replaces files that an earlier result still reads."""
-    return run_quality_gate(_raw(spark, tables_dir), run_folder(spark, f"quality_gate/{output}", tables_dir))
+    """Run the job; its outputs take the place of the last run's together (see ``JobOutputs``)."""
+    outputs = JobOutputs(spark, job_folder(spark, f"quality_gate/{output}", tables_dir))
+    run = outputs.new_run()
+    written = run_quality_gate(_raw(spark, tables_dir), run)
+    outputs.release(run)
+    return written
 
 
 def quality_gate_validated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,3 +141,11 @@ def clean_rows_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     location = run_folder(spark, "quality_gate/typed_rows", tables_dir)
     clean = run_quality_gate(_raw(spark, tables_dir), location)["clean"]
     return _store(cleaning.typed_vacancies(clean), os.path.join(location, "typed"))
+
+
+def clean_export_files(spark: SparkSession, src: str, outputs: JobOutputs) -> DataFrame:
+    """Validated rows of a run over the CSV exports at ``src``, whose outputs replace the last run's."""
+    run = outputs.new_run()
+    written = run_quality_gate_on_csv(spark, src, run)
+    outputs.release(run)
+    return written["validated"].select(*schemas.RAW_TEXT_COLUMNS, "_valid", "_issues")

@@ -11,9 +11,11 @@ from hirelens.sources.files import (
     write_json,
 )
 from hirelens.sources.layers import publish_layers, with_descriptions
+from hirelens.sources.outputs import JobOutputs
 from hirelens.sources.shared import code_signature, job_folder, run_folder, shared_folder
 
 __all__ = [
+    "JobOutputs",
     "check_stored_types",
     "code_signature",
     "job_folder",

@@ -42,21 +42,20 @@ def check_stored_types(spark: SparkSession, folder: str, name: str) -> None:
         raise TypeError(f"{name}: columns missing or of another type than declared: {', '.join(wrong)}")
 
 
+# Quoted fields with doubled quotes and line breaks, and white space as it is. Where a file's lines
+# end in CR LF, line breaks within its fields are read as LF.
+_QUOTED = {"multiLine": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def load_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load plain or gzipped CSV with a header into a declared schema.
 
     Columns are matched by position and the header line is skipped. Fields may be quoted
-    with ``"`` (a doubled quote is a literal quote) and an empty field reads as null. A
-    value that does not fit its column stops the read with an error.
+    with ``"`` (a doubled quote is a literal quote) and may hold line breaks, for which one task
+    reads a whole file. An empty field reads as null, quoted or not; all other text comes back
+    as it is. A value that does not fit its column stops the read with an error.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**_QUOTED, header=True, mode="FAILFAST").csv(path)
 
 
 def load_csv_inferred(
@@ -69,15 +68,9 @@ def load_csv_inferred(
     Inference runs once over the files; the inferred schema is patched with
     ``column_types`` (a column name to a Spark SQL type such as ``"string"``, so ids keep
     their leading zeros) and the data is read with the result. Columns not named keep the
-    inferred type.
+    inferred type. Quoted fields may hold line breaks.
     """
-    base = (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+    base = spark.read.options(**_QUOTED, header=True)
     inferred = base.option("inferSchema", True).csv(path).schema
     overrides = column_types or {}
     unknown = set(overrides) - set(inferred.fieldNames())
@@ -94,41 +87,38 @@ def _parse_type(type_name: str) -> DataType:
     return DataType.fromDDL(type_name)
 
 
-#: Columns that a raw CSV export may have.
-MOST_COLUMNS = 100
-
-
 def load_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     """Load dirty CSV exports as text, numbering each row within its file.
 
     Every column is a string, and empty or missing fields are empty strings. Columns go by the
-    names in each file's own first line, so files may order them differently. Quoted fields may
-    hold line breaks, for which one task reads a whole file. ``source_file`` is the file's path,
-    ``delivered_at`` its modification time and ``line_no`` the 1-based number of the data row.
+    names in each file's own first line, so files may order them differently and have any number
+    of them; fields beyond those names are left out. Quoted fields may hold line breaks, for which
+    one task reads a whole file. ``source_file`` is the file's path, ``delivered_at`` its
+    modification time and ``line_no`` the 1-based number of the data row.
     """
-    fields = StructType([StructField(f"_c{i}", StringType()) for i in range(MOST_COLUMNS)])
-    rows = (
-        spark.read.schema(fields)
-        .options(header=False, multiLine=True, quote='"', escape='"')
-        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(path)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("delivered_at"),
-            F.array(*fields.names).alias("_values"),
-            F.monotonically_increasing_id().alias("_seq"),  # consecutive within a file
-        )
+    # Read as a single column, every record with more of them counts as corrupt and is kept whole.
+    whole = spark.read.schema("_c0 string, _record string").options(**_QUOTED, columnNameOfCorruptRecord="_record").csv(path)
+    place = [F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("_seq")]
+    heads = whole.select(*place, F.coalesce("_record", "_c0").alias("_record")).groupBy("source_file").agg(
+        F.min(F.struct("_seq", "_record")).alias("_first")
     )
-    headers = rows.groupBy("source_file").agg(F.min(F.struct("_seq", "_values")).alias("_first"))
-    headers = headers.select("source_file", F.col("_first._seq").alias("_start"), F.col("_first._values").alias("_names"))
-    names = [r.name for r in headers.select(F.posexplode("_names").alias("at", "name")).where("name is not null").groupBy("name").agg(F.min("at").alias("at")).orderBy("at", "name").collect()]
-    place = {name: F.array_position("_names", F.lit(name)).cast("int") for name in names}
+    # One row for each file, like Spark's own list of the files.
+    heads = spark.createDataFrame(heads.select("source_file", "_first.*").collect(), "source_file string, _start long, _head string")
+    most = heads.agg(F.max(F.size(F.split("_head", ",")))).first()[0] or 1
+    fields = StructType([StructField(f"_c{i}", StringType()) for i in range(most)])
+    parsed = F.from_csv("_head", fields.simpleString()[7:-1].replace(":", " "), {"quote": '"', "escape": '"'})
+    heads = heads.withColumn("_parsed", parsed).select("source_file", "_start", F.array(*[F.col("_parsed")[c] for c in fields.names]).alias("_names"))
+    named = heads.select(F.posexplode("_names").alias("at", "name")).where("name is not null")
+    names = [r.name for r in named.groupBy("name").agg(F.min("at").alias("at")).orderBy("at", "name").collect()]
+    place_of = {name: F.array_position("_names", F.lit(name)).cast("int") for name in names}
+    rows = spark.read.schema(fields).options(**_QUOTED).csv(path)
+    rows = rows.select(*place, F.col("_metadata.file_modification_time").alias("delivered_at"), F.array(*fields.names).alias("_values"))
     return (
-        rows.join(headers, "source_file")
+        rows.join(F.broadcast(heads), "source_file")
         .where(F.col("_seq") > F.col("_start"))
         .select(
             "source_file",
-            *[F.coalesce(F.when(at > 0, F.get("_values", at - 1)), F.lit("")).alias(name) for name, at in place.items()],
+            *[F.coalesce(F.when(at > 0, F.get("_values", at - 1)), F.lit("")).alias(name) for name, at in place_of.items()],
             "delivered_at",
             (F.col("_seq") - F.col("_start")).alias("line_no"),
         )

@@ -21,7 +21,7 @@ from hirelens.sources import load_csv_inferred, load_csv_raw, load_csv_typed, pu
 
 def _write_csv(path, header, rows):
     with open(path, "w", newline="") as fh:
-        w = csv.writer(fh)
+        w = csv.writer(fh, lineterminator="\n")
         w.writerow(header)
         w.writerows(rows)
 
@@ -114,6 +114,28 @@ def test_raw_csv_keeps_line_breaks_and_each_files_columns(spark, scratch):
     assert rows == [("1", "one\nline", "", 1), ("2", "", "", 2), ("3", "three", "x", 1)]
 
 
+def test_raw_csv_has_any_number_of_columns(spark, scratch):
+    folder = os.path.join(scratch, "wide")
+    os.makedirs(folder)
+    # Made-up exports; one column's name holds a comma and a line break.
+    wide = [f"c{i}" for i in range(150)] + ["last,\ncolumn"]
+    _write_csv(os.path.join(folder, "a.csv"), wide, [[f"v{i}" for i in range(151)]])
+    _write_csv(os.path.join(folder, "b.csv"), ["c149"], [["alone"], ["x\r\ny"]])
+    rows = {(r["c149"], r["last,\ncolumn"], r["c0"], r["line_no"]) for r in load_csv_raw(spark, folder).collect()}
+    assert rows == {("v149", "v150", "v0", 1), ("alone", "", "", 1), ("x\r\ny", "", "", 2)}
+
+
+def test_typed_and_inferred_csv_keep_line_breaks_and_white_space(spark, scratch):
+    path = os.path.join(scratch, "text.csv")
+    values = ["two\nlines", " padded\t", 'a "quoted" one', "comma, here", "back\\slash", "carriage\r\nreturn"]
+    _write_csv(path, ["id", "text"], [[i, v] for i, v in enumerate(values)] + [[6, ""]])
+    schema = StructType([StructField("id", StringType()), StructField("text", StringType())])
+    assert [r["text"] for r in load_csv_typed(spark, path, schema).orderBy("id").collect()] == [*values, None]
+    inferred = load_csv_inferred(spark, path, {"text": "string"})
+    assert dict(inferred.dtypes) == {"id": "int", "text": "string"}
+    assert [r["text"] for r in inferred.orderBy("id").collect()] == [*values, None]
+
+
 def test_typed_counts_refuse_tables_of_other_types(spark, small_tables, scratch):
     from hirelens.plans.reports import typed_load_row_counts
 
