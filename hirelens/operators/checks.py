@@ -267,41 +267,64 @@ def _failure_count(violations: DataFrame, model: str, check: str) -> DataFrame:
     )
 
 
+def _failures_in_one_pass(df: DataFrame, tests: Sequence[tuple[str, str, object]]) -> DataFrame | None:
+    """One row with the failures of a model's row, value and uniqueness tests, in a column for each.
+
+    The rows are grouped by the column that must be unique. Each group also carries how many of
+    its rows fail the row tests, and its values outside an accepted list; these get a row each in
+    the second step, where they are counted once. So the model is computed once.
+    """
+    failing = {check: F.col(arg).isNull() if kind == "not_null" else _ROW_CHECKS[arg]() for check, kind, arg in tests if kind in ("not_null", "rows")}
+    listed = {check: arg for check, kind, arg in tests if kind == "accepted_values"}
+    unique = {check: arg for check, kind, arg in tests if kind == "unique"}
+    if not (failing or listed or unique):
+        return None
+    outside = [
+        F.when(F.col(col).isNotNull() & ~F.col(col).isin(list(values)), F.struct(F.lit(check).alias("check"), F.col(col).cast("string").alias("value")))
+        for check, (col, values) in listed.items()
+    ]
+    first, *more = unique.values() or [None]
+    groups = df.groupBy(*([F.col(first).alias("_key")] if first else [F.lit(None).alias("_key")])).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.array_distinct(F.flatten(F.collect_set(F.array_compact(F.array(*outside))))).alias("_outside") if outside else F.lit(None).cast("array<struct<check:string,value:string>>").alias("_outside"),
+        *[F.count_if(fails).alias(check) for check, fails in failing.items()],
+    )
+    if more:
+        raise ValueError("a model can have one uniqueness test")
+    each = groups.select("*", F.posexplode_outer("_outside").alias("_at", "_bad"))
+    counted = F.coalesce(F.col("_at"), F.lit(0)) == 0  # the first row of each group
+    repeated = counted & F.col("_key").isNotNull() & (F.col("_rows") > 1)
+    figures = {check: F.coalesce(F.sum(F.when(counted, F.col(check))), F.lit(0)) for check in failing}
+    figures |= {check: F.count_distinct(F.when(F.col("_bad.check") == check, F.col("_bad.value"))) for check in listed}
+    figures |= {check: F.count_if(repeated) for check in unique}
+    return each.agg(*[figure.alias(check) for check, figure in figures.items()])
+
+
 def run_checks(models: dict[str, DataFrame], tests=MODEL_TESTS) -> DataFrame:
     """Evaluate the model tests as one table of ``model, check, failures, status``.
 
     ``failures`` counts null rows for not_null, distinct repeating non-null values for
     unique, distinct non-null values outside the list for accepted_values, rows whose
     non-null key has no parent for relationships, and the violating rows of a business
-    check. Every row-level test of a model is fused into one aggregate over that model,
-    so each model is scanned once for them; key tests add one aggregate or anti-join each.
+    check. Relationships and the reconciliation of the marts read their own columns; all other
+    tests of a model take one pass over it.
     """
     order = {(model, check): i for i, (model, check, _, _) in enumerate(tests)}
     parts: list[DataFrame] = []
     for model in dict.fromkeys(t[0] for t in tests):
         df = models[model]
-        fused: list = []
-        for _, check, kind, arg in (t for t in tests if t[0] == model):
-            if kind == "not_null":
-                fused.append(F.count_if(F.col(arg).isNull()).alias(check))
-            elif kind == "accepted_values":
-                col, values = arg
-                outside = F.col(col).isNotNull() & ~F.col(col).isin(list(values))
-                fused.append(F.count_distinct(F.when(outside, F.col(col))).alias(check))
-            elif kind == "rows":
-                fused.append(F.count_if(_ROW_CHECKS[arg]()).alias(check))
-            elif kind == "unique":
-                parts.append(_failure_count(check_unique(df, arg), model, check))
-            elif kind == "relationships":
+        own = [t[1:] for t in tests if t[0] == model]
+        for check, kind, arg in own:
+            if kind == "relationships":
                 col, parent, field = arg
                 parts.append(_failure_count(check_relationships(df.select(col), col, models[parent], field), model, check))
             elif kind == "marts_reconcile":
                 diff = check_marts_reconcile(models["fct_vacancies"], models["dim_recruiter_performance"])
                 parts.append(_failure_count(diff, model, check))
-            else:
+            elif kind not in ("unique", "not_null", "accepted_values", "rows"):
                 raise ValueError(f"unknown test kind {kind!r}")
-        if fused:
-            row = df.agg(*fused)
+        row = _failures_in_one_pass(df, own)
+        if row is not None:
             parts.append(
                 row.unpivot([], row.columns, "check", "failures").select(F.lit(model).alias("model"), "check", "failures")
             )

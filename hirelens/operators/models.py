@@ -122,6 +122,11 @@ def int_vacancies_enriched(stg_v: DataFrame, stg_r: DataFrame) -> DataFrame:
     )
 
 
+def vacancy_revenue(stg_v: DataFrame) -> DataFrame:
+    """Every staged vacancy with its annual value, as in the fact mart but without recruiter attributes."""
+    return stg_v.withColumn("annual_contract_value_usd", annual_contract_value())
+
+
 def fct_vacancies(enriched: DataFrame) -> DataFrame:
     """The flat vacancy fact table: the enriched rows in the mart's column order."""
     return enriched.select(

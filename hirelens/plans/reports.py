@@ -231,15 +231,14 @@ def check_qualified_within_leads(spark: SparkSession, tables_dir: str) -> DataFr
 
 def check_revenue_only_on_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unfilled facts carrying annual revenue."""
-    return checks.check_revenue_only_on_filled(models.fct_vacancies(int_vacancies_enriched(spark, tables_dir)))
+    return checks.check_revenue_only_on_filled(models.vacancy_revenue(stg_vacancies(spark, tables_dir)))
 
 
 def check_marts_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual revenue of the fact mart against the recruiter scorecard."""
     stg_v = stg_vacancies(spark, tables_dir)
-    stg_r = stg_recruiters(spark, tables_dir)
-    fct = models.fct_vacancies(models.int_vacancies_enriched(stg_v, stg_r))
-    return checks.check_marts_reconcile(fct, models.dim_recruiter_performance(stg_v, stg_r))
+    scorecard = models.dim_recruiter_performance(stg_v, stg_recruiters(spark, tables_dir))
+    return checks.check_marts_reconcile(models.vacancy_revenue(stg_v), scorecard)
 
 
 # Dashboard

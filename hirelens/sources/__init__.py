@@ -10,7 +10,7 @@ from hirelens.sources.files import (
     table_path,
     write_json,
 )
-from hirelens.sources.layers import publish_layers, with_descriptions
+from hirelens.sources.layers import publish_layers, publish_views, with_descriptions
 from hirelens.sources.outputs import JobOutputs
 from hirelens.sources.shared import code_signature, job_folder, run_folder, shared_folder
 
@@ -24,6 +24,7 @@ __all__ = [
     "load_csv_raw",
     "load_csv_typed",
     "publish_layers",
+    "publish_views",
     "read_table",
     "shared_folder",
     "table_path",

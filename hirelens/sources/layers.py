@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def with_descriptions(df: DataFrame, descriptions: dict[str, str]) -> DataFrame:
@@ -19,8 +20,24 @@ def with_descriptions(df: DataFrame, descriptions: dict[str, str]) -> DataFrame:
 _MARK = "hirelens.build"
 
 
-def _built(spark: SparkSession, table: str) -> bool:
-    return any(row.key == _MARK for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+def _require_own(spark: SparkSession, full_name: str) -> None:
+    """Raise an error if a table or view of that name exists that no build made."""
+    if spark.catalog.tableExists(full_name):
+        if all(row.key != _MARK for row in spark.sql(f"SHOW TBLPROPERTIES {full_name}").collect()):
+            raise ValueError(f"{full_name} exists and was not made by a build")
+
+
+def publish_views(spark: SparkSession, views: dict[str, str], database: str = "hirelens") -> None:
+    """Create each view of ``views`` (name to a SQL query) in ``database``, where later sessions find it.
+
+    Views of earlier builds are replaced; if a name belongs to anything else, an error is raised
+    and nothing is published. Views last as long as the catalog does: with a metastore, for good.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in views:
+        _require_own(spark, f"{database}.{name}")
+    for name, query in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} TBLPROPERTIES ('{_MARK}' = 'true') AS {query}")
 
 
 def publish_layers(
@@ -36,11 +53,11 @@ def publish_layers(
 
     Each table is written to ``<location>/<name>`` and registered in ``database`` under its
     name, with its column descriptions. It takes the place of an earlier build's table, whose
-    files stay; a table of that name that no build made is left alone, and an error is raised. Views stay lazy, so Catalyst
-    inlines them into every query that reads them. A table named in ``partition_by`` is
-    stored in one folder per value of those columns, so filters on them skip whole
-    folders; its rows are first range-partitioned by those columns, which keeps the files
-    per folder few without sending one large folder's rows to a single task. Returns the
+    files stay; if a table of that name was made by no build, an error is raised and nothing is
+    written. Views stay lazy, so Catalyst inlines them into every query that reads them. A table
+    named in ``partition_by`` is stored in one folder per value of those columns, so filters on
+    them skip whole folders; its rows are first range-partitioned by those columns, which keeps
+    the files per folder few without sending one large folder's rows to a single task. Returns the
     stored tables as read back, with their columns in the original order.
     """
     descriptions = descriptions or {}
@@ -48,19 +65,20 @@ def publish_layers(
     for name, df in views.items():
         with_descriptions(df, descriptions.get(name, {})).createOrReplaceTempView(name)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in tables:
+        _require_own(spark, f"{database}.{name}")
     stored = {}
     for name, df in tables.items():
-        path, full_name = os.path.join(location, name), f"{database}.{name}"
-        if spark.catalog.tableExists(full_name) and not _built(spark, full_name):
-            raise ValueError(f"table {full_name} exists and was not made by a build")
+        full_name = f"{database}.{name}"
         out = with_descriptions(df, descriptions.get(name, {}))
         parts = partition_by.get(name)
         if parts:
             out = out.repartitionByRange(*parts, *[c for c in df.columns if c not in parts][:1])
-        writer = out.write.mode("overwrite").option("path", path)
+        spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+        # The mark belongs to the same write, so a stopped build leaves no table that later ones must spare.
+        writer = out.writeTo(full_name).using("parquet").option("path", os.path.join(location, name)).tableProperty(_MARK, "true")
         if parts:
-            writer = writer.partitionBy(*parts)
-        writer.saveAsTable(full_name)
-        spark.sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES ('{_MARK}' = 'true')")
+            writer = writer.partitionedBy(*[F.col(c) for c in parts])
+        writer.create()
         stored[name] = spark.table(full_name).select(*df.columns)
     return stored
