@@ -15,9 +15,21 @@ import argparse
 import inspect
 import sys
 
-from hirelens.plans import current_state, model_build, parity, quality_gate, reports
+from hirelens.plans import (
+    current_state,
+    daily_refresh,
+    dashboard_refresh,
+    model_build,
+    parity,
+    published_models,
+    quality_gate,
+    reports,
+    vacancy_history,
+)
 
-_MODULES = (reports, model_build, quality_gate, current_state, parity)
+_MODULES = (
+    reports, dashboard_refresh, model_build, published_models, quality_gate, current_state, vacancy_history, daily_refresh, parity
+)
 
 
 def jobs() -> dict:

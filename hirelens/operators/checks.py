@@ -279,18 +279,19 @@ def _failures_in_one_pass(df: DataFrame, tests: Sequence[tuple[str, str, object]
     unique = {check: arg for check, kind, arg in tests if kind == "unique"}
     if not (failing or listed or unique):
         return None
+    if len(unique) > 1:
+        raise ValueError("a model can have one uniqueness test")
+    key = F.col(*unique.values()) if unique else F.lit(None)
     outside = [
         F.when(F.col(col).isNotNull() & ~F.col(col).isin(list(values)), F.struct(F.lit(check).alias("check"), F.col(col).cast("string").alias("value")))
         for check, (col, values) in listed.items()
     ]
-    first, *more = unique.values() or [None]
-    groups = df.groupBy(*([F.col(first).alias("_key")] if first else [F.lit(None).alias("_key")])).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.array_distinct(F.flatten(F.collect_set(F.array_compact(F.array(*outside))))).alias("_outside") if outside else F.lit(None).cast("array<struct<check:string,value:string>>").alias("_outside"),
-        *[F.count_if(fails).alias(check) for check, fails in failing.items()],
-    )
-    if more:
-        raise ValueError("a model can have one uniqueness test")
+    if outside:
+        found = F.array_distinct(F.flatten(F.collect_set(F.array_compact(F.array(*outside)))))
+    else:
+        found = F.lit(None).cast("array<struct<check:string,value:string>>")
+    counts = [F.count_if(fails).alias(check) for check, fails in failing.items()]
+    groups = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_rows"), found.alias("_outside"), *counts)
     each = groups.select("*", F.posexplode_outer("_outside").alias("_at", "_bad"))
     counted = F.coalesce(F.col("_at"), F.lit(0)) == 0  # the first row of each group
     repeated = counted & F.col("_key").isNotNull() & (F.col("_rows") > 1)

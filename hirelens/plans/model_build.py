@@ -10,6 +10,10 @@ from hirelens.operators import checks, models
 from hirelens.sources import run_folder, publish_layers, read_table
 
 
+#: The tables that the models are built from.
+SOURCES = ("vacancies", "recruiters", "marketing_leads")
+
+
 class BuildFailed(RuntimeError):
     """Raised when a model test fails; ``results`` holds the per-test table."""
 
@@ -20,18 +24,31 @@ class BuildFailed(RuntimeError):
 
 
 def build_models(
-    spark: SparkSession, tables_dir: str, location: str, only: tuple[str, ...] | None = None
+    spark: SparkSession, tables_dir: str, location: str, only: tuple[str, ...] | None = None, database: str = "hirelens"
 ) -> dict[str, DataFrame]:
-    """Publish the staging and intermediate models as views and write the marts as tables.
+    """Publish the staging and intermediate models as views of the session and write the marts as tables.
 
     Marts are written to ``<location>/<mart>`` with column descriptions and registered in
-    the session catalog; the vacancy fact mart is stored by ``opened_month`` so date
+    ``database``; the vacancy fact mart is stored by ``opened_month`` so date
     filters on it prune whole months. ``only`` limits the build to the named marts. Returns every
     model built; the marts as read back from storage.
     """
-    stg_v = models.stg_vacancies(read_table(spark, tables_dir, "vacancies"))
-    stg_r = models.stg_recruiters(read_table(spark, tables_dir, "recruiters"))
-    stg_m = models.stg_marketing_leads(read_table(spark, tables_dir, "marketing_leads"))
+    views, marts = make_models(*[read_table(spark, tables_dir, name) for name in SOURCES])
+    if only is None or "dim_client_performance" in only:
+        marts["dim_client_performance"] = models.dim_client_performance(views["stg_vacancies"])
+    if only is not None:
+        marts = {name: df for name, df in marts.items() if name in only}
+    stored = publish_layers(
+        spark, views, marts, location, models.MODEL_DESCRIPTIONS, partition_by={"fct_vacancies": ["opened_month"]}, database=database
+    )
+    return {**views, **stored}
+
+
+def make_models(vacancies: DataFrame, recruiters: DataFrame, marketing_leads: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The staging and intermediate models over the three source tables, and the marts over these."""
+    stg_v = models.stg_vacancies(vacancies)
+    stg_r = models.stg_recruiters(recruiters)
+    stg_m = models.stg_marketing_leads(marketing_leads)
     enriched = models.int_vacancies_enriched(stg_v, stg_r)
     views = {
         "stg_vacancies": stg_v,
@@ -42,15 +59,9 @@ def build_models(
     marts = {
         "fct_vacancies": models.fct_vacancies(enriched),
         "dim_recruiter_performance": models.dim_recruiter_performance(stg_v, stg_r),
-        "dim_client_performance": models.dim_client_performance(stg_v),
         "fct_marketing_performance": models.fct_marketing_performance(stg_m),
     }
-    if only is not None:
-        marts = {name: df for name, df in marts.items() if name in only}
-    stored = publish_layers(
-        spark, views, marts, location, models.MODEL_DESCRIPTIONS, partition_by={"fct_vacancies": ["opened_month"]}
-    )
-    return {**views, **stored}
+    return views, marts
 
 
 def build_and_test(
