@@ -73,17 +73,22 @@ NAMES = {
     "CC-BY-SA-4.0": _CC.format("(?:attribution sharealike|by sa) ", "by sa "),
     "CC-BY-NC-4.0": _CC.format("(?:attribution noncommercial|by nc) ", "by nc "),
 } | {licence: name for licence, (name, _) in _GNU.items()}
-#: Sentences with variable words, as patterns of normalised words. ``{marks}`` are the borders of sentences and lines.
+#: Sentences with variable words, as patterns of normalised words. ``{marks}`` are the borders of sentences and lines, ``{stop}`` is one of a sentence.
 PATTERNS = {
     "bsd-names": r"(?:neither )?the names? of (?:[^ ]+ ){1,30}?may (?:not )?be used to endorse or promote products derived from this software without specific prior written permission",
     "cc0-waiver": r"to the extent possible under law (?:[^ ]+ ){1,30}?waived all copyright and related or neighboring rights to(?: [^ {marks}]+){1,15}",
-} | {f"{licence}-header": header for licence, (_, header) in _GNU.items()} | {
-    f"{licence}-notice": (
-        r"(?:(?:this|the) (?:[^ {marks}]+ ){1,4}?(?:is|are) )?(?:dual )?(?:licensed|released|distributed|available|published) under "
-        rf"(?:the )?(?:terms of (?:the )?)?(?:{name})|spdx license identifier (?:{name})"
-    )
-    for licence, name in NAMES.items()
-}
+} | {f"{licence}-header": header for licence, (_, header) in _GNU.items()}
+_NAME = "(?:" + "|".join(f"(?:{name})" for name in NAMES.values()) + ")"
+#: A notice that names one licence or several. Between two names may stand an exception, and the addresses of their texts.
+NOTICE = (
+    r"(?:(?:(?:this|the) (?:[^ {marks}]+ ){1,4}?(?:is|are) )?(?:dual )?(?:licensed|released|distributed|available|published) under "
+    r"(?:either (?:of (?:{stop} )?)?)?(?:the )?(?:terms of (?:either )?(?:the )?)?|spdx license identifier )"
+    + _NAME + r"(?: with (?:[^ {marks}]+ ){1,4}?exception)?"
+    r"(?:(?: (?:see|at|licenses?|apache|mit|https?|www|org|opensource|txt|md|html|2|0|or)){0,20}? (?:or |and |and or )?(?:the )?" + _NAME
+    + r"(?: with (?:[^ {marks}]+ ){1,4}?exception)?){0,3}"
+)
+#: A notice may go on after a whole name, but not after a mere "MIT", which also begins other names.
+_NOTICE_END = r"(?= )(?:(?<= license|\d| clause| exception| later| only)|(?= (?:see|[{marks}])))"
 #: Licences by the sentences that must follow each other, with no other known one between them.
 #: Earlier rules win over later ones that match a part of the same sentences.
 RULES = {
@@ -107,7 +112,7 @@ RULES = {
     "All rights reserved": [["all-rights"]],
 }
 for _licence in NAMES:
-    RULES[_licence] += [[name] for name in (f"{_licence}-notice", f"{_licence}-header") if name in PATTERNS]
+    RULES[_licence] += [[f"{_licence}-notice"], [f"{_licence}-header"]]
 #: Every known sentence has one of these; texts without them aren't cut into sentences.
 _HINTS = ["license", "permission", "permitted", "redistribution", "warranty", "reserved", "cc by", "under", "advertising", "public domain", "cc0"]
 #: Marks between sentences, before lines that may begin one, and at other line breaks.
@@ -130,41 +135,50 @@ def normalised(text: Column) -> Column:
 
 
 def _marked(pattern: str) -> str:
-    return pattern.replace("{marks}", f"{_STOP}-{_LINE}")
+    return pattern.replace("{marks}", f"{_STOP}-{_LINE}").replace("{stop}", _STOP)
 
 
 def _sentence_pattern(known: list[str]) -> str:
     """Any of the ``known`` sentences or ``PATTERNS``, however its lines break."""
     longest_first = sorted(known, key=len, reverse=True)
-    either = "|".join([*longest_first, *map(_marked, PATTERNS.values())])
-    either = re.sub(r"(?<!\[\^) ", f" (?:[{_START}{_LINE}] )?", either)
-    return f"(?<=[{_STOP}{_START}] )(?:{either})(?= [{_STOP}-{_LINE}])"
+
+    def broken(pattern: str) -> str:
+        return re.sub(r"(?<!\[\^) ", f" (?:[{_START}{_LINE}] )?", _marked(pattern))
+
+    either = broken("|".join([*longest_first, *PATTERNS.values()]))
+    return f"(?<=[{_STOP}{_START}] )(?:(?:{either})(?= [{_STOP}-{_LINE}])|{broken(NOTICE)}{_marked(_NOTICE_END)})"
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
     """``doc_id, sentences, licences`` for every row of ``docs`` (``doc_id, text``).
 
-    ``sentences`` are the identifiers of all known sentences of the whole text, in order;
-    ``licences`` are the licences whose rules they match, in the order of ``RULES``. Both are
-    empty for null texts and for texts without a known sentence.
+    ``sentences`` are the identifiers of all known sentences of the whole text, however long, in
+    order; a notice that names several licences has one for each. ``licences`` are the licences
+    whose rules they match, in the order of ``RULES``. "All rights reserved" before a licence's own
+    text belongs to its copyright line and doesn't count. Both are empty for null texts and for
+    texts without a known sentence. Repeated rows each give their own.
     """
     known = {" ".join(re.findall(r"[^\W_]+", text.lower())): name for name, text in SENTENCES.items()}
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
     sentences = F.regexp_extract_all(normalised(F.col("text")), F.lit(_sentence_pattern(list(known))), F.lit(0))
 
-    def name(sentence: Column) -> Column:
+    def names(sentence: Column) -> Column:
         words = F.regexp_replace(sentence, f"[{_START}{_LINE}] ", "")
         variable = [F.when(words.rlike(f"^(?:{_marked(p)})$"), F.lit(name)) for name, p in PATTERNS.items()]
-        return F.coalesce(F.element_at(table, words), *variable)
+        one = F.coalesce(F.element_at(table, words), *variable)
+        named = F.regexp_extract_all(words, F.lit(rf"(?<![^ ]){_NAME}(?![^ ])"), F.lit(0))
+        licence = lambda n: F.coalesce(*[F.when(n.rlike(f"^(?:{p})$"), F.lit(f"{licence}-notice")) for licence, p in NAMES.items()])
+        return F.when(one.isNotNull(), F.array(one)).otherwise(F.array_distinct(F.transform(named, licence)))
 
-    ids = F.transform(sentences, name)
+    ids = F.flatten(F.transform(sentences, names))
     nothing = F.array().cast("array<string>")
     likely = F.lit(False)
     for hint in _HINTS:
         likely = likely | F.lower("text").contains(hint)
     found = docs.select("doc_id", F.when(likely, ids).otherwise(nothing).alias("sentences"))
     sequence = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
-    licences, rest = [], sequence
+    own_text = "|".join(["mit-grant", "isc-grant", "bsd-grant", r"[^ ]+-header", r"[^ ]+-text"])
+    licences, rest = [], F.regexp_replace(sequence, f" all-rights (?= (?:{own_text}) )", "")
     for licence, rules in RULES.items():
         matched = F.lit(False)
         for rule in rules:
