@@ -15,20 +15,54 @@ from hirelens.llm.batches import stored
 
 #: Titles that precede a name, by the gender they tell.
 TITLES = {
-    "male": ["Mr", "Herr", "Monsieur", "Señor", "Господин"],
-    "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"],
+    "male": ["Mr", "Mister", "Sir", "Herr", "Herrn", "Monsieur", "M", "Señor", "Sr", "Signor", "Senhor", "Господин", "Κύριος"],
+    "female": [
+        "Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita", "Srta", "Signora",
+        "Senhora", "Госпожа", "Κυρία",
+    ],
+    "either": ["Dr", "Dra", "Prof", "Professor"],
 }
-#: Given names by script and gender.
+#: Common given names, by gender. A name that begins with one needs no title. Names that are
+#: also places or ordinary words aren't among them.
 GIVEN_NAMES = {
-    ("latin", "male"): ["Adam", "Daniel", "David", "Leo", "Martin", "Oscar", "Robert", "Samuel"],
-    ("latin", "female"): ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"],
-    ("cyrillic", "male"): ["Антон", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Роман"],
-    ("cyrillic", "female"): ["Алина", "Вера", "Дарья", "Ирина", "Мария", "Нина", "Ольга", "Юлия"],
+    "male": (
+        "Adam Albert Alexander Alexandre Andreas Andrew Antonio Benjamin Bernhard Carlos Charles Christian Christopher Daniel David"
+        " Edward Eric Felipe Fernando Francisco François Friedrich Gabriel George Gustav Hans Harold Heinrich Henry Hugo Jacques"
+        " Jakob James Javier Jean Johann John Jonathan Jorge José Joseph Juan Jürgen Karl Klaus Kevin Laurent Louis Lukas Manuel"
+        " Martin Matthew Matthias Michael Michel Miguel Nicolas Oliver Patrick Paul Pedro Peter Philip Philippe Pierre Rafael Richard"
+        " Robert Stefan Stephen Steven Thomas Timothy Tobias Walter Werner William Wolfgang"
+    ).split(),
+    "female": (
+        "Alice Amanda Andrea Angela Anna Anne Barbara Brigitte Camille Carmen Caroline Catherine Christine Claudia Deborah Elena"
+        " Elizabeth Emily Emma Ewa Françoise Gabriele Hannah Helen Ingrid Isabel Isabelle Jane Jennifer Jessica Johanna Julia Julie"
+        " Karen Katharina Laura Linda Lisa Lucía Margaret Maria María Marie Martina Mary Michelle Monika Nancy Nathalie Nicole"
+        " Pamela Patricia Petra Pilar Rachel Rebecca Sabine Sandra Sarah Sofia Sophie Stefanie Susan Susanne Sylvie Teresa Ursula"
+    ).split(),
 }
-#: Syllables of invented surnames, one for each hexadecimal digit.
+#: Names that are ordinary words too. Alone and without a title, they are taken for the word.
+ORDINARY = (
+    "april august june may monday friday sunday summer winter spring christmas"
+    " black white brown green gray grey blue rose gold silver schwarz weiß weiss braun grün blanc noir rouge blanco negro rojo"
+    " long short young old small little strong sharp sweet rich wise good best love joy hope grace faith will mark bill frank"
+    " groß gross klein kurz lang jung neu alt grand petit leblanc bueno bravo"
+    " baker bishop butcher carpenter carter cook farmer fisher gardener hunter judge king knight mason miller page pope porter"
+    " potter priest prince shepherd singer taylor turner weaver"
+    " bauer fischer jäger kaiser koch könig müller richter schneider wagner weber boulanger fournier marchand roi rey"
+    " banks bell berg bush church cross day field fields ford forest fox glass hall hill home house lake lane moon north park"
+    " pool power price read reed stone street sun wall west wolf wood woods stein wald fontaine fuentes iglesias torres"
+).split()
+#: Syllables of invented names, one for each hexadecimal digit.
 SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "ha", "ke", "li", "mo", "na", "pe", "ri", "so", "ta", "ve", "wi", "zo"],
     "cyrillic": ["ба", "ве", "ги", "до", "жа", "зе", "ки", "ло", "ма", "не", "пи", "ро", "са", "те", "фи", "хо"],
+    "greek": ["βα", "γε", "δι", "ζο", "θα", "κε", "λι", "μο", "να", "πε", "ρι", "σο", "τα", "φε", "χι", "ψο"],
+    "han": list("王李张刘陈杨赵黄周吴徐孙马朱胡林"),
+    "hangul": list("김이박최정강조윤장임한오서신권황"),
+    "arabic": ["با", "تي", "جو", "حا", "دي", "رو", "زا", "سي", "شو", "صا", "في", "قو", "كا", "لي", "مو", "نا"],
+}
+#: How invented given names end, where the script's languages tell a gender by it.
+ENDINGS = {
+    "latin": ("n", "na"), "cyrillic": ("н", "на"), "greek": ("νος", "να"), "han": ("", ""), "hangul": ("", ""), "arabic": ("د", "ة")
 }
 
 #: What phone numbers keep: country codes of one, two or three digits, or a leading zero and the next digit.
@@ -38,8 +72,9 @@ KEY_START = r"(?:gh[oprsu]_|github_pat_|glpat-|xox[abeprs]-|sk-|[prs]k_(?:live|t
 
 #: Words that begin sentences and so aren't names, even after an initial.
 _NO_NAMES = (
-    "The|This|That|He|She|It|I|We|You|They|And|But|In|On|At|If|When|Der|Die|Das|Er|Sie|Es|Ich|Wir|Und|Aber|Im|Am|"
-    "Il|Elle|Ils|Elles|Le|Les|Et|Mais|Un|Une|Él|Ella|El|Los|Las|Pero|Он|Она|Они|Это|Мы|Вы|Но|Как"
+    "The|This|That|These|Those|There|Then|He|She|It|I|We|You|They|And|But|Or|So|In|On|At|If|When|Who|What|Why|How|Where|For|From|With|"
+    "After|Before|As|His|Her|Our|My|Your|Their|Der|Die|Das|Er|Sie|Es|Ich|Wir|Und|Aber|Im|Am|Dann|Mit|Nach|Il|Elle|Ils|Elles|Le|La|Les|"
+    "Et|Mais|Un|Une|Él|Ella|El|Los|Las|Y|Pero|Он|Она|Они|Это|Мы|Вы|Но|Как"
 )
 _INITIALS = r"(?:\p{Lu}\.-?)+"
 _PARTICLE = r"(?:v[ao]n(?: de[rnm]?)?|de(?: l[ao]s?)?|del|della|di|da|dos|du|te[rn]|bin|ben|ibn|al)"
@@ -48,11 +83,24 @@ _WORD = (
     rf"(?!(?:{_NO_NAMES})(?!\p{{L}}))(?:d['’]|[ae]l-)?\p{{Lu}}[\p{{L}}\p{{M}}]*+"
     r"(?:['’-](?![sS](?!\p{L}))[\p{L}\p{M}]++)*"
 )
-_NAME_PART = rf"(?:{_PARTICLE} )?(?:{_INITIALS}(?= (?:{_PARTICLE} )?\p{{Lu}})|{_WORD})"
-_TITLES = [title for titles in TITLES.values() for title in titles]
+#: A word in a script without capitals.
+_UNCASED = r"[\p{Lo}\p{M}]{1,12}+"
+_NAME_PART = rf"(?:{_PARTICLE} )?(?:{_INITIALS}(?= (?:{_PARTICLE} )?\p{{Lu}})|{_WORD}|{_UNCASED})"
+# "M" is a title only with its full stop, and "Sr" isn't one after a name.
+_TITLE = "(?:" + "|".join(
+    {"M": r"M(?=\.)", "Sr": r"(?<!\p{Lu}\p{L}{1,20} )Sr"}.get(title, title) for titles in TITLES.values() for title in titles
+) + ")"
 #: A title and the whole name after it, in two groups.
-TITLED = (
-    r"(?<![\p{L}\p{N}])(" + "|".join(_TITLES) + r")\.?\s(?:(?:Dr|Prof)\.? )*" + f"({_NAME_PART}(?: {_NAME_PART}){{0,5}})"
+TITLED = rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})({_TITLE})\.?\s(?:(?:Dr|Prof)\.? )*({_NAME_PART}(?: {_NAME_PART}){{0,5}})"
+# Java wants no counted groups when it looks back.
+_AFTER_TITLE = (
+    r"(?=[\p{Lu}\p{Lo}])(?<=(?:" + "|".join(title for titles in TITLES.values() for title in titles) + r")\.?\s"
+    + r"(?:(?:Dr|Prof)\.? )?" * 2 + r"(?:\p{Lu}\.[ -]?)?" * 3 + f"(?:{_PARTICLE} )?)"
+)
+_GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names) + ")"
+#: A common given name with at most another one, and a surname.
+FULL_NAME = (
+    rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}}){_GIVEN}(?:[ -]{_GIVEN})?(?: {_INITIALS})? (?:{_PARTICLE} )?(?!{_TITLE}\.?\s){_WORD}"
 )
 #: Entities other than names, found in one pass. All begin where no letter or digit is before them.
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(
@@ -84,11 +132,15 @@ ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(
 def _known_names(text: Column) -> Column:
     """``word, kind, identity`` of all words of names that follow a title in ``text``."""
     # Particles and initials aren't among them.
-    words = lambda name: F.filter(F.split(name, " "), lambda w: w.rlike(r"\p{Lu}.") & ~w.contains("."))
-    people = F.arrays_zip(*[F.regexp_extract_all(text, F.lit(TITLED), F.lit(i)).alias(n) for i, n in ((1, "title"), (2, "name"))])
+    words = lambda name: F.filter(F.split(name, " "), lambda w: w.rlike(r"\p{Lu}.|^\p{Lo}") & ~w.contains("."))
+    titled = F.arrays_zip(*[F.regexp_extract_all(text, F.lit(TITLED), F.lit(i)).alias(n) for i, n in ((1, "title"), (2, "name"))])
+    full = F.transform(F.regexp_extract_all(text, F.lit(FULL_NAME), F.lit(0)), lambda n: F.struct(F.lit("").alias("title"), n.alias("name")))
 
     def known(person: Column) -> Column:
-        gender = F.when(person["title"].isin(TITLES["male"]), "male").otherwise("female")
+        given = F.split(person["name"], "[ -]")[0]
+        female = given.isin(GIVEN_NAMES["female"]) | (~given.isin(GIVEN_NAMES["male"]) & given.endswith("a"))
+        told = F.when(person["title"].isin(TITLES["male"]), "male").when(person["title"].isin(TITLES["female"]), "female")
+        gender = F.coalesce(told, F.when(female, "female").otherwise("male"))
         return F.transform(
             words(person["name"]),
             lambda w, i: F.struct(
@@ -98,11 +150,9 @@ def _known_names(text: Column) -> Column:
             ),
         )
 
-    titled = F.lit(False)
-    for title in _TITLES:
-        titled = titled | text.contains(title)
+    likely = text.rlike(rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:{_TITLE}\.?\s|{_GIVEN}[ -])")
     nothing = F.array().cast("array<struct<word: string, kind: string, identity: string>>")
-    return F.when(titled, F.array_distinct(F.flatten(F.transform(people, known)))).otherwise(nothing)
+    return F.when(likely, F.array_distinct(F.flatten(F.transform(F.concat(titled, full), known)))).otherwise(nothing)
 
 
 def _spoken(word: Column) -> Column:
@@ -110,19 +160,35 @@ def _spoken(word: Column) -> Column:
     return F.translate(F.lower(word), "’", "'")
 
 
-def _pattern(names: Column) -> Column:
-    """``ENTITY``, or also the words of ``names``, alone or in a row."""
-    spelled = F.transform(names, lambda n: n["word"])
-    # In reverse order, a longer word comes before its beginning.
-    either = F.reverse(F.array_sort(F.array_distinct(F.concat(spelled, F.transform(spelled, F.upper)))))
-    word = F.concat(F.lit("(?:"), F.regexp_replace(F.array_join(either, "|"), "['’]", "['’]"), F.lit(")"))
-    more = F.concat(F.lit(f"(?: (?:{_INITIALS} |{_PARTICLE} )*"), word, F.lit(r")*(?![\p{L}\p{N}])"))
-    return F.when(F.size(names) > 0, F.concat(F.lit(ENTITY[:-1] + "|"), word, more, F.lit(")"))).otherwise(F.lit(ENTITY))
+def _pattern(names: Column, text: Column) -> Column:
+    """``ENTITY``, or also the words of ``names`` where they stand for people.
+
+    Several words in a row and words after a title always do. Alone, a word does unless it is an
+    ordinary one: one of ``ORDINARY``, or one that ``text`` also has in lower case.
+    """
+
+    def either(words: Column) -> Column:
+        # In reverse order, a longer word comes before its beginning.
+        spelled = F.reverse(F.array_sort(F.array_distinct(F.concat(words, F.transform(words, F.upper)))))
+        return F.concat(F.lit("(?:"), F.regexp_replace(F.array_join(spelled, "|"), "['’]", "['’]"), F.lit(")"))
+
+    def ordinary(word: Column) -> Column:
+        small = F.lower(word)
+        return small.isin(ORDINARY) | ((small != word) & F.regexp_like(text, F.concat(F.lit(r"(?<=\s)"), small, F.lit(r"(?=[\s,;:!?])"))))
+
+    words = F.array_distinct(F.transform(names, lambda n: n["word"]))
+    alone = F.filter(words, lambda w: ~ordinary(w))
+    more = F.concat(F.lit(f"(?: (?:{_INITIALS} |{_PARTICLE} )*"), either(words), F.lit(")"))
+    people = F.concat(
+        F.lit("(?:"), either(words), more, F.lit("+|" + _AFTER_TITLE), either(words),
+        F.when(F.size(alone) > 0, F.concat(F.lit("|"), either(alone))).otherwise(""), F.lit(r")(?![\p{L}\p{N}])"),
+    )
+    return F.when(F.size(names) > 0, F.concat(F.lit(ENTITY[:-1] + "|"), people, F.lit(")"))).otherwise(F.lit(ENTITY))
 
 
 def _searched(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_names``, the ``_pattern`` of their entities, and all entities in ``_found``."""
-    named = docs.withColumn("_names", _known_names(F.col("text"))).withColumn("_pattern", _pattern(F.col("_names")))
+    named = docs.withColumn("_names", _known_names(F.col("text"))).withColumn("_pattern", _pattern(F.col("_names"), F.col("text")))
     # Only texts with a digit, an @ or a name are searched.
     likely = F.col("text").rlike("[0-9@]") | (F.size("_names") > 0)
     found = F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))
@@ -204,15 +270,15 @@ def _value(kind: Column, identity: Column, tries: Column, key: str) -> Column:
     brand = F.when(n < 16, F.substring(identity, 1, 2)).otherwise("")
     body = F.concat(brand, F.substr(digits, F.lit(1), n - 1 - F.length(brand)))
     valid = F.substr(identity, n, F.lit(1)) == _luhn(F.substr(identity, F.lit(1), n - 1))
-    script = F.when(identity.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    script = F.coalesce(*[F.when(identity.rlike(rf"\p{{Is{s.capitalize()}}}"), s) for s in SYLLABLES if s != "latin"], F.lit("latin"))
     syllables = F.create_map(*[F.lit(x) for s, all_ in SYLLABLES.items() for i, y in enumerate(all_) for x in (f"{s}{i:x}", y)])
     spoken = lambda start, n: F.array_join(
         F.transform(F.split(F.substr(code, F.lit(start), n), ""), lambda c: F.element_at(syllables, F.concat(script, c))), ""
     )
-    given = F.create_map(*[x for (s, g), names in GIVEN_NAMES.items() for x in (F.lit(f"{s} {g}"), F.array(*map(F.lit, names)))])
-    first = F.element_at(F.element_at(given, F.concat_ws(" ", script, kind)), byte(31) % 8 + 1)
+    endings = F.create_map(*[F.lit(x) for s, pair in ENDINGS.items() for g, y in zip(("male", "female"), pair) for x in (f"{s} {g}", y)])
     # Names get longer with each try, so that there are enough of them.
-    longer = F.when(tries > 0, spoken(11, tries)).otherwise("")
+    surname = spoken(1, tries + F.when(script.isin("han", "hangul"), 2).otherwise(5))
+    given = F.concat(spoken(31, tries + F.when(script.isin("han", "hangul"), 2).otherwise(3)), F.element_at(endings, F.concat_ws(" ", script, kind)))
     kept = F.when(kind == "account", 4).otherwise(F.length(F.regexp_extract(identity, f"^(?:{KEY_START}|A[KS]IA)", 0)))
 
     def alike(c: Column, i: Column) -> Column:
@@ -230,8 +296,8 @@ def _value(kind: Column, identity: Column, tries: Column, key: str) -> Column:
     country = F.regexp_extract(identity, COUNTRY_CODE, 0)
     return (
         F.when(kind == "email", F.concat(F.substring(letters, 1, 10), F.lit("@"), F.substring(letters, 11, 8), F.lit(".example.com")))
-        .when(kind == "surname", spoken(1, tries + 5))
-        .when(kind.isin("male", "female"), F.concat(F.lower(first), longer))
+        .when(kind == "surname", surname)
+        .when(kind.isin("male", "female"), given)
         .when(kind == "secret", F.substr(F.repeat(code, F.ceil(n / 64).cast("int")), F.lit(1), n))
         .when(kind == "key", same_form)
         .when(kind == "account", _account(F.substring(identity, 1, 2), F.substr(same_form, F.lit(5), n)))
