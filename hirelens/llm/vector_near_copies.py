@@ -30,9 +30,10 @@ def near_copies(table: DataFrame, cosine: float = 0.9) -> DataFrame:
 
     Equal vectors are one vector that counts several times. Unit vectors within the cosine lie
     within a distance r of each other. Each vector belongs to the cell of its nearest pivot p
-    and is also sent to every cell q that it could have a neighbour in: by the triangle
-    inequality only those whose border with p is at most r away. So each cell finds all links
-    of its own vectors by itself. Cells with many vectors are cut into parts.
+    and is a guest in every earlier cell q that it could have a neighbour in: by the triangle
+    inequality only those whose border with p is at most r away. So the earlier cell of two
+    linked vectors finds their link, and no pair is compared twice. Cells with many vectors are
+    cut into parts.
     """
     whole = finite_vectors(table, "vec_id", "embedding").where(F.exists("vector", lambda x: x != 0))
     groups = stored(
@@ -56,7 +57,9 @@ def near_copies(table: DataFrame, cosine: float = 0.9) -> DataFrame:
     firsts = whole.join(groups, ["dim", "vector"]).select("vec_id", "first")
     links = found.where("links is null").select(F.col("first").alias("a"), F.col("other").alias("b"))
     reached = connected_components(links.union(firsts))
-    counts = found.groupBy("first").agg(F.sum("links").alias("links"))
+    among_copies = groups.where("copies > 1").select("first", F.col("copies") - 1)
+    counts = found.where("links > 0").select("first", "links").union(among_copies)
+    counts = counts.groupBy("first").agg(F.sum("links").alias("links"))
     linked = firsts.join(counts, "first").groupBy("vec_id").agg(F.max("links").alias("links"))
     return (
         table.select(F.col("vec_id").cast("long").alias("vec_id"))
@@ -94,7 +97,7 @@ def _joined(groups: DataFrame, pivots: dict[int, np.ndarray], cosine: float) ->
                 home = near.argmax(axis=1)
                 # The distance from a unit vector to the border between its pivot and another one.
                 border = (near[np.arange(len(home)), home][:, None] - near) / gaps[home]
-                row, cell = np.nonzero(border <= reach)
+                row, cell = np.nonzero((border <= reach) & (np.arange(border.shape[1]) <= home[:, None]))
                 columns = [rows.column(c).take(pa.array(row)) for c in ("first", "copies", "dim", "vector")]
                 yield pa.RecordBatch.from_arrays(
                     [*columns, pa.array(cell.astype(np.int32)), pa.array(home[row] == cell)],
@@ -107,56 +110,62 @@ def _joined(groups: DataFrame, pivots: dict[int, np.ndarray], cosine: float) ->
         )
     )
     sizes = placed.groupBy("dim", "cell").agg(
-        F.ceil(F.count(F.when(F.col("home"), 1)) / PART).cast("int").alias("rows"),
-        F.ceil(F.count("*") / PART).cast("int").alias("columns"),
+        F.ceil(F.count(F.when(F.col("home"), 1)) / PART).cast("int").alias("own_parts"),
+        F.ceil(F.count(F.when(~F.col("home"), 1)) / PART).cast("int").alias("guest_parts"),
     )
-    cut = placed.join(F.broadcast(sizes), ["dim", "cell"])  # one row per pivot, of which there are few
-
-    def part(of: str):
-        return F.pmod(F.xxhash64("first"), F.col(of)).cast("int")
-
-    def each(of: str):
-        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
-
-    own = cut.where("home").withColumn("i", part("rows")).withColumn("j", each("columns"))
-    others = cut.where("rows > 0").withColumn("j", part("columns")).withColumn("i", each("rows"))
+    # One row per pivot, of which there are few. The parts of a cell's own vectors come before those of its guests.
+    cut = placed.join(F.broadcast(sizes.where("own_parts > 0")), ["dim", "cell"]).withColumn(
+        "part",
+        F.when(F.col("home"), F.pmod(F.xxhash64("first"), F.col("own_parts")))
+        .otherwise(F.col("own_parts") + F.pmod(F.xxhash64("first"), F.col("guest_parts")))
+        .cast("int"),
+    )
+    # Task i, j compares part i, which holds own vectors, with part j, which is the same or a later one.
+    later = F.sequence("part", F.col("own_parts") + F.col("guest_parts") - 1)
+    earlier = F.sequence(F.lit(0), F.least("part", "own_parts") - 1)
     keys, columns = ["dim", "cell", "i", "j"], ["first", "copies", "vector"]
-    both = own.select(*keys, *columns, F.lit(True).alias("own")).union(others.select(*keys, *columns, F.lit(False)))
+    left = cut.where("home").withColumn("i", F.col("part")).withColumn("j", F.explode(later))
+    right = cut.where("part > 0").withColumn("j", F.col("part")).withColumn("i", F.explode(earlier))
+    both = left.select(*keys, *columns, F.lit(True).alias("left")).union(right.select(*keys, *columns, F.lit(False)))
 
-    def linked(rows: pa.Table) -> pa.Table:
-        own = rows.column("own")
-        return _links(rows.filter(own), rows.filter(pc.invert(own)), cosine)
+    def linked(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        left = rows.column("left")
+        others = None if key[2] == key[3] else rows.filter(pc.invert(left))
+        return _links(rows.filter(left), others, cosine)
 
     return both.groupBy(*keys).applyInArrow(linked, "first long, other long, links long")
 
 
-def _links(own: pa.Table, others: pa.Table, cosine: float) -> pa.Table:
-    """How many rows each vector of ``own`` is linked with in ``others``, and links that connect them."""
-    ids = [t.column("first").to_numpy() for t in (own, others)]
-    if not len(ids[0]) or not len(ids[1]):
-        return pa.table({c: pa.array([], pa.int64()) for c in ("first", "other", "links")})
-    nodes, node = np.unique(np.concatenate(ids), return_inverse=True)
-    one, other = node[: len(ids[0])], node[len(ids[0]) :]
-    left, right = (_unit(matrix(t.column("vector"))) for t in (own, others))
-    copies = others.column("copies").to_numpy().astype(np.float64)
-    local, counts = LocalComponents(len(nodes)), np.zeros(len(one), dtype=np.int64)
-    itself = np.isin(one, other)
-    for at in range(0, len(one), 512):
-        rows = slice(at, at + 512)
-        near = left[rows] @ right.T >= cosine
-        near |= one[rows, None] == other  # a vector is linked with its own copies, however the cosine is rounded
-        busy = np.flatnonzero(near.sum(axis=1) > itself[rows])
-        counts[rows] = near @ copies
-        near = near[busy] & (local.label[one[rows][busy], None] != local.label[other])
-        a, b = np.nonzero(near)
-        local.merge(one[rows][busy][a], other[b])
-    counts -= itself
-    joined = np.flatnonzero(local.label != np.arange(len(nodes)))
-    none = pa.nulls(len(joined), pa.int64())
+def _links(left: pa.Table, right: pa.Table | None, cosine: float) -> pa.Table:
+    """How many rows each vector is linked with on the other side, and links that connect them.
+
+    Without ``right``, the vectors of ``left`` are compared with each other. Single precision finds
+    the vectors that may have a link, whose cosines are then computed in double precision.
+    """
+    rows = left if right is None else pa.concat_tables([left, right])
+    ids, copies = rows.column("first").to_numpy(), rows.column("copies").to_numpy().astype(np.float64)
+    unit = _unit(matrix(rows.column("vector")))
+    rough, slack = unit.astype(np.float32), (unit.shape[1] + 4) * 2.0**-23  # twice the largest rounding error
+    local, counts = LocalComponents(len(ids)), np.zeros(len(ids))
+    for at in range(0, len(left), 512):
+        block = np.arange(at, min(at + 512, len(left)))
+        after = at if right is None else len(left)
+        dots = rough[block] @ rough[after:].T
+        if right is None:
+            dots[np.tril_indices(len(block))] = -1  # each pair once, and no vector with itself
+        busy = block[dots.max(axis=1, initial=-1) >= cosine - slack]
+        near = unit[busy] @ unit[after:].T >= cosine
+        if right is None:
+            near &= np.arange(after, len(ids)) > busy[:, None]
+        counts[busy] += near @ copies[after:]
+        counts[after:] += copies[busy] @ near
+        a, b = np.nonzero(near & (local.label[busy][:, None] != local.label[after:]))
+        local.merge(busy[a], after + b)
+    counted, joined = np.flatnonzero(counts), np.flatnonzero(local.label != np.arange(len(ids)))
     return pa.table(
         {
-            "first": pa.array(np.concatenate([ids[0], nodes[joined]])),
-            "other": pa.chunked_array([pa.nulls(len(one), pa.int64()), pa.array(nodes[local.label[joined]])]),
-            "links": pa.chunked_array([pa.array(counts), none]),
+            "first": pa.array(np.concatenate([ids[counted], ids[joined]])),
+            "other": pa.chunked_array([pa.nulls(len(counted), pa.int64()), pa.array(ids[local.label[joined]])]),
+            "links": pa.chunked_array([pa.array(counts[counted].astype(np.int64)), pa.nulls(len(joined), pa.int64())]),
         }
     )
