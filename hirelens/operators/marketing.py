@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions import as_count, month_start, ratio, rounded, week_start
 from hirelens.functions.columns import sorted_small
+from hirelens.operators.models import annual_contract_value
 
 # The named paid advertising channels; partner job boards are reported on their own.
 PAID_AD_CHANNELS = ("LinkedIn Ads", "Google Ads", "Meta Ads")
@@ -142,3 +143,30 @@ def marketing_restatements(m: DataFrame) -> DataFrame:
         (F.col("_last.ad_spend_usd") - F.col("_first.ad_spend_usd")).cast("decimal(11,2)").alias("spend_change_usd"),
         (F.col("_last.leads") - F.col("_first.leads")).alias("leads_change"),
     )
+
+
+def channel_roi(monthly: DataFrame, stg_v: DataFrame) -> DataFrame:
+    """``marketing_channel, ad_spend_usd, deals_closed, revenue_usd, roi_pct``: what each channel's spend brings in.
+
+    ``monthly`` is the marketing mart. Vacancies and channels have only the calendar in common, so the
+    annual value of a month's filled vacancies is shared out by the deals that each channel closed
+    in that month. Revenue of months without deals belongs to no channel. Both sides shrink to
+    one row per month, or month and channel, before they are joined.
+    """
+    placed = stg_v.where(F.col("is_filled") & F.col("filled_date").isNotNull())
+    revenue = placed.groupBy(F.trunc("filled_date", "month").alias("spend_month")).agg(
+        F.sum(annual_contract_value()).cast("double").alias("revenue")
+    )
+    deals = monthly.groupBy("spend_month").agg(F.sum("deals_closed").alias("all_deals"))
+    part = F.col("revenue") * F.try_divide("deals_closed", "all_deals")
+    per_channel = (
+        monthly.join(deals.join(revenue, "spend_month"), "spend_month", "left")
+        .groupBy("marketing_channel")
+        .agg(
+            F.sum("ad_spend_usd").cast("decimal(20,2)").alias("ad_spend_usd"),
+            F.sum("deals_closed").alias("deals_closed"),
+            F.coalesce(F.sum(part), F.lit(0.0)).alias("revenue_usd"),
+        )
+    )
+    spend = F.col("ad_spend_usd").cast("double")
+    return per_channel.withColumn("roi_pct", F.try_divide(100 * (F.col("revenue_usd") - spend), spend))

@@ -327,4 +327,14 @@ MODEL_DESCRIPTIONS: dict[str, dict[str, str]] = {
         "lead_qualification_rate_pct": "Qualified over leads, percent, 1 decimal",
         "qualified_to_deal_rate_pct": "Deals over qualified leads, percent, 1 decimal",
     },
+    "vacancy_kpi_cube": {
+        "grouped_by": "The dimensions of the row's grouping, joined by commas; the others are null",
+        "vacancies_opened": "Vacancies, repeated rows included",
+        "clients": "Different client names",
+        "vacancies_filled": "Those that were filled",
+        "fill_rate_pct": "Filled over opened, percent, 1 decimal",
+        "median_days_to_fill": "Median days to fill over filled vacancies",
+        "avg_days_to_fill": "Mean days to fill over filled vacancies, 1 decimal",
+        "revenue_generated_usd": "Sum of annual contract value, USD",
+    },
 }

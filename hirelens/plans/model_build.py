@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import checks, models
+from hirelens.operators.kpi_cube import vacancy_kpi_cube as make_cube
 from hirelens.sources import run_folder, publish_layers, read_table
 
 
@@ -109,3 +110,16 @@ def dim_client_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The client scorecard mart as stored by the build."""
     location = os.path.join(run_folder(spark, "model_build/dim_client_performance", tables_dir), "marts")
     return build_models(spark, tables_dir, location, only=("dim_client_performance",))["dim_client_performance"]
+
+
+def vacancy_kpi_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vacancy KPIs for every combination of dashboard filters, as stored for lookups.
+
+    Its files are sorted by grouping, so a lookup (``kpi_cube.cube_view``) skips the pages of other groupings.
+    """
+    _, marts = make_models(*[read_table(spark, tables_dir, name) for name in SOURCES])
+    cube = make_cube(marts["fct_vacancies"])
+    ordered = cube.repartition("grouped_by", "opened_month").sortWithinPartitions("grouped_by", "opened_month")
+    location = os.path.join(run_folder(spark, "model_build/vacancy_kpi_cube", tables_dir), "marts")
+    stored = publish_layers(spark, {}, {"vacancy_kpi_cube": ordered}, location, models.MODEL_DESCRIPTIONS)
+    return stored["vacancy_kpi_cube"]

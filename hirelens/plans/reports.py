@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import checks, dashboard, kpis, marketing, models, profiling, rankings, workload
+from hirelens.operators import checks, dashboard, kpis, marketing, models, profiling, rankings, status_history, workload
 from hirelens.sources import check_stored_types, read_table
 
 # The marketing period the funnel audits cover: the first half of 2026.
@@ -29,6 +29,10 @@ WORKLOAD_LAST = dt.date(2026, 6, 1)
 # Day up to which the report on unfilled vacancies looks.
 UNFILLED_AS_OF = dt.date(2026, 6, 30)
 
+# Last day that the revenue forecast knows of, and the months it looks ahead.
+FORECAST_AS_OF = dt.date(2026, 6, 30)
+FORECAST_MONTHS = 3
+
 
 def _v(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vacancies")
@@ -343,3 +347,29 @@ def marketing_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_funnel_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The channel funnel over the latest report of each day and channel."""
     return marketing.channel_funnel_latest(_m(spark, tables_dir))
+
+
+def channel_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return on ad spend per marketing channel, with revenue shared out by deals."""
+    monthly = models.fct_marketing_performance(models.stg_marketing_leads(_m(spark, tables_dir)))
+    return marketing.channel_roi(monthly, models.stg_vacancies(_v(spark, tables_dir)))
+
+
+def new_mrr_forecast(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = FORECAST_AS_OF, months: int = FORECAST_MONTHS
+) -> DataFrame:
+    """Fills and new monthly revenue to expect from today's open vacancies, next to what came."""
+    changes = read_table(spark, tables_dir, "vacancy_status_changes")
+    return workload.new_mrr_forecast(_v(spark, tables_dir), changes, as_of, months)
+
+
+def status_history_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vacancies that contradict their status history, and ids that only one table has."""
+    changes = read_table(spark, tables_dir, "vacancy_status_changes")
+    return status_history.status_history_reconciliation(_v(spark, tables_dir), changes)
+
+
+def time_to_fill_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean days to fill per role, split into open, on-hold and closed days."""
+    changes = read_table(spark, tables_dir, "vacancy_status_changes")
+    return status_history.time_to_fill_breakdown(_v(spark, tables_dir), changes)
