@@ -31,15 +31,20 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+def require_byte_level(tokenizer: dict) -> None:
+    """Raise an error unless the tokenizer is byte-level BPE that takes texts as they are."""
+    if tokenizer["model"]["type"] != "BPE" or (tokenizer.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
+        raise ValueError("not a byte-level BPE tokenizer")
+    if tokenizer.get("normalizer") or tokenizer["pre_tokenizer"].get("add_prefix_space"):
+        raise ValueError("normalizers and added spaces aren't supported")
+
+
 class BytePairCodec:
     """Encodes and decodes as a byte-level BPE tokenizer file says."""
 
     def __init__(self, tokenizer: dict):
+        require_byte_level(tokenizer)
         model = tokenizer["model"]
-        if model["type"] != "BPE" or (tokenizer.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
-            raise ValueError("not a byte-level BPE tokenizer")
-        if tokenizer.get("normalizer") or tokenizer["pre_tokenizer"].get("add_prefix_space"):
-            raise ValueError("normalizers and added spaces aren't supported")
         characters, vocabulary = byte_characters(), model["vocab"]
         self.added = {t["content"]: t["id"] for t in tokenizer.get("added_tokens", [])}
         self.size = 1 + max([*vocabulary.values(), *self.added.values()])

@@ -13,6 +13,7 @@ The most frequent 256 ids of a block take one byte each. Integers are little-end
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Iterable, Iterator
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hirelens.llm.batches import by_bytes
-from hirelens.llm.byte_pairs import byte_characters
+from hirelens.llm.byte_pairs import byte_characters, require_byte_level
 from hirelens.llm.text_pieces import WORDS, PieceEncoder
 
 #: Ids after which a block ends with its current document.
@@ -97,7 +98,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> None
     same ``doc_id`` all stay, next to each other.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
+        content = file.read()
+    require_byte_level(json.loads(content))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(content)
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, file = _library_encoder(tokenizer.value), TaskContext.get().partitionId()

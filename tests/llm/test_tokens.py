@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from hirelens.llm import byte_pairs, token_files
@@ -35,3 +37,16 @@ def test_files_hold_all_documents_in_order(spark, odd_docs, tokenizer_file, scra
         assert (row.doc_id, row.start, row.n_tokens) == (doc.doc_id, start, len(ids))
         assert np.frombuffer(row.ids, "<u4").tolist() == ids
         start += len(ids)
+
+
+@pytest.mark.parametrize("change", [{"normalizer": {"type": "NFC"}}, {"pre_tokenizer": None}])
+def test_tokenizers_that_alter_texts_are_refused(odd_docs, tokenizer_file, scratch, change):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        altered = json.load(file) | change
+    path = os.path.join(scratch, "altered.json")
+    with open(path, "w", encoding="utf-8") as file:
+        json.dump(altered, file)
+    with pytest.raises(ValueError):
+        token_files.write_token_files(odd_docs, path, os.path.join(scratch, "ids"))
+    with pytest.raises(ValueError):
+        byte_pairs.encode(odd_docs, path)
