@@ -93,3 +93,20 @@ def test_cube_answers_filtered_views(spark):
     assert kpi_cube.cube_view(cube).first().vacancies_opened == 3
     with pytest.raises(ValueError):
         kpi_cube.cube_view(cube, "client_name")
+
+
+def test_cube_counts_clients_once_without_copying_their_names(spark):
+    columns = [*kpi_cube.DIMENSIONS, "client_name", "is_filled", "days_to_fill", "annual_contract_value_usd"]
+    types = "opened_month date, department string, source_channel string, recruiter_team string, candidate_country string, client_name string, is_filled boolean, days_to_fill int, annual_contract_value_usd decimal(20,2)"
+    places = [("Data", "Chile"), ("Data", "Peru"), (None, "Chile"), ("Data", "Chile"), (None, None)]
+    clients = ["Acme", "Acme", "Acme", "Orbit", None]
+    rows = [(None, d, "Referral", "North", c, client, False, None, None) for (d, c), client in zip(places, clients)]
+    cube = kpi_cube.vacancy_kpi_cube(spark.createDataFrame(rows, types).select(*columns))
+    # Each vacancy goes into 32 groupings; its client's name must not.
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    expands = [line for line in plan.splitlines() if "Expand [" in line]
+    assert expands and not any("client_name" in line for line in expands)
+    found = {(r.grouped_by, r.department, r.candidate_country): r.clients for r in cube.collect()}
+    assert found["", None, None] == 2
+    assert [found["department", d, None] for d in ("Data", None)] == [2, 1]
+    assert [found["candidate_country", None, c] for c in ("Chile", "Peru", None)] == [2, 1, 0]
