@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -93,7 +93,7 @@ def validate_rows(df: DataFrame) -> DataFrame:
     return df.withColumn("_issues", issue_list()).withColumn("_valid", F.size("_issues") == 0)
 
 
-def validate_export(raw: DataFrame, per_file: bool = False) -> DataFrame:
+def validate_export(raw: DataFrame, per_file: bool = False, mark_latest: bool = False, lines_once: bool = False) -> DataFrame:
     """Trim, keep the first row per trimmed id, normalize and validate the raw export.
 
     Returns one row per trimmed ``vacancy_id`` (per file and id with ``per_file``) with the
@@ -102,15 +102,31 @@ def validate_export(raw: DataFrame, per_file: bool = False) -> DataFrame:
     keeps the first row; the other fields are trimmed and normalized after it, on the
     surviving rows and with the parallelism of the shuffle rather than of the input
     splits. Trimming commutes with choosing the row, so the result is the same.
+
+    Most ids have few rows, so reducing them before the shuffle would sort, and spill, every input
+    split for little. They are shuffled once by id instead. Rows without an id may be many and
+    are reduced before the shuffle. With ``mark_latest``, ``_latest`` tells each id's valid row
+    from the last file by name that has one. With ``lines_once`` copies of a line count as one row.
     """
     keyed = raw.select(*schemas.CLEAN_COLUMNS).withColumns(
         {c: strip_space(F.coalesce(F.col(c), F.lit(""))) for c in ("vacancy_id", "source_file")}
     )
-    keys = ["source_file", "vacancy_id"] if per_file else ["vacancy_id"]
-    first = dedupe_keep_first(keyed, keys, FILE_ORDER, count_as="_copies")
+    keys = ["vacancy_id", "source_file"] if per_file else ["vacancy_id"]
     text_cols = [c for c in schemas.RAW_TEXT_COLUMNS if c != "vacancy_id"]
-    cleaned = normalize_dates(normalize_money(normalize_names(trim_strings(first, text_cols))))
-    return validate_rows(cleaned).select(*schemas.CLEAN_COLUMNS, "_valid", "_issues", "_copies")
+    latest = F.max(F.when(F.col("_valid"), F.col("source_file"))).over(Window.partitionBy("vacancy_id"))
+
+    def validate(rows: DataFrame) -> DataFrame:
+        if lines_once:
+            rows = rows.dropDuplicates(["vacancy_id", *FILE_ORDER])
+        first = dedupe_keep_first(rows, keys, FILE_ORDER, count_as="_copies")
+        cleaned = normalize_dates(normalize_money(normalize_names(trim_strings(first, text_cols))))
+        validated = validate_rows(cleaned).select(*schemas.CLEAN_COLUMNS, "_valid", "_issues", "_copies")
+        if mark_latest:
+            validated = validated.withColumn("_latest", F.col("_valid") & F.col("source_file").eqNullSafe(latest))
+        return validated
+
+    named = F.col("vacancy_id") != ""
+    return validate(keyed.where(named).repartition("vacancy_id")).unionByName(validate(keyed.where(~named)))
 
 
 def validated_rows(validated: DataFrame) -> DataFrame:

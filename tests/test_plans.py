@@ -67,3 +67,8 @@ def test_revenue_by_month_equals_revenue_by_channel(spark, small_tables):
         r["actual_value"] or 0 for r in metrics.where("check_name = 'channel' and metric_name = 'revenue_usd'").collect()
     )
     assert by_month == by_channel
+
+
+def test_cleaning_sorts_rows_with_an_id_only_after_their_shuffle(spark, small_tables):
+    plan = _plan(cleaning.validate_export(read_table(spark, small_tables, "vacancies_raw")))
+    assert "REPARTITION_BY_COL" in plan
