@@ -38,7 +38,7 @@ def run_quality_gate(
 ) -> dict[str, DataFrame]:
     """Clean one run's raw rows and write its outputs under ``location``.
 
-    Writes ``validated`` (Parquet), ``clean`` and ``invalid`` rows (JSON Lines) and the
+    Writes ``validated`` (Parquet), ``clean`` and ``invalid`` rows (gzipped JSON Lines) and the
     one-line ``report`` (JSON, null fields kept); a rerun replaces all of them. Returns
     the four outputs as DataFrames over the stored validated rows.
     """
@@ -46,8 +46,8 @@ def run_quality_gate(
     clean = cleaning.valid_records(validated)
     invalid = cleaning.invalid_records(validated)
     report = cleaning.quality_report(validated, source_file, executed_at)
-    write_json(clean, os.path.join(location, "clean"))
-    write_json(invalid, os.path.join(location, "invalid"))
+    write_json(clean, os.path.join(location, "clean"), "gzip")
+    write_json(invalid, os.path.join(location, "invalid"), "gzip")
     write_json(report, os.path.join(location, "report"))
     return {"validated": cleaning.validated_rows(validated), "clean": clean, "invalid": invalid, "report": report}
 
@@ -81,7 +81,7 @@ def run_quality_gate_on_csv(
 def run_quality_gate_per_file(raw: DataFrame, location: str) -> dict[str, DataFrame]:
     """Clean each export file alone and write each file's clean rows and report.
 
-    Clean rows are written per export file under ``clean/_file=<file>``; the reports are
+    Clean rows are written per export file under ``clean/_file=<file>``, gzipped; the reports are
     one JSON Lines dataset, ``reports``, one line per export file. Nothing carries over
     between files, so an id seen in an earlier file is not a duplicate.
     """
@@ -92,7 +92,7 @@ def run_quality_gate_per_file(raw: DataFrame, location: str) -> dict[str, DataFr
     # write makes few files per export file, and still splits one very large export file
     # over several tasks.
     by_file = clean.withColumn("_file", F.col("source_file")).repartitionByRange("_file", "line_no")
-    json_writer(by_file).partitionBy("_file").json(os.path.join(location, "clean"))
+    json_writer(by_file, "gzip").partitionBy("_file").json(os.path.join(location, "clean"))
     json_writer(reports).json(os.path.join(location, "reports"))
     return {"validated": validated, "clean": clean, "reports": reports}
 

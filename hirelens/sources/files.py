@@ -125,20 +125,22 @@ def load_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_json(df: DataFrame, path: str) -> None:
+def write_json(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write rows as JSON Lines, replacing earlier output and keeping null fields.
 
     JSON Lines lets every task write its own part file; the rows are not gathered into one
-    array on one machine. Timestamps keep their microseconds.
+    array on one machine. Timestamps keep their microseconds. ``compression`` is a codec such as
+    ``gzip``, which Spark's reader recognises by the files' names.
     """
-    json_writer(df).json(path)
+    json_writer(df, compression).json(path)
 
 
-def json_writer(df: DataFrame):
+def json_writer(df: DataFrame, compression: str = "none"):
     """A ``DataFrameWriter`` for JSON Lines that replaces earlier output and keeps nulls."""
     return (
         df.write.mode("overwrite")
         .option("ignoreNullFields", False)
+        .option("compression", compression)
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
     )
 

@@ -126,6 +126,8 @@ def test_report_counts_and_laws(spark, small_tables, raw_records, scratch):
     assert report["total_monthly_revenue_usd"] == int(revenue.quantize(Decimal(1), rounding=ROUND_HALF_UP))
     assert report["executed_at"] == dt.datetime(2026, 7, 6, 22, 15, 5)
     # The written outputs read back with the same rows; null fields are kept in the JSON.
+    parts = [f for f in os.listdir(os.path.join(scratch, "clean")) if f.startswith("part-")]
+    assert parts and all(f.endswith(".json.gz") for f in parts)
     clean_json = spark.read.schema(out["clean"].schema).json(os.path.join(scratch, "clean"))
     assert rows_of(clean_json) == rows_of(out["clean"])
     first_line = next(
