@@ -12,12 +12,12 @@ from hirelens.plans.export_store import applied_exports
 def merge_latest(rows: DataFrame) -> DataFrame:
     """One row per vacancy id: the one from the greatest ``(source_file, line_no)``.
 
-    The choice is a ``max`` over a struct led by the file name, combined map-side, so an
-    id held by many rows never gathers in one task.
+    The choice is a ``max`` over a struct led by the file name. ``rows`` has at most one row per file
+    and id, so rows are shuffled by id as they are, without sorting every input split before.
     """
     rest = [c for c in schemas.CLEAN_COLUMNS if c not in ("vacancy_id", "source_file", "line_no")]
     latest = F.max(F.struct("source_file", "line_no", *rest)).alias("_row")
-    return rows.groupBy("vacancy_id").agg(latest).select(
+    return rows.repartition("vacancy_id").groupBy("vacancy_id").agg(latest).select(
         "vacancy_id", *[F.col(f"_row.{c}").alias(c) for c in schemas.CLEAN_COLUMNS if c != "vacancy_id"]
     ).select(*schemas.CLEAN_COLUMNS)
 
@@ -27,4 +27,4 @@ def vacancy_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     An invalid row never replaces or deletes a valid one, and a file delivered late ranks by its name.
     """
-    return merge_latest(applied_exports(spark, tables_dir).clean_rows())
+    return merge_latest(applied_exports(spark, tables_dir).latest_rows())

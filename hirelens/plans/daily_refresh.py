@@ -26,7 +26,7 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, outputs: JobOutputs)
     failing test doesn't stop the refresh; its result is kept with the marts it belongs to.
     """
     run = outputs.new_run()
-    current = merge_latest(applied_exports(spark, tables_dir).clean_rows())
+    current = merge_latest(applied_exports(spark, tables_dir).latest_rows())
     cleaning.typed_vacancies(current).write.parquet(os.path.join(run, "vacancies"))
     vacancies = spark.read.schema(schemas.VACANCIES).parquet(os.path.join(run, "vacancies"))
     views, marts = make_models(vacancies, *[read_table(spark, tables_dir, name) for name in ("recruiters", "marketing_leads")])

@@ -17,7 +17,7 @@ import sys
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from hirelens import schemas
 from hirelens.functions import strip_space, text
@@ -27,6 +27,7 @@ from hirelens.sources import code_signature, job_folder, read_table
 VALIDATED = StructType(
     [*schemas.CLEAN_ROWS.fields, StructField("_valid", schemas.FLAG), StructField("_issues", schemas.ISSUES), StructField("_copies", LongType())]
 )
+_STORED = StructType([*VALIDATED.fields, StructField("_latest", BooleanType())])
 _FILES = "source_file string, n_rows long, delivered_at timestamp"
 
 
@@ -85,13 +86,26 @@ class ExportStore:
         """Each export file's valid rows."""
         return cleaning.valid_records(self.rows())
 
-    def apply(self, raw: DataFrame, batch: int | None = None) -> int | None:
+    def latest_rows(self) -> DataFrame:
+        """Valid rows with the last one, by file name, of every vacancy, and few others.
+
+        Each batch has marked its last valid row of a vacancy. Where one of its files has been cleaned
+        again since, another row may be the last, so all rows of that batch count.
+        """
+        files = self.files().select("source_file", "batch")
+        replaced = self.all_files().join(files, ["source_file", "batch"], "left_anti").select("batch").distinct()
+        unsure = F.col("_latest").isNull() | F.col("batch").isin([row.batch for row in replaced.collect()])
+        rows = read_batches(self.spark, self._part("rows"), _STORED).where(F.col("_valid") & (F.col("_latest") | unsure))
+        return cleaning.valid_records(rows.join(files, ["source_file", "batch"], "left_semi"))
+
+    def apply(self, raw: DataFrame, batch: int | None = None, lines_once: bool = False) -> int | None:
         """Clean the files of ``raw`` that are new or have changed; returns the last batch.
 
         ``raw`` has all rows of each of its files so far. A file has changed when its number of
         rows or its last delivery differs from when it was last cleaned, so applying a file again
         does nothing, and a stopped run goes on with what is missing. ``batch`` numbers the new
         batch, for callers that may repeat one; by default it follows the last.
+        With ``lines_once`` a line that ``raw`` has more than once counts as one row of its file.
         """
         last = self.latest_batch()
         batch = (0 if last is None else last + 1) if batch is None else batch
@@ -107,7 +121,8 @@ class ExportStore:
         if n_files == 0:
             return last
         changed = named.join(pending.select(F.col("source_file").alias("_file")), "_file", "left_semi").drop("_file")
-        cleaning.validate_export(changed, per_file=True).write.mode("overwrite").parquet(self._part("rows", batch))
+        cleaned = cleaning.validate_export(changed, per_file=True, mark_latest=True, lines_once=lines_once)
+        cleaned.write.mode("overwrite").parquet(self._part("rows", batch))
         self._commit(batch, n_files)
         return batch
 

@@ -187,3 +187,14 @@ def test_merge_latest_keeps_greatest_file_then_line(spark):
     ]
     df = spark.createDataFrame([Row(**r) for r in rows], schemas.CLEAN_ROWS)
     assert [r["status"] for r in merge_latest(df).collect()] == ["c"]
+
+
+def test_current_state_reads_one_row_of_each_vacancy(spark, scratch):
+    files = _files(spark)
+    store = _applied(spark, os.path.join(scratch, "latest"), [r for rows in files.values() for r in rows])
+    latest = [("V1", B, "Filled"), ("V2", A, "Open"), ("V3", LATE, "Open")]
+    assert _summary(store.latest_rows()) == latest
+    # V1 is no longer in its last file, so the row before holds again.
+    moved = [Row(**{**files[B][1].asDict(), "extracted_at": dt.datetime(2026, 2, 1)})]
+    store.apply(_frame(spark, moved))
+    assert _summary(merge_latest(store.latest_rows())) == [("V1", A, "Open"), *latest[1:]]
