@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from hirelens import schemas
+from hirelens.functions import strip_space
 from hirelens.operators import cleaning
 from hirelens.plans.export_store import ExportStore, read_batches
 from hirelens.sources.files import json_writer
@@ -30,27 +30,29 @@ def read_exports(spark: SparkSession, landing: str, max_files_per_trigger: int |
 def process_batch(batch: DataFrame, batch_id: int, output: str, publish: bool = True) -> None:
     """Clean every export file that the micro-batch has rows of; with ``publish`` write clean rows and reports.
 
-    The rows are kept first, in a folder for each export day, so that only the days concerned are
-    read again. Each file is then cleaned from all its rows so far, with a line that was delivered
-    twice counted once. Outputs go to ``<output>/<part>/batch=<id>`` and replace what a replay of
-    the same batch wrote before.
+    The rows are kept first. Each file is then cleaned from all its rows so far, with a line that was
+    delivered twice counted once; only earlier batches that had rows of the same files are read
+    again. Outputs go to ``<output>/<part>/batch=<id>`` and replace what a replay of the same batch
+    wrote before.
     """
     spark = batch.sparkSession
     received = os.path.join(output, "received")
-    day = F.coalesce(F.nullif(F.regexp_extract("source_file", r"\d{4}-\d{2}-\d{2}", 0), F.lit("")), F.lit("none"))
-    batch.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(os.path.join(received, f"batch={batch_id}"))
-    rows = read_batches(spark, received, StructType([*schemas.VACANCIES_RAW.fields, StructField("day", StringType())]))
-    files = rows.where(F.col("batch") == batch_id).select("day", "source_file").distinct()
-    days = [row.day for row in files.select("day").distinct().collect()]  # calendar days, however many rows there are
-    if not days:
+    batch.write.mode("overwrite").parquet(os.path.join(received, f"batch={batch_id}"))
+    rows = read_batches(spark, received, schemas.VACANCIES_RAW).withColumn("_file", strip_space("source_file"))
+    files = rows.where(F.col("batch") == batch_id).select("_file").distinct()
+    if files.isEmpty():
         return
-    so_far = rows.where(F.col("day").isin(days) & (F.col("batch") <= batch_id))
-    whole = so_far.join(files, ["day", "source_file"], "left_semi").dropDuplicates(["source_file", "line_no"])
     store = ExportStore(spark, output)
-    store.apply(whole.select(*schemas.VACANCIES_RAW.names), batch_id)
+    cleaned = store.all_files().where(F.col("batch") < batch_id).withColumnRenamed("source_file", "_file")
+    earlier = [row.batch for row in cleaned.join(files, "_file", "left_semi").select("batch").distinct().collect()]
+    so_far = rows.where(F.col("batch").isin([*earlier, batch_id]))
+    if earlier:
+        so_far = so_far.join(F.broadcast(files), "_file", "left_semi")
+    # The copies of a line have the same id, so they meet where the cleaning brings together the rows of an id.
+    store.apply(so_far.select(*schemas.VACANCIES_RAW.names), batch_id, lines_once=True)
     if publish:
         validated = store.all_rows().where(F.col("batch") == batch_id)
-        json_writer(cleaning.valid_records(validated)).json(os.path.join(output, "clean", f"batch={batch_id}"))
+        json_writer(cleaning.valid_records(validated), "gzip").json(os.path.join(output, "clean", f"batch={batch_id}"))
         cleaning.quality_report_per_file(validated).write.mode("overwrite").parquet(
             os.path.join(output, "reports", f"batch={batch_id}")
         )
