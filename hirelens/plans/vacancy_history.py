@@ -57,7 +57,10 @@ class VacancyHistory:
 
     def rows(self) -> DataFrame:
         """Every version of every vacancy."""
-        finished = self._table("versions", HISTORY).join(self._table("commits", "n_files long"), "batch", "left_semi")
+        batches = [row.batch for row in self._table("commits", "n_files long").select("batch").distinct().collect()]
+        finished = self._table("versions", HISTORY).where(F.col("batch").isin(batches))
+        if len(batches) == 1:  # it has every vacancy once
+            return finished.select(*HISTORY.names)
         last = F.max("batch").over(Window.partitionBy("vacancy_id"))
         return finished.withColumn("_last", last).where(F.col("batch") == F.col("_last")).select(*HISTORY.names)
 
