@@ -15,9 +15,11 @@ from hirelens.functions.columns import (
 from hirelens.functions.text import (
     ascii_title_case,
     iso_from_us_date,
+    pack_fields,
     parse_fee,
     strict_iso_date,
     strip_space,
+    unpack_fields,
 )
 
 __all__ = [
@@ -28,6 +30,7 @@ __all__ = [
     "iso_from_us_date",
     "mean_of",
     "month_start",
+    "pack_fields",
     "parse_fee",
     "rate_pct",
     "ratio",
@@ -35,5 +38,6 @@ __all__ = [
     "sorted_small",
     "strict_iso_date",
     "strip_space",
+    "unpack_fields",
     "week_start",
 ]

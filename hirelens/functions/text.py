@@ -6,6 +6,8 @@ generation instead of a Python UDF.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -31,6 +33,33 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Between packed fields, and before a letter that stands for one of these two or for a null.
+_FIELD_END, _ESCAPE = "\x1f", "\x1b"
+
+
+def pack_fields(*cols: str | Column) -> Column:
+    """One text that holds several, nulls included; ``unpack_fields`` gives them back exactly.
+
+    A row of one long text takes far less room in a shuffle than one of many short texts. Packed
+    texts sort as the fields do one after another, nulls first, except for control characters.
+    """
+    def escaped(c: str | Column) -> Column:
+        plain = F.replace(_col(c), F.lit(_ESCAPE), F.lit(f"{_ESCAPE}e"))
+        return F.coalesce(F.replace(plain, F.lit(_FIELD_END), F.lit(f"{_ESCAPE}f")), F.lit(f"{_ESCAPE}n"))
+
+    return F.concat_ws(_FIELD_END, *[escaped(c) for c in cols])
+
+
+def unpack_fields(packed: str | Column, names: Sequence[str]) -> list[Column]:
+    """The fields that ``pack_fields`` put into one text, under ``names``."""
+    def plain(at: int) -> Column:
+        field = F.nullif(F.split_part(_col(packed), F.lit(_FIELD_END), F.lit(at)), F.lit(f"{_ESCAPE}n"))
+        field = F.replace(field, F.lit(f"{_ESCAPE}f"), F.lit(_FIELD_END))
+        return F.replace(field, F.lit(f"{_ESCAPE}e"), F.lit(_ESCAPE))
+
+    return [plain(at).alias(name) for at, name in enumerate(names, 1)]
+
+
 def strip_space(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space and U+FEFF; null stays null.
 

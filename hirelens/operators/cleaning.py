@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from hirelens import schemas
-from hirelens.functions import ascii_title_case, iso_from_us_date, parse_fee, strip_space
+from hirelens.functions import ascii_title_case, iso_from_us_date, pack_fields, parse_fee, strip_space, unpack_fields
 
 # Rule failure labels emitted by the cleaning job, in rule order. Downstream consumers
 # of the invalid rows and the quality report match on these exact texts.
@@ -107,19 +107,20 @@ def validate_export(raw: DataFrame, per_file: bool = False, mark_latest: bool =
     split for little. They are shuffled once by id instead. Rows without an id may be many and
     are reduced before the shuffle. With ``mark_latest``, ``_latest`` tells each id's valid row
     from the last file by name that has one. With ``lines_once`` copies of a line count as one row.
+    The other text fields travel as one text, since they take up most of the shuffle.
     """
-    keyed = raw.select(*schemas.CLEAN_COLUMNS).withColumns(
-        {c: strip_space(F.coalesce(F.col(c), F.lit(""))) for c in ("vacancy_id", "source_file")}
-    )
     keys = ["vacancy_id", "source_file"] if per_file else ["vacancy_id"]
     text_cols = [c for c in schemas.RAW_TEXT_COLUMNS if c != "vacancy_id"]
+    vacancy_id, source_file = [strip_space(F.coalesce(c, F.lit(""))).alias(c) for c in ("vacancy_id", "source_file")]
+    keyed = raw.select(vacancy_id, pack_fields(*text_cols).alias("_text"), source_file, "line_no", "extracted_at")
     latest = F.max(F.when(F.col("_valid"), F.col("source_file"))).over(Window.partitionBy("vacancy_id"))
 
     def validate(rows: DataFrame) -> DataFrame:
         if lines_once:
             rows = rows.dropDuplicates(["vacancy_id", *FILE_ORDER])
         first = dedupe_keep_first(rows, keys, FILE_ORDER, count_as="_copies")
-        cleaned = normalize_dates(normalize_money(normalize_names(trim_strings(first, text_cols))))
+        fields = first.select("*", *unpack_fields("_text", text_cols)).drop("_text")
+        cleaned = normalize_dates(normalize_money(normalize_names(trim_strings(fields, text_cols))))
         validated = validate_rows(cleaned).select(*schemas.CLEAN_COLUMNS, "_valid", "_issues", "_copies")
         if mark_latest:
             validated = validated.withColumn("_latest", F.col("_valid") & F.col("source_file").eqNullSafe(latest))

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import Row
 
 from hirelens import schemas
+from hirelens.functions import pack_fields, unpack_fields
 from hirelens.operators import cleaning
 from hirelens.plans import quality_gate
 from hirelens.sources import read_table
@@ -215,3 +216,17 @@ def test_validated_rows_match_row_by_row_rules_on_odd_tables(spark, data_root):
     validated = cleaning.validated_rows(cleaning.validate_export(read_table(spark, folder, "vacancies_raw")))
     cols = validated.columns
     assert rows_of(validated) == normalized([tuple(r[c] for c in cols) for r in brute_force_validate(records)])
+
+
+def test_packed_fields_come_back_exactly(spark):
+    # Made-up texts with the characters that packing uses itself.
+    rows = [(None, "", "a\x1fb"), ("\x1bn", "\x1b", None), ("\x1bf\x1b\x1f", " x\r\n", "\x1be"), ("", None, "")]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    back = df.select(pack_fields("a", "b", "c").alias("packed")).select(*unpack_fields("packed", ["a", "b", "c"]))
+    assert [tuple(r) for r in back.collect()] == rows
+
+
+def test_cleaning_shuffles_text_fields_as_one(spark, small_tables, capsys):
+    cleaning.validate_export(read_table(spark, small_tables, "vacancies_raw")).explain("formatted")
+    shuffled = [part for part in capsys.readouterr().out.split("\n\n") if "REPARTITION_BY_COL" in part]
+    assert shuffled and all("Input [5]" in part and "_text#" in part for part in shuffled)
