@@ -127,7 +127,11 @@ def validate_export(raw: DataFrame, per_file: bool = False, mark_latest: bool =
         return validated
 
     named = F.col("vacancy_id") != ""
-    return validate(keyed.where(named).repartition("vacancy_id")).unionByName(validate(keyed.where(~named)))
+    rows = keyed.where(named)
+    # Without marks an id's rows from several files needn't meet, and each task gets neighbouring files.
+    by_file = per_file and not mark_latest
+    dealt = rows.repartitionByRange("source_file", "vacancy_id") if by_file else rows.repartition("vacancy_id")
+    return validate(dealt).unionByName(validate(keyed.where(~named)))
 
 
 def validated_rows(validated: DataFrame) -> DataFrame:

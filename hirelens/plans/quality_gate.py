@@ -25,8 +25,13 @@ RUN_EXECUTED_AT = dt.datetime(2026, 7, 6, 22, 15, 5, tzinfo=dt.timezone.utc)
 RUN_SOURCE_FILE = "vacancies_raw"
 
 
-def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+# Rows in each file of validated rows that are then written by export file: every task sorts
+# the rows that it reads, and those of few small files fit into its memory.
+ROWS_PER_PART = 50_000
+
+
+def _store(df: DataFrame, path: str, rows_per_part: int = 0) -> DataFrame:
+    df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_part).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -85,13 +90,12 @@ def run_quality_gate_per_file(raw: DataFrame, location: str) -> dict[str, DataFr
     one JSON Lines dataset, ``reports``, one line per export file. Nothing carries over
     between files, so an id seen in an earlier file is not a duplicate.
     """
-    validated = _store(cleaning.validate_export(raw, per_file=True), os.path.join(location, "validated"))
+    validated = _store(cleaning.validate_export(raw, per_file=True), os.path.join(location, "validated"), ROWS_PER_PART)
     clean = cleaning.valid_records(validated)
     reports = cleaning.quality_report_per_file(validated)
-    # Range partitioning keeps each task to a few neighbouring files, so the partitioned
-    # write makes few files per export file, and still splits one very large export file
-    # over several tasks.
-    by_file = clean.withColumn("_file", F.col("source_file")).repartitionByRange("_file", "line_no")
+    # The validated rows lie in the order of the export files, so each task has rows of few of them,
+    # and a very large export file is still written by several tasks.
+    by_file = clean.withColumn("_file", F.col("source_file"))
     json_writer(by_file, "gzip").partitionBy("_file").json(os.path.join(location, "clean"))
     json_writer(reports).json(os.path.join(location, "reports"))
     return {"validated": validated, "clean": clean, "reports": reports}

@@ -226,7 +226,19 @@ def test_packed_fields_come_back_exactly(spark):
     assert [tuple(r) for r in back.collect()] == rows
 
 
+def _shuffles(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange" in line]
+
+
 def test_cleaning_shuffles_text_fields_as_one(spark, small_tables, capsys):
     cleaning.validate_export(read_table(spark, small_tables, "vacancies_raw")).explain("formatted")
     shuffled = [part for part in capsys.readouterr().out.split("\n\n") if "REPARTITION_BY_COL" in part]
     assert shuffled and all("Input [5]" in part and "_text#" in part for part in shuffled)
+
+
+def test_files_cleaned_alone_are_shuffled_once_in_file_order(spark, small_tables):
+    raw = read_table(spark, small_tables, "vacancies_raw").where("vacancy_id > ''")
+    shuffles = _shuffles(cleaning.validate_export(raw, per_file=True))
+    assert "rangepartitioning(source_file" in shuffles[0]
+    assert sum("ENSURE_REQUIREMENTS" in line for line in shuffles) <= 1  # the rows without an id
