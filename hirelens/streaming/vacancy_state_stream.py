@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.plans.current_state import merge_latest
+from hirelens.plans.current_state import current_rows
 from hirelens.plans.export_store import ExportStore
 from hirelens.streaming import quality_gate_stream
 
@@ -21,4 +21,4 @@ start = partial(quality_gate_stream.start, publish=False)
 
 def current_table(spark: SparkSession, state_folder: str) -> DataFrame:
     """One row per vacancy id: the clean row of the last file by name that has one."""
-    return merge_latest(ExportStore(spark, state_folder).latest_rows())
+    return current_rows(ExportStore(spark, state_folder))

@@ -12,7 +12,7 @@ from pyspark.sql import Row
 
 from hirelens import schemas
 from hirelens.operators import cleaning, versions
-from hirelens.plans.current_state import merge_latest
+from hirelens.plans.current_state import current_rows, merge_latest
 from hirelens.plans.export_store import ExportStore
 from hirelens.plans.vacancy_history import VacancyHistory
 from hirelens.sources import read_table
@@ -198,3 +198,13 @@ def test_current_state_reads_one_row_of_each_vacancy(spark, scratch):
     moved = [Row(**{**files[B][1].asDict(), "extracted_at": dt.datetime(2026, 2, 1)})]
     store.apply(_frame(spark, moved))
     assert _summary(merge_latest(store.latest_rows())) == [("V1", A, "Open"), *latest[1:]]
+
+
+def test_state_of_several_batches_keeps_nulls_and_texts(spark, scratch, capsys):
+    files = _files(spark)
+    once = _applied(spark, os.path.join(scratch, "once"), [*files[A], *files[B], *files[LATE]])
+    several = _applied(spark, os.path.join(scratch, "several"), files[B], files[A], files[LATE])
+    merged = current_rows(several)
+    merged.explain("formatted")
+    assert "_text#" in capsys.readouterr().out
+    assert rows_of(merged) == rows_of(current_rows(once))
