@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens import schemas
 from hirelens.operators import checks, cleaning, models
-from hirelens.plans.current_state import merge_latest
+from hirelens.plans.current_state import current_rows
 from hirelens.plans.export_store import applied_exports
 from hirelens.plans.model_build import make_models
 from hirelens.sources import JobOutputs, job_folder, read_table, with_descriptions
@@ -26,7 +26,7 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, outputs: JobOutputs)
     failing test doesn't stop the refresh; its result is kept with the marts it belongs to.
     """
     run = outputs.new_run()
-    current = merge_latest(applied_exports(spark, tables_dir).latest_rows())
+    current = current_rows(applied_exports(spark, tables_dir))
     cleaning.typed_vacancies(current).write.parquet(os.path.join(run, "vacancies"))
     vacancies = spark.read.schema(schemas.VACANCIES).parquet(os.path.join(run, "vacancies"))
     views, marts = make_models(vacancies, *[read_table(spark, tables_dir, name) for name in ("recruiters", "marketing_leads")])

@@ -200,6 +200,14 @@ def test_current_state_reads_one_row_of_each_vacancy(spark, scratch):
     assert _summary(merge_latest(store.latest_rows())) == [("V1", A, "Open"), *latest[1:]]
 
 
+def test_state_of_one_batch_needs_no_shuffle_by_vacancy(spark, scratch):
+    files = _files(spark)
+    store = _applied(spark, os.path.join(scratch, "one"), [*files[A], *files[B], *files[LATE]])
+    current = current_rows(store)
+    assert "Exchange hashpartitioning(vacancy_id" not in current._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(current) == rows_of(merge_latest(store.clean_rows()))
+
+
 def test_state_of_several_batches_keeps_nulls_and_texts(spark, scratch, capsys):
     files = _files(spark)
     once = _applied(spark, os.path.join(scratch, "once"), [*files[A], *files[B], *files[LATE]])
