@@ -214,5 +214,6 @@ def test_state_of_several_batches_keeps_nulls_and_texts(spark, scratch, capsys):
     several = _applied(spark, os.path.join(scratch, "several"), files[B], files[A], files[LATE])
     merged = current_rows(several)
     merged.explain("formatted")
-    assert "_text#" in capsys.readouterr().out
+    shuffled = [part for part in capsys.readouterr().out.split("\n\n") if "REPARTITION_BY_COL" in part]
+    assert shuffled and all("Input [2]" in part for part in shuffled)  # the id, and all else as one value
     assert rows_of(merged) == rows_of(current_rows(once))
