@@ -106,7 +106,9 @@ def load_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     heads = spark.createDataFrame(heads.select("source_file", "_first.*").collect(), "source_file string, _start long, _head string")
     most = heads.agg(F.max(F.size(F.split("_head", ",")))).first()[0] or 1
     fields = StructType([StructField(f"_c{i}", StringType()) for i in range(most)])
-    parsed = F.from_csv("_head", fields.simpleString()[7:-1].replace(":", " "), {"quote": '"', "escape": '"'})
+    # Every name gets a parser of its own, and each would take a buffer of a million characters.
+    options = {"quote": '"', "escape": '"', "inputBufferSize": "1024"}
+    parsed = F.from_csv("_head", fields.simpleString()[7:-1].replace(":", " "), options)
     heads = heads.withColumn("_parsed", parsed).select("source_file", "_start", F.array(*[F.col("_parsed")[c] for c in fields.names]).alias("_names"))
     named = heads.select(F.posexplode("_names").alias("at", "name")).where("name is not null")
     names = [r.name for r in named.groupBy("name").agg(F.min("at").alias("at")).orderBy("at", "name").collect()]
